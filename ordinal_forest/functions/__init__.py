@@ -10,6 +10,7 @@ from ordinal_forest.functions.text import (
     key_value_map,
     split_drop_trailing,
     strict_int,
+    with_fields,
 )
 from ordinal_forest.functions.time import hour_start, unix_day, utc_clock
 
@@ -23,6 +24,7 @@ __all__ = [
     "key_value_map",
     "split_drop_trailing",
     "strict_int",
+    "with_fields",
     "hour_start",
     "unix_day",
     "utc_clock",

@@ -105,3 +105,15 @@ def key_value_map(text: Column | str, line_sep: str = "\n") -> Column:
     keys = F.transform(pairs, lambda p: p["k"])
     firsts = F.filter(pairs, lambda p, i: F.array_position(keys, p["k"]) == i + 1)
     return F.map_from_entries(firsts)
+
+
+def with_fields(df, **cols: Column):
+    """Add columns computed once per row, behind a lateral view.
+
+    The columns are produced by ``inline`` over a one-element array of a
+    struct. Catalyst cannot push a filter on them below the generator or fold
+    them into later projections, so an expensive expression (a regex split, a
+    model's scoring function) runs once per row even when later steps filter
+    on it or use it several times.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))

@@ -20,6 +20,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordinal_forest.functions.text import with_fields
+
 NODE_KEY = ["model_name", "tree_id", "node_id"]
 TREE_KEY = ["model_name", "tree_id"]
 
@@ -126,12 +128,8 @@ def vote(
     m = model.copy()
     m.setFeaturesCol(tmp_vec).setRawPredictionCol(tmp_raw).setProbabilityCol("").setPredictionCol("")
     scored = m.transform(df.withColumn(tmp_vec, array_to_vector(F.col(features))))
-    tally = vector_to_array(F.col(tmp_raw)).cast("array<int>")
-    return (
-        scored.withColumn(votes, tally)
-        .withColumn(prediction, top_class(votes))
-        .drop(tmp_vec, tmp_raw)
-    )
+    scored = with_fields(scored, **{votes: vector_to_array(F.col(tmp_raw)).cast("array<int>")})
+    return scored.withColumn(prediction, top_class(votes)).drop(tmp_vec, tmp_raw)
 
 
 def top_class(votes: str | Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordinal_forest.functions import band_score, decimal_value, is_decimal
-from ordinal_forest.functions import split_drop_trailing, strict_int
+from ordinal_forest.functions import split_drop_trailing, strict_int, with_fields
 
 OK = "ok"
 NO_FIELDS = "no_fields"
@@ -37,21 +37,16 @@ def parse_observations(df: DataFrame, value: str = "value") -> DataFrame:
     the fields before the target (empty ones included) and is null for
     ``no_fields``.
     """
-    parsed = df.withColumn("fields", split_drop_trailing(value, ";"))
+    parsed = with_fields(df, fields=split_drop_trailing(value, ";"))
     n = F.size("fields")
     last = F.try_element_at("fields", F.lit(-1))
-    parsed = parsed.withColumn("_tgt", F.when(n > 0, strict_int(last)))
-    return (
-        parsed.withColumn(
-            "status",
-            F.when(n == 0, F.lit(NO_FIELDS))
-            .when(F.col("_tgt").isNull(), F.lit(BAD_TARGET))
-            .otherwise(F.lit(OK)),
-        )
-        .withColumn("target", F.col("_tgt"))
-        .withColumn("n_features", F.when(n > 0, n - 1).cast("int"))
-        .withColumn("tokens", F.when(n > 0, F.slice("fields", 1, n - 1)))
-        .drop("_tgt")
+    tgt = F.when(n > 0, strict_int(last))
+    return with_fields(
+        parsed,
+        status=F.when(n == 0, F.lit(NO_FIELDS)).when(tgt.isNull(), F.lit(BAD_TARGET)).otherwise(F.lit(OK)),
+        target=tgt,
+        n_features=F.when(n > 0, n - 1).cast("int"),
+        tokens=F.when(n > 0, F.slice("fields", 1, n - 1)),
     )
 
 

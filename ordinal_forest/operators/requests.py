@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordinal_forest.functions import DECIMAL_PATTERN, split_drop_trailing
+from ordinal_forest.functions import DECIMAL_PATTERN, split_drop_trailing, with_fields
 
 OK = "ok"
 UNKNOWN_MODEL = "unknown_model"
@@ -45,15 +45,15 @@ def parse_request_data(df: DataFrame, data: str = "data") -> DataFrame:
     fields = F.transform(
         split_drop_trailing(d, ","), lambda f: F.regexp_replace(f, r"\A\s+|\s+\z", "")
     )
-    out = df.withColumn("_f", F.when(d.isNotNull() & (d != ""), fields))
-    parsed = F.col("_f").isNotNull() & F.forall("_f", lambda f: f.rlike(DECIMAL_PATTERN))
-    return (
-        out.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
-        .withColumn("n_values", F.size("_f").cast("int"))
-        .withColumn("n_values", F.when(F.col("_f").isNotNull(), F.col("n_values")))
-        .withColumn("values", F.when(F.col("parsed"), F.transform("_f", lambda f: f.cast("double"))))
-        .drop("_f")
-    )
+    out = with_fields(df, _f=F.when(d.isNotNull() & (d != ""), fields))
+    f = F.col("_f")
+    parsed = F.coalesce(f.isNotNull() & F.forall(f, lambda x: x.rlike(DECIMAL_PATTERN)), F.lit(False))
+    return with_fields(
+        out,
+        parsed=parsed,
+        n_values=F.when(f.isNotNull(), F.size(f)).cast("int"),
+        values=F.when(parsed, F.transform(f, lambda x: x.cast("double"))),
+    ).drop("_f")
 
 
 def request_status(known: F.Column, parsed: F.Column, n_values: F.Column, width: F.Column) -> F.Column:
