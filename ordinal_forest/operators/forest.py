@@ -40,34 +40,43 @@ def heap_depth(node_id: str | Column = "node_id") -> Column:
 def heap_to_preorder(nodes: DataFrame) -> DataFrame:
     """Renumber heap-numbered nodes in pre-order per tree.
 
-    The pre-order id of a node is its depth (one per ancestor visited before
-    it) plus the sizes of the left subtrees skipped on the way down: whenever
-    the path steps to a right child, the whole left sibling subtree came
-    first. Subtree sizes come from exploding every node into its ancestors.
+    A node's id is the number of nodes of its tree that a pre-order walk visits
+    before it: its ancestors, plus every node in a left subtree that branches
+    off its path (whenever the path steps to a right child, the whole left
+    sibling subtree came first). Subtree sizes come from exploding each node
+    into its ancestor positions. Only existing nodes are counted, so the
+    numbering is defined even for a damaged tree; for a complete tree it is
+    the usual pre-order numbering.
 
     Returns ``model_name, tree_id, node_id, id, prediction, impurity,
-    left_child, right_child, feature_index, threshold, gain, is_leaf``.
+    left_child, right_child, feature_index, threshold, gain, is_leaf``;
+    children are -1 on leaves and null when an internal node's child is missing.
     """
     n = distinct_nodes(nodes).withColumn("depth", heap_depth("node_id"))
-    ancestors = n.select(
-        *TREE_KEY, F.explode(F.sequence(F.lit(0), F.col("depth"))).alias("k"), "node_id"
-    ).select(*TREE_KEY, F.expr("shiftright(node_id, k)").alias("anc"))
-    sizes = ancestors.groupBy(*TREE_KEY, "anc").agg(F.count(F.lit(1)).alias("size"))
+    present = n.select(*TREE_KEY, F.col("node_id").alias("anc"), F.lit(1).alias("present"))
+    sizes = (
+        n.select(*TREE_KEY, F.explode(F.sequence(F.lit(0), F.col("depth"))).alias("k"), "node_id")
+        .select(*TREE_KEY, F.expr("shiftright(node_id, k)").alias("anc"))
+        .groupBy(*TREE_KEY, "anc")
+        .agg(F.count(F.lit(1)).alias("size"))
+    )
     steps = (
         n.filter(F.col("depth") >= 1)
         .select(*TREE_KEY, "node_id", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("k"))
-        .withColumn("c", F.expr("shiftright(node_id, k - 1)"))
-        .filter(F.col("c") % 2 == 1)
-        .select(*TREE_KEY, "node_id", (F.col("c") - 1).alias("anc"))
+        .select(*TREE_KEY, "node_id", F.expr("shiftright(node_id, k)").alias("anc"),
+                F.expr("shiftright(node_id, k - 1)").alias("c"))
     )
-    skipped = (
-        steps.join(sizes, [*TREE_KEY, "anc"])
-        .groupBy(*TREE_KEY, "node_id")
-        .agg(F.sum("size").alias("skipped"))
+    before_self = steps.join(present, [*TREE_KEY, "anc"], "left").select(
+        *TREE_KEY, "node_id", F.coalesce("present", F.lit(0)).alias("cnt")
     )
-    pre = n.join(skipped, NODE_KEY, "left").withColumn(
-        "id", (F.col("depth") + F.coalesce(F.col("skipped"), F.lit(0))).cast("int")
+    before_left = (
+        steps.filter(F.col("c") % 2 == 1)
+        .select(*TREE_KEY, "node_id", (F.col("c") - 1).alias("anc"))
+        .join(sizes, [*TREE_KEY, "anc"])
+        .select(*TREE_KEY, "node_id", F.col("size").alias("cnt"))
     )
+    before = before_self.unionByName(before_left).groupBy(*NODE_KEY).agg(F.sum("cnt").alias("before"))
+    pre = n.join(before, NODE_KEY, "left").withColumn("id", F.coalesce(F.col("before"), F.lit(0)).cast("int"))
     ids = pre.select(*TREE_KEY, "node_id", "id")
     left = ids.select(*TREE_KEY, F.col("node_id").alias("left_node_id"), F.col("id").alias("left_child"))
     right = ids.select(*TREE_KEY, F.col("node_id").alias("right_node_id"), F.col("id").alias("right_child"))
@@ -80,8 +89,8 @@ def heap_to_preorder(nodes: DataFrame) -> DataFrame:
         "id",
         F.col("predict.predict").alias("prediction"),
         "impurity",
-        F.when(leaf, F.lit(-1)).otherwise(F.coalesce("left_child", F.lit(-1))).cast("int").alias("left_child"),
-        F.when(leaf, F.lit(-1)).otherwise(F.coalesce("right_child", F.lit(-1))).cast("int").alias("right_child"),
+        F.when(leaf, F.lit(-1)).otherwise(F.col("left_child")).cast("int").alias("left_child"),
+        F.when(leaf, F.lit(-1)).otherwise(F.col("right_child")).cast("int").alias("right_child"),
         F.when(leaf, F.lit(-1)).otherwise(F.col("split.feature")).cast("int").alias("feature_index"),
         F.when(leaf, F.lit(None)).otherwise(F.col("split.threshold")).cast("double").alias("threshold"),
         F.col("info_gain").alias("gain"),
@@ -89,6 +98,54 @@ def heap_to_preorder(nodes: DataFrame) -> DataFrame:
     )
 
 
+def scoring_nodes(nodes: DataFrame) -> DataFrame:
+    """The part of each tree a walk can reach, with dead ends made into silent leaves.
+
+    An internal node can be followed when it has a split feature and threshold
+    and its children are its heap children (2i and 2i+1), both present in the
+    tree. A node is reachable when every ancestor can be followed. A reachable
+    internal node that cannot be followed ends the walk: it becomes a leaf with
+    ``votes`` false, so its tree casts no vote for rows that reach it. The
+    result is a complete binary tree per forest tree, numbered as a heap.
+    """
+    n = distinct_nodes(nodes).withColumn("depth", heap_depth("node_id"))
+    ids = n.select(*TREE_KEY, F.col("node_id").alias("child"))
+    has_l = ids.select(*TREE_KEY, F.col("child").alias("left_node_id"), F.lit(True).alias("has_left"))
+    has_r = ids.select(*TREE_KEY, F.col("child").alias("right_node_id"), F.lit(True).alias("has_right"))
+    flagged = n.join(has_l, [*TREE_KEY, "left_node_id"], "left").join(has_r, [*TREE_KEY, "right_node_id"], "left")
+    follow = (
+        ~F.col("is_leaf")
+        & F.col("split.feature").isNotNull() & F.col("split.threshold").isNotNull()
+        & (F.col("left_node_id") == 2 * F.col("node_id"))
+        & (F.col("right_node_id") == 2 * F.col("node_id") + 1)
+        & F.col("has_left").isNotNull() & F.col("has_right").isNotNull()
+    )
+    flagged = flagged.withColumn("follow", F.coalesce(follow, F.lit(False)))
+    followable = flagged.filter("follow").select(*TREE_KEY, F.col("node_id").alias("anc"), F.lit(1).alias("ok"))
+    anc_ok = (
+        flagged.filter(F.col("depth") >= 1)
+        .select(*TREE_KEY, "node_id", "depth", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("k"))
+        .select(*TREE_KEY, "node_id", "depth", F.expr("shiftright(node_id, k)").alias("anc"))
+        .join(followable, [*TREE_KEY, "anc"], "left")
+        .groupBy(*NODE_KEY)
+        .agg(F.sum(F.coalesce("ok", F.lit(0))).alias("n_ok"), F.max("depth").alias("d"))
+        .filter(F.col("n_ok") == F.col("d"))
+        .select(*NODE_KEY)
+    )
+    roots = flagged.filter(F.col("node_id") == 1).select(*NODE_KEY)
+    reachable = flagged.join(anc_ok.unionByName(roots), NODE_KEY, "left_semi")
+    dead = ~F.col("is_leaf") & ~F.col("follow")
+    return reachable.select(
+        "model_name", "tree_id", "node_id", "predict", "impurity",
+        (F.col("is_leaf") | dead).alias("is_leaf"),
+        F.when(F.col("follow"), F.col("split")).alias("split"),
+        F.when(F.col("follow"), F.col("left_node_id")).alias("left_node_id"),
+        F.when(F.col("follow"), F.col("right_node_id")).alias("right_node_id"),
+        F.when(F.col("follow"), F.col("info_gain")).alias("info_gain"),
+        F.col("is_leaf").alias("votes"),
+    )
+
+
 def ml_nodes_to_layout(data: DataFrame, model_name: str) -> DataFrame:
     """The node table of a ``pyspark.ml`` forest (its ``data`` folder) in the layout above."""
     nd = F.col("nodeData")
@@ -108,6 +165,7 @@ def ml_nodes_to_layout(data: DataFrame, model_name: str) -> DataFrame:
         ).cast("double").alias("threshold"),
         nd["gain"].alias("gain"),
         is_leaf.alias("is_leaf"),
+        F.lit(True).alias("votes"),
     )
 
 
@@ -133,9 +191,12 @@ def vote(
 
 
 def top_class(votes: str | Column) -> Column:
-    """Index of the first largest count, as a double: ties go to the smallest class."""
+    """Index of the first largest count, as a double: ties go to the smallest class.
+
+    Null when no tree voted (every walk ended at a damaged node).
+    """
     v = F.col(votes) if isinstance(votes, str) else votes
-    return (F.array_position(v, F.array_max(v)) - 1).cast("double")
+    return F.when(F.array_max(v) > 0, (F.array_position(v, F.array_max(v)) - 1).cast("double"))
 
 
 def is_tie(votes: str | Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordinal_forest.operators.forest import distinct_nodes, heap_depth, heap_to_preorder
+from ordinal_forest.operators.forest import distinct_nodes, heap_depth, heap_to_preorder, scoring_nodes
 from ordinal_forest.plans.common import materialize
 from ordinal_forest.sources.models import write_forest
 from ordinal_forest.sources.tables import new_output_path, read_table
@@ -141,8 +141,10 @@ def export_forest_ml_layout(spark: SparkSession, base_dir: str, out_path: str |
     """Nodes renumbered in pre-order, as the DataFrame model format stores them.
 
     Every forest is also written as a ``pyspark.ml`` model folder under
-    ``out_path`` (one sub-folder per forest), readable by
-    ``RandomForestClassificationModel.load`` and scoring by majority vote.
+    ``out_path`` (one sub-folder per forest, in model-name order), readable by
+    ``RandomForestClassificationModel.load`` and scoring by majority vote. The
+    written models hold the walkable part of each tree (see
+    ``scoring_nodes``), so a damaged forest still loads.
     """
     layout = heap_to_preorder(read_table(spark, base_dir, "forest_nodes"))
     done = materialize(spark, layout, "forest_layout")
@@ -152,10 +154,15 @@ def export_forest_ml_layout(spark: SparkSession, base_dir: str, out_path: str |
         F.max("feature_index").alias("max_feature"),
         F.max(F.when(F.col("left_child") < 0, F.col("prediction"))).alias("max_class"),
     ).join(models.select("model_name", "num_classes", "max_depth", "max_bins", "seed"), "model_name", "left")
+    nodes = read_table(spark, base_dir, "forest_nodes")
+    usable = scoring_nodes(nodes)
+    walkable = heap_to_preorder(usable).join(
+        usable.select("model_name", "tree_id", "node_id", "votes"), ["model_name", "tree_id", "node_id"]
+    )
     for i, r in enumerate(facts.orderBy("model_name").collect()):
         k = r["num_classes"] if r["num_classes"] is not None else int(r["max_class"] or 0) + 1
         write_forest(
-            spark, done.filter(F.col("model_name") == r["model_name"]), f"{root}/{i}",
+            spark, walkable.filter(F.col("model_name") == r["model_name"]), f"{root}/{i}",
             num_classes=int(k), num_features=max(int(r["max_feature"]) + 1, 1),
             max_depth=int(r["max_depth"] or 30), max_bins=int(r["max_bins"] or 32), seed=int(r["seed"] or 0),
         )

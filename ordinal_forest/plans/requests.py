@@ -159,7 +159,7 @@ def requests_vs_forest_thresholds(spark: SparkSession, base_dir: str) -> DataFra
     per (tree, leaf) with partial aggregation, then joined to the leaf paths,
     so the per-row work is one traversal and no path is materialised per row.
     """
-    from ordinal_forest.operators.forest import heap_to_preorder
+    from ordinal_forest.operators.forest import heap_to_preorder, scoring_nodes
     from ordinal_forest.plans.forests import leaf_paths
 
     st = request_statuses(spark, base_dir).filter(F.col("status") == OK)
@@ -188,14 +188,15 @@ def requests_vs_forest_thresholds(spark: SparkSession, base_dir: str) -> DataFra
     counts = reduce(DataFrame.unionByName, hits)
     # leaf index = position of the leaf among its tree's leaves in pre-order;
     # tree position = rank of the tree id within the forest
-    lay = heap_to_preorder(nodes.filter(F.col("model_name").isin(list(forests))))
+    usable = scoring_nodes(nodes.filter(F.col("model_name").isin(list(forests))))
+    lay = heap_to_preorder(usable)
     tree_pos = lay.select("model_name", "tree_id").distinct().withColumn(
         "tree_pos", F.dense_rank().over(Window.partitionBy("model_name").orderBy("tree_id")) - 1
     )
     leaf_idx = lay.filter(F.col("left_child") < 0).withColumn(
         "leaf_index", F.row_number().over(Window.partitionBy("model_name", "tree_id").orderBy("id")) - 1
     ).select("model_name", "tree_id", "node_id", "leaf_index")
-    paths = leaf_paths(nodes.filter(F.col("model_name").isin(list(forests)))).select(
+    paths = leaf_paths(usable).select(
         "model_name", "tree_id", "node_id", "conditions"
     )
     keyed = paths.join(leaf_idx, ["model_name", "tree_id", "node_id"]).join(tree_pos, ["model_name", "tree_id"])

@@ -4,6 +4,10 @@ Trees are walked with a recursive query: every (row, tree) starts at node 1
 and steps to left_node_id when x[feature] <= threshold, else to
 right_node_id, until a leaf. Votes are counted per class and the class with
 most votes wins, ties to the smallest. It shares no code with the Spark path.
+
+A walk only passes internal nodes that have a split and both heap children
+present; elsewhere it stops and the tree casts no vote. Leaves vote for whole
+classes in [0, num_classes).
 """
 
 from ordinal_forest.plans.libsvm_sql import PARSED_LIBSVM
@@ -13,7 +17,17 @@ from ordinal_forest.plans.observations_sql import BAND, DECIMAL_RE, PARSED_LINES
 def forest_walk(model_sql: str, rows_cte: str) -> str:
     """CTEs ``walk``, ``votes`` and ``pred`` for rows (row_id, model_name, x list) of ``rows_cte``."""
     return f"""
-nodes AS (SELECT DISTINCT ON (model_name, tree_id, node_id) * FROM forest_nodes WHERE {model_sql}),
+nodes0 AS (SELECT DISTINCT ON (model_name, tree_id, node_id) * FROM forest_nodes WHERE {model_sql}),
+nodes AS (SELECT a.*, NOT a.is_leaf AND a.split.feature IS NOT NULL AND a.split.threshold IS NOT NULL
+                 AND a.left_node_id = 2 * a.node_id AND a.right_node_id = 2 * a.node_id + 1
+                 AND EXISTS (SELECT 1 FROM nodes0 c WHERE c.model_name = a.model_name AND c.tree_id = a.tree_id
+                             AND c.node_id = a.left_node_id)
+                 AND EXISTS (SELECT 1 FROM nodes0 c WHERE c.model_name = a.model_name AND c.tree_id = a.tree_id
+                             AND c.node_id = a.right_node_id) AS follow,
+                 coalesce((SELECT m.num_classes FROM forest_models m WHERE m.model_name = a.model_name),
+                          (SELECT CAST(max(b.predict.predict) AS INTEGER) + 1 FROM nodes0 b
+                           WHERE b.model_name = a.model_name AND b.is_leaf)) AS k
+          FROM nodes0 a),
 trees AS (SELECT DISTINCT model_name, tree_id FROM nodes),
 walk AS (
   WITH RECURSIVE w(row_id, model_name, tree_id, node_id) AS (
@@ -24,10 +38,12 @@ walk AS (
                 ELSE n.right_node_id END
     FROM w JOIN nodes n ON n.model_name = w.model_name AND n.tree_id = w.tree_id AND n.node_id = w.node_id
            JOIN {rows_cte} r ON r.row_id = w.row_id
-    WHERE NOT n.is_leaf)
+    WHERE n.follow)
   SELECT * FROM w),
 leaf_votes AS (SELECT w.row_id, w.model_name, n.predict.predict AS cls
-               FROM walk w JOIN nodes n USING (model_name, tree_id, node_id) WHERE n.is_leaf),
+               FROM walk w JOIN nodes n USING (model_name, tree_id, node_id)
+               WHERE n.is_leaf AND n.predict.predict = floor(n.predict.predict)
+                 AND n.predict.predict >= 0 AND n.predict.predict < n.k),
 votes AS (SELECT row_id, model_name, cls, count(*) AS c FROM leaf_votes GROUP BY ALL),
 pred AS (SELECT row_id, model_name, first(cls ORDER BY c DESC, cls) AS prediction,
                 max(c) AS top_votes, count(*) FILTER (WHERE c = (SELECT max(c2.c) FROM votes c2 WHERE c2.row_id = votes.row_id AND c2.model_name = votes.model_name)) > 1 AS is_tie
@@ -43,7 +59,7 @@ rows AS (SELECT line_id AS row_id, '""" + model + """' AS model_name,
          FROM valid),
 """ + forest_walk(f"model_name = '{model}'", "rows") + """,
 scored AS (SELECT v.line_id, v.dataset, v.label, p.prediction, p.top_votes, p.is_tie
-           FROM valid v JOIN pred p ON p.row_id = v.line_id)
+           FROM valid v LEFT JOIN pred p ON p.row_id = v.line_id)
 """
 
 
@@ -107,7 +123,7 @@ num AS (SELECT * FROM parsed WHERE status = 'ok' """ + kind_filter + """
 rows AS (SELECT line_id AS row_id, '""" + model + """' AS model_name,
                 list_transform(tokens, lambda x: CAST(x AS DOUBLE)) AS x FROM num),
 """ + forest_walk(f"model_name = '{model}'", "rows") + """,
-scored AS (SELECT n.*, p.prediction FROM num n JOIN pred p ON p.row_id = n.line_id)
+scored AS (SELECT n.*, p.prediction FROM num n LEFT JOIN pred p ON p.row_id = n.line_id)
 """
 
 

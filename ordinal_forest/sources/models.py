@@ -22,7 +22,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordinal_forest.operators.forest import heap_to_preorder
+from ordinal_forest.operators.forest import heap_to_preorder, scoring_nodes
 from ordinal_forest.sources.tables import new_output_path
 
 # Parameter defaults recorded by pyspark.ml 4.x in a saved random forest.
@@ -69,14 +69,17 @@ def write_forest(
     """Write one forest's pre-order node table as a voting ``pyspark.ml`` model.
 
     ``layout`` has ``tree_id, id, prediction, impurity, left_child,
-    right_child, feature_index, threshold, gain``. An existing path is an error.
+    right_child, feature_index, threshold, gain`` and optionally ``votes``
+    (false for a leaf that casts no vote). Leaves vote for their class when it
+    is a whole number in [0, num_classes). An existing path is an error.
     """
     trees = layout.select("tree_id").distinct()
     num_trees = trees.count()
     K = int(num_classes)
+    voting = F.col("votes") if "votes" in layout.columns else F.lit(True)
     one_hot = F.transform(
         F.sequence(F.lit(0), F.lit(K - 1)),
-        lambda c: F.when(c.cast("double") == F.col("prediction"), F.lit(1.0)).otherwise(F.lit(0.0)),
+        lambda c: F.when(voting & (c.cast("double") == F.col("prediction")), F.lit(1.0)).otherwise(F.lit(0.0)),
     )
     leaf = F.col("left_child") < 0
     data = layout.select(
@@ -187,8 +190,10 @@ def load_given_forests(
             todo.append(r)
     if not todo:
         return out
-    layout = heap_to_preorder(nodes.filter(F.col("model_name").isin([r["model_name"] for r in todo])))
-    layout = layout.persist()
+    usable = scoring_nodes(nodes.filter(F.col("model_name").isin([r["model_name"] for r in todo])))
+    layout = heap_to_preorder(usable).join(
+        usable.select("model_name", "tree_id", "node_id", "votes"), ["model_name", "tree_id", "node_id"]
+    ).persist()
     try:
         root = new_output_path(spark, "forests")
         for r in todo:
