@@ -21,7 +21,7 @@ def uniform_draw(key: str | Column, seed: int, salt: int = 0) -> Column:
     return F.shiftright(h, 11).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(_SCALE)
 
 
-def test_side(key: str | Column, seed: int, weights=(1.0, 0.25)) -> Column:
+def in_test_side(key: str | Column, seed: int, weights=(1.0, 0.25)) -> Column:
     """True for rows drawn to the test side; weights are normalised, as randomSplit does."""
     train_share = weights[0] / float(sum(weights))
     return uniform_draw(key, seed) >= F.lit(train_share)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordinal_forest.operators.libsvm import BAD, OK, SKIPPED, dense_features, parse_libsvm
-from ordinal_forest.operators.split import test_side
+from ordinal_forest.operators.split import in_test_side
 from ordinal_forest.plans.common import materialize, share_within
 from ordinal_forest.sources.tables import new_output_path, read_table
 
@@ -61,7 +61,7 @@ def holdout_split(spark: SparkSession, base_dir: str, seed: int = 42, weights=(1
     v = valid_lines(spark, base_dir)
     return v.select(
         "line_id", "dataset",
-        F.when(test_side("line_id", seed, weights), F.lit("test")).otherwise(F.lit("train")).alias("side"),
+        F.when(in_test_side("line_id", seed, weights), F.lit("test")).otherwise(F.lit("train")).alias("side"),
     )
 
 
