@@ -8,6 +8,7 @@ from ordinal_forest.functions.text import (
     html_escape,
     is_decimal,
     key_value_map,
+    message_field,
     split_drop_trailing,
     strict_int,
     with_fields,
@@ -22,6 +23,7 @@ __all__ = [
     "html_escape",
     "is_decimal",
     "key_value_map",
+    "message_field",
     "split_drop_trailing",
     "strict_int",
     "with_fields",

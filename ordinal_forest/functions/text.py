@@ -9,6 +9,8 @@ line terminator, which would let ``"20\\r"`` pass as an integer.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -107,6 +109,18 @@ def key_value_map(text: Column | str, line_sep: str = "\n") -> Column:
     return F.map_from_entries(firsts)
 
 
+def message_field(text: Column | str, key: str) -> Column:
+    """Value of the first ``key=value`` line of a multi-line message, null if absent.
+
+    Lines are split at ``\n`` only; the key is the text before the line's
+    first ``=`` (case-sensitive) and the value everything after it, verbatim.
+    One regular-expression scan per key keeps long messages linear.
+    """
+    t = col_of(text)
+    pattern = f"(?md)^{re.escape(key)}=(.*)$"
+    return F.when(t.rlike(f"(?md)^{re.escape(key)}="), F.regexp_extract(t, pattern, 1))
+
+
 def with_fields(df, **cols: Column):
     """Add columns computed once per row, behind a lateral view.
 

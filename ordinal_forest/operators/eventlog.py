@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordinal_forest.functions import html_escape, key_value_map, unix_day, utc_clock
+from ordinal_forest.functions import html_escape, message_field, unix_day, utc_clock, with_fields
 
 
 def format_log_events(events: DataFrame) -> DataFrame:
@@ -26,9 +26,12 @@ def format_log_events(events: DataFrame) -> DataFrame:
     )
 
 
-def with_message_fields(events: DataFrame, msg: str = "msg") -> DataFrame:
-    """Add ``kv``: the message's ``key=value`` lines as a map, first occurrence winning."""
-    return events.withColumn("kv", key_value_map(msg))
+MESSAGE_KEYS = ("job", "status", "reason", "model", "dataset", "total_error", "within_one_error")
+
+
+def with_message_fields(events: DataFrame, msg: str = "msg", keys=MESSAGE_KEYS) -> DataFrame:
+    """Add ``kv``: a struct of the message's first value for each key (null if absent)."""
+    return with_fields(events, kv=F.struct(*[message_field(msg, k).alias(k) for k in keys]))
 
 
 def training_runs(events: DataFrame) -> DataFrame:

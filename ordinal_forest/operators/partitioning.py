@@ -1,0 +1,18 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core before heavy per-row work.
+
+    A table stored as one small file scans as one partition, which would run
+    parsing and scoring on a single core. Large inputs already have many scan
+    partitions and are returned unchanged, so this adds no shuffle at scale.
+    """
+    par = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < par:
+        return df.repartition(par)
+    return df

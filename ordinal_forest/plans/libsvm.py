@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ordinal_forest.operators.libsvm import BAD, OK, SKIPPED, dense_features, parse_libsvm
 from ordinal_forest.operators.split import in_test_side
-from ordinal_forest.plans.common import materialize, share_within
+from ordinal_forest.plans.common import materialize, share_within, spread
 from ordinal_forest.sources.tables import new_output_path, read_table
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "libsvm_lines")
+    return spread(read_table(spark, base_dir, "libsvm_lines"))
 
 
 def valid_lines(spark: SparkSession, base_dir: str) -> DataFrame:

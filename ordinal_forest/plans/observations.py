@@ -148,8 +148,23 @@ def converted_batches(obs: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
 
 
 def write_libsvm_per_batch(accepted: DataFrame, path: str) -> None:
-    """One LibSVM text output per accepted file (a folder per batch), replacing earlier output."""
-    accepted.select("batch", "line").write.mode("overwrite").partitionBy("batch").text(path)
+    """One LibSVM text output per accepted file (a folder per batch), replacing earlier output.
+
+    Lines are range-partitioned on (batch, line_no) first: every task then
+    writes a contiguous run of lines into one or two batch folders, in line
+    order, instead of a small file into every folder; a very large file is
+    still split over many tasks because the ranges are sampled.
+    """
+    n = max(accepted.sparkSession.sparkContext.defaultParallelism, accepted.rdd.getNumPartitions())
+    (
+        accepted.select("batch", "line_no", "line")
+        .repartitionByRange(n, "batch", "line_no")
+        .sortWithinPartitions("batch", "line_no")
+        .select("batch", "line")
+        .write.mode("overwrite")
+        .partitionBy("batch")
+        .text(path)
+    )
 
 
 def _convert(spark: SparkSession, base_dir: str, kind: str, out_path: str | None) -> DataFrame:
