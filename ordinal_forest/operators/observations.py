@@ -22,10 +22,13 @@ BAD_TARGET = "bad_target"
 def distinct_lines(obs: DataFrame) -> DataFrame:
     """One row per ``line_id``; repeated deliveries of a line are identical copies.
 
-    The shuffle is on ``line_id``, which is spread evenly, so a file holding a
-    large share of all lines does not land in one task.
+    Because copies are whole-row identical, a row-level ``distinct`` removes
+    them exactly; it plans as a hash aggregate with map-side deduplication
+    (string columns are hash keys), where keeping the first row per key would
+    need a sort-based aggregate. The shuffle hashes every column, so a file
+    holding a large share of all lines is still spread over all tasks.
     """
-    return obs.dropDuplicates(["line_id"])
+    return obs.distinct()
 
 
 def parse_observations(df: DataFrame, value: str = "value") -> DataFrame:

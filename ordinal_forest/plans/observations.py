@@ -30,16 +30,14 @@ def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def line_copies(obs: DataFrame) -> DataFrame:
-    """One row per line_id with the number of times it was delivered."""
-    return obs.groupBy("line_id").agg(
-        F.first("batch").alias("batch"),
-        F.first("kind").alias("kind"),
-        F.first("line_no").alias("line_no"),
-        F.first("value").alias("value"),
-        F.min("landed_at").alias("landed_at"),
-        F.max("landed_at").alias("last_landed_at"),
-        F.count(F.lit(1)).alias("n_copies"),
-    )
+    """One row per line_id with the number of times it was delivered.
+
+    Copies are whole-row identical, so grouping on every column is grouping
+    on ``line_id`` and stays a hash aggregate.
+    """
+    return obs.groupBy("line_id", "batch", "kind", "line_no", "value", "landed_at").agg(
+        F.count(F.lit(1)).alias("n_copies")
+    ).withColumn("last_landed_at", F.col("landed_at"))
 
 
 def validate_observation_lines(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -60,21 +58,35 @@ def validate_observation_lines(spark: SparkSession, base_dir: str, quarantine_pa
 
 
 def observation_batch_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per file: lines, redeliveries, failing lines and whether conversion accepts it."""
+    """Per file: lines, redeliveries, failing lines and whether conversion accepts it.
+
+    The heavy aggregation groups on (batch, kind), all hash-aggregated with
+    map-side partial results; the few resulting rows are then folded per batch.
+    """
     lines = parse_observations(line_copies(read_table(spark, base_dir, "obs_lines")))
     bad = F.col("status") != OK
-    return lines.groupBy("batch").agg(
-        F.first("kind").alias("kind"),
+    per_kind = lines.groupBy("batch", "kind").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.col("n_copies") - 1).alias("n_redelivered"),
         F.count_if(bad).alias("n_bad"),
         F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line_no"),
-        (F.count_if(bad) == 0).alias("accepted"),
-        F.min(F.when(~bad, F.col("n_features"))).cast("int").alias("min_features"),
-        F.max(F.when(~bad, F.col("n_features"))).cast("int").alias("max_features"),
+        F.min(F.when(~bad, F.col("n_features"))).alias("min_features"),
+        F.max(F.when(~bad, F.col("n_features"))).alias("max_features"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("last_landed_at").alias("last_landed_at"),
     )
+    return per_kind.groupBy("batch").agg(
+        F.min("kind").alias("kind"),
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_redelivered").alias("n_redelivered"),
+        F.sum("n_bad").alias("n_bad"),
+        F.min("first_bad_line_no").alias("first_bad_line_no"),
+        (F.sum("n_bad") == 0).alias("accepted"),
+        F.min("min_features").cast("int").alias("min_features"),
+        F.max("max_features").cast("int").alias("max_features"),
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.max("last_landed_at").alias("last_landed_at"),
+    )
 
 
 def _fire_ok(spark: SparkSession, base_dir: str) -> DataFrame:

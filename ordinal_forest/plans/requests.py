@@ -43,9 +43,21 @@ def request_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
     return j.withColumn("status", request_status(known, F.col("parsed"), F.col("n_values"), F.col("width")))
 
 
+def statuses_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request statuses computed once and written partitioned by model name.
+
+    Scoring runs one branch per forest; reading this table, each branch scans
+    only its own model's partition instead of re-reading and re-parsing every
+    request.
+    """
+    path = new_output_path(spark, "request_status")
+    request_statuses(spark, base_dir).write.partitionBy("model_name").parquet(path)
+    return spark.read.parquet(path)
+
+
 def answered_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every request with its status and, for ok ones, the forest's majority vote."""
-    st = request_statuses(spark, base_dir)
+    st = statuses_by_model(spark, base_dir)
     names = [r["model_name"] for r in read_table(spark, base_dir, "forest_models").select("model_name").collect()]
     forests = load_given_forests(
         spark, read_table(spark, base_dir, "forest_nodes"), read_table(spark, base_dir, "forest_models"),
@@ -162,7 +174,7 @@ def requests_vs_forest_thresholds(spark: SparkSession, base_dir: str) -> DataFra
     from ordinal_forest.operators.forest import heap_to_preorder, scoring_nodes
     from ordinal_forest.plans.forests import leaf_paths
 
-    st = request_statuses(spark, base_dir).filter(F.col("status") == OK)
+    st = statuses_by_model(spark, base_dir).filter(F.col("status") == OK)
     nodes = read_table(spark, base_dir, "forest_nodes")
     names = [r["model_name"] for r in read_table(spark, base_dir, "forest_models").select("model_name").collect()]
     forests = load_given_forests(spark, nodes, read_table(spark, base_dir, "forest_models"), names,

@@ -54,8 +54,13 @@ def _batch_writer(out_dir: str, fn):
     """A foreachBatch function writing fn(batch_df) under out_dir/<name>/epoch=<id>, replacing a replay."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        for name, part in fn(df).items():
-            part.write.mode("overwrite").parquet(f"{out_dir}/{name}/epoch={batch_id}")
+        # the micro-batch feeds several branches and outputs: compute it once
+        df.persist()
+        try:
+            for name, part in fn(df).items():
+                part.write.mode("overwrite").parquet(f"{out_dir}/{name}/epoch={batch_id}")
+        finally:
+            df.unpersist()
 
     return write
 
