@@ -30,3 +30,9 @@ def in_test_side(key: str | Column, seed: int, weights=(1.0, 0.25)) -> Column:
 def fold_of(key: str | Column, seed: int, k: int) -> Column:
     """A fold number in [0, k) from the row key and seed."""
     return F.floor(uniform_draw(key, seed, salt=1) * F.lit(k)).cast("int")
+
+
+def split_holdout(df, seed: int = 42, key: str = "line_id", weights=(1.0, 0.25)):
+    """(train, test): disjoint and complete, each row's side fixed by its key and the seed."""
+    side = in_test_side(key, seed, weights)
+    return df.filter(~side), df.filter(side)
