@@ -170,7 +170,7 @@ def ml_nodes_to_layout(data: DataFrame, model_name: str) -> DataFrame:
 
 
 def vote(
-    model,
+    forest,
     df: DataFrame,
     features: str,
     votes: str = "votes",
@@ -178,16 +178,26 @@ def vote(
 ) -> DataFrame:
     """Majority vote of a voting forest over an ``array<double>`` column.
 
-    Adds ``votes`` (array<int>, one count per class) and ``prediction`` (the
-    class with most votes, ties to the smallest, as a double). Positions the
-    forest tests beyond the end of an input array must be padded by the caller.
+    ``forest`` is a loaded forest (one or more models over groups of its
+    trees) or a single voting ``pyspark.ml`` model. Adds ``votes`` (array<int>,
+    one count per class, summed over the groups) and ``prediction`` (the class
+    with most votes, ties to the smallest, as a double). Positions the forest
+    tests beyond the end of an input array must be padded by the caller.
     """
-    tmp_vec, tmp_raw = f"__{votes}_vec", f"__{votes}_raw"
-    m = model.copy()
-    m.setFeaturesCol(tmp_vec).setRawPredictionCol(tmp_raw).setProbabilityCol("").setPredictionCol("")
-    scored = m.transform(df.withColumn(tmp_vec, array_to_vector(F.col(features))))
-    scored = with_fields(scored, **{votes: vector_to_array(F.col(tmp_raw)).cast("array<int>")})
-    return scored.withColumn(prediction, top_class(votes)).drop(tmp_vec, tmp_raw)
+    parts = getattr(forest, "parts", None) or [forest]
+    tmp_vec = f"__{votes}_vec"
+    raws = [f"__{votes}_raw{i}" for i in range(len(parts))]
+    scored = df.withColumn(tmp_vec, array_to_vector(F.col(features)))
+    for model, raw in zip(parts, raws):
+        m = model.copy()
+        m.setFeaturesCol(tmp_vec).setRawPredictionCol(raw).setProbabilityCol("").setPredictionCol("")
+        scored = m.transform(scored)
+    tallies = [vector_to_array(F.col(raw)).cast("array<int>") for raw in raws]
+    total = tallies[0]
+    for t in tallies[1:]:
+        total = F.zip_with(total, t, lambda a, b: a + b)
+    scored = with_fields(scored, **{votes: total})
+    return scored.withColumn(prediction, top_class(votes)).drop(tmp_vec, *raws)
 
 
 def top_class(votes: str | Column) -> Column:

@@ -68,7 +68,7 @@ def answered_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     branches = [st.filter(~ok).withColumn("prediction", F.lit(None).cast("double"))]
     for name, f in sorted(forests.items()):
         part = st.filter(ok & (F.col("model_name") == name)).withColumn("_x", pad_to("values", f.width))
-        branches.append(vote(f.model, part, "_x", votes="_votes").select(*cols, "prediction"))
+        branches.append(vote(f, part, "_x", votes="_votes").select(*cols, "prediction"))
     unscored = st.filter(ok & ~F.col("model_name").isin(list(forests))) if forests else st.filter(ok)
     branches.append(unscored.withColumn("prediction", F.lit(None).cast("double")))
     return reduce(DataFrame.unionByName, branches)
@@ -181,19 +181,24 @@ def requests_vs_forest_thresholds(spark: SparkSession, base_dir: str) -> DataFra
                                  cache_key=base_dir)
     hits = []
     for name, f in sorted(forests.items()):
-        m = f.model.copy()
-        m.setFeaturesCol("_v").setLeafCol("_leaves").setRawPredictionCol("").setProbabilityCol("").setPredictionCol("")
         from pyspark.ml.functions import array_to_vector, vector_to_array
 
-        part = st.filter(F.col("model_name") == name).select(
+        part_rows = st.filter(F.col("model_name") == name).select(
             array_to_vector(pad_to("values", f.width)).alias("_v")
         )
-        leaves = m.transform(part).select(F.posexplode(vector_to_array("_leaves")).alias("tree_pos", "leaf_index"))
-        hits.append(
-            leaves.groupBy("tree_pos", F.col("leaf_index").cast("int").alias("leaf_index"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("model_name", F.lit(name))
-        )
+        for model, offset in zip(f.parts, f.tree_offsets):
+            m = model.copy()
+            m.setFeaturesCol("_v").setLeafCol("_leaves").setRawPredictionCol("").setProbabilityCol("")
+            m.setPredictionCol("")
+            leaves = m.transform(part_rows).select(
+                F.posexplode(vector_to_array("_leaves")).alias("tree_pos", "leaf_index")
+            )
+            hits.append(
+                leaves.groupBy((F.col("tree_pos") + offset).alias("tree_pos"),
+                               F.col("leaf_index").cast("int").alias("leaf_index"))
+                .agg(F.count(F.lit(1)).alias("n"))
+                .withColumn("model_name", F.lit(name))
+            )
     if not hits:
         schema = "model_name string, feature int, n_tests bigint, n_left bigint, left_share double"
         return spark.createDataFrame([], schema)

@@ -32,7 +32,7 @@ def scored_libsvm(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL
     """Valid LibSVM lines with ``votes`` and ``prediction`` from the forest."""
     f = given_forest(spark, base_dir, model)
     v = valid_lines(spark, base_dir).withColumn("x", dense_features("indices", "values", f.width))
-    return vote(f.model, v, "x").drop("x")
+    return vote(f, v, "x").drop("x")
 
 
 def predict_libsvm_given_forest(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
@@ -96,8 +96,8 @@ def model_disagreement(
     fa, fb = given_forest(spark, base_dir, model_a), given_forest(spark, base_dir, model_b)
     width = max(fa.width, fb.width)
     v = valid_lines(spark, base_dir).withColumn("x", dense_features("indices", "values", width))
-    s = vote(fa.model, v, "x", votes="votes_a", prediction="pred_a")
-    s = vote(fb.model, s, "x", votes="votes_b", prediction="pred_b")
+    s = vote(fa, v, "x", votes="votes_a", prediction="pred_a")
+    s = vote(fb, s, "x", votes="votes_b", prediction="pred_b")
     return s.groupBy("dataset").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("pred_a") != F.col("pred_b")).alias("n_differ"),
@@ -119,7 +119,7 @@ def classify_observation_lines(spark: SparkSession, base_dir: str, model: str =
     """Hazard class of every convertible observation line by a saved forest."""
     f = given_forest(spark, base_dir, model)
     p = numeric_observations(spark, base_dir).withColumn("x", pad_to("x", f.width))
-    return vote(f.model, p, "x").select(
+    return vote(f, p, "x").select(
         "line_id", "batch", "kind", F.col("n_features").cast("int").alias("n_features"), "prediction"
     )
 
@@ -132,4 +132,4 @@ def evaluate_forest_on_uploads(spark: SparkSession, base_dir: str, model: str =
         .withColumn("x", pad_to("x", f.width))
         .withColumn("label", band_score("target").cast("double"))
     )
-    return vote(f.model, p, "x").groupBy("batch").agg(*error_aggs(n_name="n_lines"))
+    return vote(f, p, "x").groupBy("batch").agg(*error_aggs(n_name="n_lines"))

@@ -37,8 +37,9 @@ _FOREST_DEFAULTS = {
 _TREE_DEFAULTS = {k: v for k, v in _FOREST_DEFAULTS.items()
                   if k not in ("bootstrap", "featureSubsetStrategy", "numTrees", "subsamplingRate")}
 
-# Largest forest, in nodes, that is loaded for scoring. Spark ML ships the
-# whole model to every executor, so its size must stay bounded.
+# Largest number of nodes in one scoring model. Spark ML ships a whole model to
+# every executor, so a larger forest is split into groups of whole trees, each
+# within this bound, whose vote tallies are added (votes add across trees).
 MAX_FOREST_NODES = 4_000_000
 
 
@@ -127,17 +128,39 @@ def write_forest(
 
 
 class Forest:
-    """A loaded voting forest with the facts scoring needs."""
+    """A loaded voting forest: one or more Spark ML models over groups of its trees.
 
-    def __init__(self, name: str, model, num_classes: int, width: int, num_trees: int, n_nodes: int):
+    ``parts`` are voting models whose tallies add up to the forest's tally;
+    ``tree_offsets`` gives the position of each part's first tree in the forest.
+    """
+
+    def __init__(self, name: str, parts, num_classes: int, width: int, num_trees: int, n_nodes: int,
+                 tree_offsets=None):
         self.name = name
-        self.model = model
+        self.parts = list(parts) if isinstance(parts, (list, tuple)) else [parts]
+        self.tree_offsets = list(tree_offsets) if tree_offsets is not None else [0]
         self.num_classes = num_classes
         self.width = width
         self.num_trees = num_trees
         self.n_nodes = n_nodes
 
 
+def tree_groups(tree_sizes: list[tuple[int, int]], limit: int) -> list[list[int]]:
+    """Consecutive groups of (tree_id, n_nodes), in tree order, each within ``limit`` nodes."""
+    groups, cur, size = [], [], 0
+    for tree_id, n in tree_sizes:
+        if n > limit:
+            raise ValueError(f"tree {tree_id} has {n} nodes, above the {limit} node limit of one model")
+        if cur and size + n > limit:
+            groups.append(cur)
+            cur, size = [], 0
+        cur.append(tree_id)
+        size += n
+    if cur:
+        groups.append(cur)
+    return groups
+
+
 _CACHE: dict[tuple, Forest] = {}
 _LOCK = threading.Lock()
 
@@ -179,8 +202,6 @@ def load_given_forests(
     todo = []
     for r in stats:
         name = r["model_name"]
-        if r["n_nodes"] > MAX_FOREST_NODES:
-            raise ValueError(f"forest {name} has {r['n_nodes']} nodes, above the {MAX_FOREST_NODES} limit")
         key = (cache_key, name) if cache_key else None
         with _LOCK:
             hit = _CACHE.get(key) if key else None
@@ -196,22 +217,34 @@ def load_given_forests(
     ).persist()
     try:
         root = new_output_path(spark, "forests")
-        for r in todo:
+        sizes: dict[str, list] = {}
+        big = [r["model_name"] for r in todo if r["n_nodes"] > MAX_FOREST_NODES]
+        if big:
+            per_tree = layout.filter(F.col("model_name").isin(big)).groupBy("model_name", "tree_id").count()
+            for t in per_tree.orderBy("model_name", "tree_id").collect():
+                sizes.setdefault(t["model_name"], []).append((t["tree_id"], t["count"]))
+        for i, r in enumerate(todo):
             name = r["model_name"]
             cat = catalog.get(name)
             max_class = int(r["max_class"]) if r["max_class"] is not None else 0
             k = int(cat["num_classes"]) if cat is not None else max_class + 1
             width = int(r["max_feature"]) + 1 if r["max_feature"] is not None else 0
-            path = f"{root}/{len(out)}"
-            write_forest(
-                spark, layout.filter(F.col("model_name") == name), path,
-                num_classes=max(k, 1), num_features=max(width, 1),
-                max_depth=min(max(int(r["depth"] or 0), 1), 30),
-                max_bins=int(cat["max_bins"]) if cat is not None else 32,
-                seed=int(cat["seed"]) if cat is not None else 0,
-            )
-            forest = Forest(name, RandomForestClassificationModel.load(path), max(k, 1), width,
-                            int(r["n_trees"]), int(r["n_nodes"]))
+            mine = layout.filter(F.col("model_name") == name)
+            groups = tree_groups(sizes[name], MAX_FOREST_NODES) if name in sizes else [None]
+            parts, offsets, done = [], [], 0
+            for j, trees in enumerate(groups):
+                path = f"{root}/{i}/{j}"
+                write_forest(
+                    spark, mine if trees is None else mine.filter(F.col("tree_id").isin(trees)), path,
+                    num_classes=max(k, 1), num_features=max(width, 1),
+                    max_depth=min(max(int(r["depth"] or 0), 1), 30),
+                    max_bins=int(cat["max_bins"]) if cat is not None else 32,
+                    seed=int(cat["seed"]) if cat is not None else 0,
+                )
+                parts.append(RandomForestClassificationModel.load(path))
+                offsets.append(done)
+                done += len(trees) if trees is not None else int(r["n_trees"])
+            forest = Forest(name, parts, max(k, 1), width, int(r["n_trees"]), int(r["n_nodes"]), offsets)
             out[name] = forest
             if cache_key:
                 with _LOCK:

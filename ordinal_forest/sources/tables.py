@@ -20,19 +20,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
-    sc = spark.sparkContext
-    path = None
-    try:
-        path = sc.getCheckpointDir()
-    except Exception:
-        path = None
+    """The folder jobs write outputs under.
+
+    The cluster's shared checkpoint folder (``spark.checkpoint.dir``) when set,
+    otherwise the SQL warehouse folder, which a cluster also keeps on shared
+    storage.
+    """
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write outputs need a shared folder"
-        )
+        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
     return path.rstrip("/")
 
 

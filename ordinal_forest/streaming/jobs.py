@@ -81,7 +81,7 @@ def answer_batch(batch: DataFrame, models: DataFrame, forests: dict[str, Forest]
         *cols, F.lit(None).cast("double").alias("prediction"))]
     for name, f in sorted(forests.items()):
         sub = r.filter(ok & (F.col("model_name") == name)).withColumn("_x", pad_to("values", f.width))
-        parts.append(vote(f.model, sub, "_x", votes="_votes").select(*cols, "prediction"))
+        parts.append(vote(f, sub, "_x", votes="_votes").select(*cols, "prediction"))
     return reduce(DataFrame.unionByName, parts)
 
 

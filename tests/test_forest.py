@@ -51,7 +51,7 @@ def test_three_tree_votes_and_ties(spark):
         (5, [36.0]),                    # positions beyond the input read 0: 4, 2, 1
     ]
     df = spark.createDataFrame(rows, "id long, x array<double>").withColumn("x", pad_to("x", f.width))
-    got = {r["id"]: (r["prediction"], r["votes"]) for r in vote(f.model, df, "x").collect()}
+    got = {r["id"]: (r["prediction"], r["votes"]) for r in vote(f, df, "x").collect()}
     assert got[1] == (2.0, [0, 1, 2, 0, 0, 0])
     assert got[2] == (3.0, [0, 0, 0, 2, 1, 0])
     assert got[3] == (4.0, [0, 0, 1, 0, 2, 0])
@@ -66,7 +66,7 @@ def test_damaged_tree_casts_no_vote(spark):
     rows[10] = ("dmg", 2, 1, (0.0, 0.5), 0.5, False, (3, 3.0, 0, []), 2, 9, 0.1)
     f = _forest(spark, rows, "dmg")
     df = spark.createDataFrame([(1, [36.0, 0.0, 0.0, 0.0])], "id long, x array<double>")
-    r = vote(f.model, df, "x").first()
+    r = vote(f, df, "x").first()
     assert r["votes"] == [0, 0, 0, 0, 1, 0] and r["prediction"] == 4.0
 
 
@@ -126,3 +126,21 @@ def test_written_forest_scores_like_a_direct_walk(spark, small):
                 n = nodes[(t, n)].left_node_id if x.get(s.feature + 1, 0.0) <= s.threshold else nodes[(t, n)].right_node_id
             votes[int(nodes[(t, n)].predict.predict)] += 1
         assert votes == r["votes"]
+
+
+def test_large_forest_split_into_tree_groups_votes_the_same(spark, small, monkeypatch):
+    """A forest above the per-model node bound is scored as several tree groups."""
+    import ordinal_forest.sources.models as models
+    from ordinal_forest.plans.libsvm import valid_lines
+    from ordinal_forest.operators.libsvm import dense_features
+
+    nodes = spark.read.parquet(f"{small}/forest_nodes.parquet")
+    catalog = spark.read.parquet(f"{small}/forest_models.parquet")
+    whole = load_given_forests(spark, nodes, catalog, ["fire_default_v1"])["fire_default_v1"]
+    monkeypatch.setattr(models, "MAX_FOREST_NODES", 60)
+    split = load_given_forests(spark, nodes, catalog, ["fire_default_v1"])["fire_default_v1"]
+    assert len(whole.parts) == 1 and len(split.parts) > 4
+    v = valid_lines(spark, small).withColumn("x", dense_features("indices", "values", whole.width))
+    a = {r["line_id"]: (r["votes"], r["prediction"]) for r in vote(whole, v, "x").collect()}
+    b = {r["line_id"]: (r["votes"], r["prediction"]) for r in vote(split, v, "x").collect()}
+    assert a == b and len(a) > 0

@@ -49,7 +49,7 @@ def test_vote_matches_mllib_majority_vote(spark, data_root):
     forest = load_forest(spark, path, "emb")
     df = spark.createDataFrame([(i, [float(v) for v in r["embedding"]]) for i, r in enumerate(rows)],
                                "i long, x array<double>")
-    got = {r["i"]: (r["prediction"], r["votes"]) for r in vote(forest.model, df, "x").collect()}
+    got = {r["i"]: (r["prediction"], r["votes"]) for r in vote(forest, df, "x").collect()}
     compared = 0
     for i, e in enumerate(expected):
         votes = got[i][1]
