@@ -155,15 +155,16 @@ def export_forest_ml_layout(spark: SparkSession, base_dir: str, out_path: str |
         F.max(F.when(F.col("left_child") < 0, F.col("prediction"))).alias("max_class"),
     ).join(models.select("model_name", "num_classes", "max_depth", "max_bins", "seed"), "model_name", "left")
     nodes = read_table(spark, base_dir, "forest_nodes")
-    usable = scoring_nodes(nodes)
-    walkable = heap_to_preorder(usable).join(
+    usable = scoring_nodes(nodes).persist()
+    walkable = materialize(spark, heap_to_preorder(usable).join(
         usable.select("model_name", "tree_id", "node_id", "votes"), ["model_name", "tree_id", "node_id"]
-    )
+    ), "forest_walkable_layout")
+    usable.unpersist()
     for i, r in enumerate(facts.orderBy("model_name").collect()):
         k = r["num_classes"] if r["num_classes"] is not None else int(r["max_class"] or 0) + 1
         write_forest(
             spark, walkable.filter(F.col("model_name") == r["model_name"]), f"{root}/{i}",
-            num_classes=int(k), num_features=max(int(r["max_feature"]) + 1, 1),
+            num_classes=int(k), num_features=max(int(r["max_feature"] or 0) + 1, 1),
             max_depth=int(r["max_depth"] or 30), max_bins=int(r["max_bins"] or 32), seed=int(r["seed"] or 0),
         )
     return done.select(

@@ -205,7 +205,7 @@ def requests_vs_forest_thresholds(spark: SparkSession, base_dir: str) -> DataFra
     counts = reduce(DataFrame.unionByName, hits)
     # leaf index = position of the leaf among its tree's leaves in pre-order;
     # tree position = rank of the tree id within the forest
-    usable = scoring_nodes(nodes.filter(F.col("model_name").isin(list(forests))))
+    usable = scoring_nodes(nodes.filter(F.col("model_name").isin(list(forests)))).persist()
     lay = heap_to_preorder(usable)
     tree_pos = lay.select("model_name", "tree_id").distinct().withColumn(
         "tree_pos", F.dense_rank().over(Window.partitionBy("model_name").orderBy("tree_id")) - 1

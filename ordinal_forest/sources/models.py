@@ -211,7 +211,8 @@ def load_given_forests(
             todo.append(r)
     if not todo:
         return out
-    usable = scoring_nodes(nodes.filter(F.col("model_name").isin([r["model_name"] for r in todo])))
+    # the node table is small and fixed; keep the walkable part while it is numbered
+    usable = scoring_nodes(nodes.filter(F.col("model_name").isin([r["model_name"] for r in todo]))).persist()
     layout = heap_to_preorder(usable).join(
         usable.select("model_name", "tree_id", "node_id", "votes"), ["model_name", "tree_id", "node_id"]
     ).persist()
@@ -251,6 +252,7 @@ def load_given_forests(
                     _CACHE[(cache_key, name)] = forest
     finally:
         layout.unpersist()
+        usable.unpersist()
     return out
 
 
