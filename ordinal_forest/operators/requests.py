@@ -18,19 +18,23 @@ TOO_SHORT = "too_short"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id with its earliest arrival and the number of rows received.
+    """One row per request_id, as first delivered, with arrival counts.
 
-    Grouping is on ``request_id``, spread evenly; retries of one request are few.
+    The earliest delivery is the one answered: model, client, data and request
+    time come from the row with the smallest ``received_at`` (rows equal in
+    request id and arrival time are copies, so that row is unique). Grouping
+    is on ``request_id``, spread evenly; retries of one request are few.
     """
+    first = F.min_by(F.struct("model_name", "client", "data", "requested_at"), F.col("received_at"))
     return requests.groupBy("request_id").agg(
-        F.first("model_name", ignorenulls=True).alias("model_name"),
-        F.first("client", ignorenulls=True).alias("client"),
-        F.first("data", ignorenulls=True).alias("data"),
-        F.min("requested_at").alias("requested_at"),
+        first.alias("_first"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("received_at").alias("n_arrivals"),
+    ).select(
+        "request_id", "_first.model_name", "_first.client", "_first.data", "_first.requested_at",
+        "first_received_at", "last_received_at", "n_rows", "n_arrivals",
     )
 
 

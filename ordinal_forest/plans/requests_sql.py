@@ -5,11 +5,13 @@ from ordinal_forest.plans.scoring_sql import forest_walk
 
 # One row per request with its parse, the model width and the status.
 REQUEST_STATUS = r"""
-r0 AS (SELECT request_id, any_value(model_name) AS model_name, any_value(client) AS client,
-              any_value(data) AS data, min(requested_at) AS requested_at,
-              min(received_at) AS first_received_at, max(received_at) AS last_received_at,
-              CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT received_at) AS BIGINT) AS n_arrivals
-       FROM score_requests GROUP BY request_id),
+r00 AS (SELECT request_id,
+               arg_min(struct_pack(m := model_name, c := client, d := data, q := requested_at), received_at) AS f,
+               min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+               CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT received_at) AS BIGINT) AS n_arrivals
+        FROM score_requests GROUP BY request_id),
+r0 AS (SELECT request_id, f.m AS model_name, f.c AS client, f.d AS data, f.q AS requested_at,
+              first_received_at, last_received_at, n_rows, n_arrivals FROM r00),
 r1 AS (SELECT *, CASE WHEN data IS NULL OR data = '' THEN NULL
                       WHEN regexp_replace(data, ',+\z', '') = '' THEN []::VARCHAR[]
                       ELSE list_transform(string_split(regexp_replace(data, ',+\z', ''), ','),

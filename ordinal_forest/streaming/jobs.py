@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -85,18 +86,48 @@ def answer_batch(batch: DataFrame, models: DataFrame, forests: dict[str, Forest]
     return reduce(DataFrame.unionByName, parts)
 
 
+def first_deliveries(batch: DataFrame, key: str, order_col: str, ledger_dir: str, epoch: int) -> DataFrame:
+    """Rows of a micro-batch that are the first delivery of their key.
+
+    Within the batch the earliest ``order_col`` wins; keys already recorded in
+    the ledger by earlier epochs are dropped. Only epochs before this one are
+    consulted, so a replayed epoch sees the same history and writes the same
+    rows again into its own folder.
+    """
+    cols = [c for c in batch.columns if c != key]
+    firsts = batch.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order_col)).alias("_f")).select(key, "_f.*")
+    try:
+        seen = batch.sparkSession.read.parquet(ledger_dir).filter(F.col("epoch") < epoch).select(key)
+    except AnalysisException:  # no ledger folder yet: nothing was recorded before this epoch
+        return firsts
+    return firsts.join(seen, key, "left_anti")
+
+
 def start_request_scoring(spark: SparkSession, source_dir: str, schema: StructType, models: DataFrame,
                           forests: dict[str, Forest], out_dir: str, checkpoint_dir: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Answer each request once, however often it is delivered, into out_dir/answers.
+    """Answer each request once, from its earliest delivery, into out_dir/answers.
 
+    The request ids answered so far form a ledger (out_dir/requests, one folder
+    per epoch); each micro-batch answers only ids not in earlier epochs.
     ``models`` is the catalog with ``model_name, width, known``; it is small
     and fixed and is joined to every micro-batch.
     """
     models = models.select("model_name", "width", "known")
-    firsts = landing_stream(spark, source_dir, schema).dropDuplicates(["request_id"])
-    writer = _batch_writer(out_dir, lambda df: {"answers": answer_batch(df, models, forests)})
-    w = firsts.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
+    ledger = f"{out_dir}/requests"
+
+    def write(df: DataFrame, epoch: int) -> None:
+        df.persist()
+        try:
+            firsts = first_deliveries(df, "request_id", "received_at", ledger, epoch).persist()
+            answer_batch(firsts, models, forests).write.mode("overwrite").parquet(f"{out_dir}/answers/epoch={epoch}")
+            firsts.select("request_id").write.mode("overwrite").parquet(f"{ledger}/epoch={epoch}")
+            firsts.unpersist()
+        finally:
+            df.unpersist()
+
+    w = landing_stream(spark, source_dir, schema).writeStream.foreachBatch(write).option(
+        "checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 
@@ -149,20 +180,31 @@ def start_hourly_user_counts(spark: SparkSession, source_dir: str, schema: Struc
 
 def start_hourly_request_counts(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
                                 checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Distinct requests per UTC hour of request time and model; repeats count once."""
-    firsts = landing_stream(spark, source_dir, schema).dropDuplicates(["request_id"])
-    counts = firsts.groupBy(hour_start("requested_at").alias("window_start"), "model_name").agg(
-        F.count(F.lit(1)).alias("n_requests")
-    )
+    """Record each request's earliest delivery once (a ledger, one folder per epoch).
 
-    def publish(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/snapshot")
+    ``hourly_request_counts`` then counts distinct requests per UTC hour of
+    request time and model from the ledger, so late repeats never count twice.
+    """
+    ledger = f"{out_dir}/requests"
 
-    w = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
+    def write(df: DataFrame, epoch: int) -> None:
+        first_deliveries(df.select("request_id", "model_name", "requested_at", "received_at"),
+                         "request_id", "received_at", ledger, epoch).write.mode("overwrite").parquet(
+            f"{ledger}/epoch={epoch}")
+
+    w = landing_stream(spark, source_dir, schema).writeStream.foreachBatch(write).option(
+        "checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w
     return w.start()
 
 
+def hourly_request_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Distinct requests per UTC hour of request time and model, from the ledger."""
+    led = spark.read.parquet(f"{out_dir}/requests")
+    return led.groupBy(hour_start("requested_at").alias("window_start"), "model_name").agg(
+        F.count(F.lit(1)).alias("n_requests"))
+
+
 def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/snapshot")
 
