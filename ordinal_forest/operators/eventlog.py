@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordinal_forest.functions import html_escape, message_field, unix_day, utc_clock, with_fields
+from ordinal_forest.functions import DECIMAL_PATTERN, html_escape, message_field, unix_day, utc_clock, with_fields
 
 
 def format_log_events(events: DataFrame) -> DataFrame:
@@ -36,8 +36,6 @@ def with_message_fields(events: DataFrame, msg: str = "msg", keys=MESSAGE_KEYS)
 
 def training_runs(events: DataFrame) -> DataFrame:
     """Training runs reported through telemetry with numeric error rates."""
-    from ordinal_forest.functions import DECIMAL_PATTERN
-
     kv = with_message_fields(events.filter(F.col("msg").isNotNull()))
     te = F.col("kv")["total_error"]
     we = F.col("kv")["within_one_error"]

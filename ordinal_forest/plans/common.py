@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordinal_forest.operators.partitioning import spread  # re-exported for the jobs
 from ordinal_forest.sources.tables import new_output_path
 
 

@@ -8,10 +8,10 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordinal_forest.functions import band_score, unix_day
+from ordinal_forest.functions import band_score
 from ordinal_forest.functions.time import seconds_between
 from ordinal_forest.operators.observations import (
     OK,
@@ -21,8 +21,8 @@ from ordinal_forest.operators.observations import (
     numeric_features,
     parse_observations,
 )
-from ordinal_forest.plans.common import materialize, safe_ratio, share_within
-from ordinal_forest.sources.tables import new_output_path, read_table
+from ordinal_forest.plans.common import materialize, share_within
+from ordinal_forest.sources.tables import new_output_path, new_run_folder, read_table
 
 
 def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,8 +159,11 @@ def converted_batches(obs: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def write_libsvm_per_batch(accepted: DataFrame, path: str) -> None:
-    """One LibSVM text output per accepted file (a folder per batch), replacing earlier output.
+def write_libsvm_per_batch(accepted: DataFrame, path: str) -> str:
+    """One LibSVM text output per accepted file (a folder per batch) in a new run folder.
+
+    The run folder (see ``new_run_folder``) replaces earlier runs under
+    ``path`` as the current output without deleting them; it is returned.
 
     Lines are range-partitioned on (batch, line_no) first: every task then
     writes a contiguous run of lines into one or two batch folders, in line
@@ -168,15 +171,17 @@ def write_libsvm_per_batch(accepted: DataFrame, path: str) -> None:
     still split over many tasks because the ranges are sampled.
     """
     n = max(accepted.sparkSession.sparkContext.defaultParallelism, accepted.rdd.getNumPartitions())
+    run = new_run_folder(path)
     (
         accepted.select("batch", "line_no", "line")
         .repartitionByRange(n, "batch", "line_no")
         .sortWithinPartitions("batch", "line_no")
         .select("batch", "line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("batch")
-        .text(path)
+        .text(run)
     )
+    return run
 
 
 def _convert(spark: SparkSession, base_dir: str, kind: str, out_path: str | None) -> DataFrame:
@@ -229,8 +234,6 @@ def frequent_lines_topk(spark: SparkSession, base_dir: str, k: int = 20) -> Data
         F.count(F.lit(1)).alias("n_lines"), F.count_distinct("batch").alias("n_batches")
     )
     top = counts.orderBy(F.col("n_lines").desc(), F.col("value").asc()).limit(k)
-    from pyspark.sql import Window
-
     return top.select(
         F.row_number().over(Window.orderBy(F.col("n_lines").desc(), F.col("value").asc())).cast("int").alias("rank"),
         "value", "n_lines", "n_batches",
@@ -246,8 +249,6 @@ def batch_band_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     per = _fire_ok(spark, base_dir).groupBy("batch", band_score("target").alias("band")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    from pyspark.sql import Window
-
     overall = per.groupBy("band").agg(F.sum("n").alias("nb"))
     overall = overall.select("band", (F.col("nb") / F.sum("nb").over(Window.partitionBy())).alias("q"))
     # at most five bands: a bounded table, safe to broadcast

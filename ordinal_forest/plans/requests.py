@@ -12,12 +12,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from ordinal_forest.functions import unix_day
 from ordinal_forest.functions.time import seconds_between
-from ordinal_forest.operators.forest import pad_to, vote
+from ordinal_forest.operators.forest import heap_to_preorder, pad_to, scoring_nodes, vote
 from ordinal_forest.operators.requests import OK, distinct_requests, parse_request_data, request_status
 from ordinal_forest.plans.common import materialize, share_within
+from ordinal_forest.plans.forests import leaf_paths
 from ordinal_forest.sources.models import load_given_forests
 from ordinal_forest.sources.tables import new_output_path, read_table
 
@@ -171,8 +173,6 @@ def requests_vs_forest_thresholds(spark: SparkSession, base_dir: str) -> DataFra
     per (tree, leaf) with partial aggregation, then joined to the leaf paths,
     so the per-row work is one traversal and no path is materialised per row.
     """
-    from ordinal_forest.operators.forest import heap_to_preorder, scoring_nodes
-    from ordinal_forest.plans.forests import leaf_paths
 
     st = statuses_by_model(spark, base_dir).filter(F.col("status") == OK)
     nodes = read_table(spark, base_dir, "forest_nodes")
@@ -181,8 +181,6 @@ def requests_vs_forest_thresholds(spark: SparkSession, base_dir: str) -> DataFra
                                  cache_key=base_dir)
     hits = []
     for name, f in sorted(forests.items()):
-        from pyspark.ml.functions import array_to_vector, vector_to_array
-
         part_rows = st.filter(F.col("model_name") == name).select(
             array_to_vector(pad_to("values", f.width)).alias("_v")
         )

@@ -22,7 +22,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordinal_forest.operators.forest import heap_to_preorder, scoring_nodes
+from ordinal_forest.operators.forest import heap_to_preorder, ml_nodes_to_layout, scoring_nodes
 from ordinal_forest.sources.tables import new_output_path
 
 # Parameter defaults recorded by pyspark.ml 4.x in a saved random forest.
@@ -259,8 +259,6 @@ def load_given_forests(
 def voting_copy(spark: SparkSession, model_path: str, name: str, num_classes: int,
                 width: int, max_depth: int, max_bins: int, seed: int) -> Forest:
     """A voting forest for a ``pyspark.ml`` model saved at ``model_path``."""
-    from ordinal_forest.operators.forest import ml_nodes_to_layout
-
     layout = ml_nodes_to_layout(spark.read.parquet(f"{model_path}/data"), name)
     path = new_output_path(spark, "forests")
     write_forest(spark, layout, path, num_classes=num_classes, num_features=max(width, 1),

@@ -9,6 +9,7 @@ executor's work can be redone.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,3 +38,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, kind: str) -> str:
     """A fresh, not yet existing path under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/ordinal_forest/{kind}/{uuid.uuid4().hex}"
+
+
+def new_run_folder(path: str) -> str:
+    """A fresh ``run=<time>-<id>`` folder under ``path``.
+
+    Jobs that replace earlier output write each run into its own folder; the
+    newest run is the current output and nothing earlier is deleted.
+    """
+    return f"{path.rstrip('/')}/run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"

@@ -7,7 +7,8 @@ restart at any point neither loses nor repeats output:
 * the Parquet file sink records committed files in a manifest, so a replayed
   micro-batch never adds files twice;
 * ``foreachBatch`` writers put each micro-batch in a folder named by its
-  batch id and overwrite it, so a replayed batch replaces its own output;
+  batch id (epoch); a batch replayed after a restart rewrites only the folder
+  that the same job wrote for that epoch before, so it replaces its own output;
 * repeated deliveries are dropped with ``dropDuplicates`` on the key, whose
   state lives in the checkpoint.
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ordinal_forest.functions import band_score, hour_start
+from ordinal_forest.functions import band_score, hour_start, unix_day
 from ordinal_forest.operators.eventlog import format_log_events
 from ordinal_forest.operators.forest import pad_to, vote
 from ordinal_forest.operators.observations import OK, encode_libsvm, parse_observations
@@ -168,7 +169,7 @@ def start_hourly_user_counts(spark: SparkSession, source_dir: str, schema: Struc
     )
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/snapshot")
+        df.write.mode("overwrite").parquet(f"{out_dir}/snapshot/epoch={batch_id}")
 
     w = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w
@@ -206,7 +207,10 @@ def hourly_request_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/snapshot")
+    """The newest published snapshot (each epoch publishes the complete counts)."""
+    snaps = spark.read.parquet(f"{out_dir}/snapshot")
+    latest = snaps.agg(F.max("epoch")).first()[0]
+    return snaps.filter(F.col("epoch") == latest).drop("epoch")
 
 
 # ---------------------------------------------------------------- observation lines
@@ -262,8 +266,6 @@ def start_line_ledger(spark: SparkSession, source_dir: str, schema: StructType,
 
 def daily_counts_from_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Per file: day of its first line, lines, and lines landing 24 hours or more after it."""
-    from ordinal_forest.functions import unix_day
-
     led = spark.read.parquet(ledger_dir)
     first = led.groupBy("file").agg(F.min("landed_at").alias("first_at"))
     j = led.join(first, "file")

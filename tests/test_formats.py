@@ -3,8 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from ordinal_forest.operators.split import split_holdout
 from ordinal_forest.plans.files import load_forest
 from ordinal_forest.sources.files import scan_libsvm
