@@ -81,6 +81,27 @@ def vote_counts_given_forest(spark: SparkSession, base_dir: str, model: str = DE
     )
 
 
+def vote_margin_given_forest(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """How decisively the forest chose each line's class.
+
+    One row per valid LibSVM line: the winning class's votes, the runner-up's
+    votes, and margin = (top - runner-up) / trees that voted; lines with a
+    small margin are the ones the forest is unsure about.
+    """
+    s = scored_libsvm(spark, base_dir, model)
+    ranked = F.sort_array("votes", asc=False)
+    voted = F.aggregate("votes", F.lit(0), lambda a, v: a + v) > 0
+    return s.select(
+        "line_id", "dataset", "prediction",
+        F.when(voted, F.element_at(ranked, 1)).alias("top_votes"),
+        F.coalesce(F.try_element_at(ranked, F.lit(2)), F.lit(0)).alias("runner_up_votes"),
+        F.try_divide(
+            (F.element_at(ranked, 1) - F.coalesce(F.try_element_at(ranked, F.lit(2)), F.lit(0))).cast("double"),
+            F.aggregate("votes", F.lit(0), lambda a, v: a + v).cast("double"),
+        ).alias("margin"),
+    )
+
+
 def tie_rate_by_dataset(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
     """Share of lines per file whose vote is tied between classes."""
     s = scored_libsvm(spark, base_dir, model)

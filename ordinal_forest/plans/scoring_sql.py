@@ -108,6 +108,16 @@ SELECT s.line_id, list(t.c ORDER BY t.cls) AS votes, CAST(any_value(s.top_votes)
 FROM scored s JOIN tally t USING (line_id) GROUP BY s.line_id
 """
 
+VOTE_MARGIN_GIVEN_FOREST_SQL = _libsvm_scored(M) + """,
+ranked AS (SELECT row_id, c, row_number() OVER (PARTITION BY row_id ORDER BY c DESC, cls) AS rk,
+                  sum(c) OVER (PARTITION BY row_id) AS total FROM votes)
+SELECT s.line_id, s.dataset, s.prediction,
+       CAST(max(r.c) FILTER (WHERE r.rk = 1) AS INTEGER) AS top_votes,
+       CAST(coalesce(max(r.c) FILTER (WHERE r.rk = 2), 0) AS INTEGER) AS runner_up_votes,
+       (max(r.c) FILTER (WHERE r.rk = 1) - coalesce(max(r.c) FILTER (WHERE r.rk = 2), 0)) / any_value(r.total) AS margin
+FROM scored s LEFT JOIN ranked r ON r.row_id = s.line_id GROUP BY s.line_id, s.dataset, s.prediction
+"""
+
 TIE_RATE_BY_DATASET_SQL = _libsvm_scored(M) + """
 SELECT dataset, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(*) FILTER (WHERE is_tie) AS BIGINT) AS n_ties,
        count(*) FILTER (WHERE is_tie) / count(*) AS tie_share
