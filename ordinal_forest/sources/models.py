@@ -179,6 +179,11 @@ def load_given_forests(
     written once per ``cache_key`` in this process and reused afterwards.
     """
     wanted = None if names is None else sorted(set(names))
+    if cache_key and wanted:
+        with _LOCK:
+            hits = {n: _CACHE.get((cache_key, n)) for n in wanted}
+        if all(f is not None for f in hits.values()):
+            return hits
     if wanted is not None:
         nodes = nodes.filter(F.col("model_name").isin(wanted))
     stats = (
