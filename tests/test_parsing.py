@@ -172,3 +172,20 @@ def test_key_value_messages(spark, text, expected):
 
     got = spark.createDataFrame([(text,)], "msg string").select(key_value_map("msg").alias("m")).first()["m"]
     assert got == expected
+
+
+@pytest.mark.parametrize("text,key,expected", [
+    # messages below are made up for the test
+    ("job=train\nstatus=ok\njob=predict", "job", "train"),
+    ("status=ok\r\njob=convert\r\n", "status", "ok\r"),
+    ("a.b=1\naxb=2", "a.b", "1"),
+    ("x=1=2\n", "x", "1=2"),
+    ("jobs=1\n job=2", "job", None),
+    ("", "job", None),
+    (None, "job", None),
+])
+def test_message_field(spark, text, key, expected):
+    from ordinal_forest.functions import message_field
+
+    df = spark.createDataFrame([(text,)], "msg string")
+    assert df.select(message_field("msg", key).alias("v")).first()["v"] == expected
