@@ -113,12 +113,12 @@ def vote(model: LabelledNeighbours, vectors: np.ndarray, neighbours: int = 15, s
     return (weight * model.labels[picked]).sum(axis=1) / weight.sum(axis=1)
 
 
-def score_quality(docs: DataFrame, model: LabelledNeighbours, key: str = "doc_id") -> DataFrame:
+def score_quality(docs: DataFrame, model: LabelledNeighbours, key: str = "doc_id", keep_rows: bool = False) -> DataFrame:
     """Probability that each whole text is of good quality: one row per input row with ``doc_id`` and ``score``.
 
     Texts without any term (null, empty, white space) score 0. Repeated rows
     get equal scores; other columns take no part. Without labelled rows every
-    other text scores 0.5.
+    other text scores 0.5. ``keep_rows`` adds ``row``, a struct of the input row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -131,7 +131,12 @@ def score_quality(docs: DataFrame, model: LabelledNeighbours, key: str = "doc_id
                     matrix = term_matrix(data[part[0]:part[-1]], part - part[0])
                     value = vote(model, _unit((matrix * model.rarity) @ model.projection))
                     value = np.where(matrix.any(axis=1), value, 0.0)
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first + low, len(matrix)), pa.array(value.astype(np.float64))],
-                                                     ["doc_id", "score"])
-
-    return docs.select(F.col(key).cast("long").alias("doc_id"), whole_text()).mapInArrow(score, "doc_id long, score double")
+                    part = batch.slice(first + low, len(matrix))
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(value.astype(np.float64)), *(part.column(c) for c in rest)],
+                                                     ["doc_id", "score", *rest])
+
+    rest = ["row"] if keep_rows else []
+    whole = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if keep_rows else []
+    rows = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(), *whole)
+    kept = f", row {rows.schema['row'].dataType.simpleString()}" if keep_rows else ""
+    return rows.mapInArrow(score, f"doc_id long, score double{kept}")

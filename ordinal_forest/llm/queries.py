@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordinal_forest.llm import ann, langid, mixing, packing, quality, repeats, topk, toxicity
+from ordinal_forest.llm import ann, langid, language_model, mixing, ngram_join, packing, quality, repeats, topk, toxicity
 from ordinal_forest.llm.text import fold_of
 from ordinal_forest.sources.tables import read_table
 
@@ -17,7 +17,7 @@ def _held_out(folds: int, fold: int):
     return F.coalesce(fold_of("doc_id", folds) == fold, F.lit(False))
 
 
-def _labelled(spark: SparkSession, base_dir: str, docs: DataFrame, label: str) -> DataFrame:
+def labelled_texts(spark: SparkSession, base_dir: str, docs: DataFrame, label: str) -> DataFrame:
     """Documents joined with one label each; where labels of a document differ, the smaller one counts."""
     labels = read_table(spark, base_dir, "labels").where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).alias(label))
     return docs.select("doc_id", "text").join(labels, "doc_id")
@@ -30,14 +30,14 @@ def _decided(scores: DataFrame, folds: int, fold: int) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document for toxicity with a model that never saw every fourth fold of the labels."""
     docs = read_table(spark, base_dir, "documents")
-    machine = toxicity.fit_toxicity(_labelled(spark, base_dir, docs, "toxic").where(~_held_out(4, 2)))
+    machine = toxicity.fit_toxicity(labelled_texts(spark, base_dir, docs, "toxic").where(~_held_out(4, 2)))
     return _decided(toxicity.score_toxicity(docs, machine), 4, 2)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document for quality with neighbours from four fifths of the labels."""
     docs = read_table(spark, base_dir, "documents")
-    model = quality.fit_quality(_labelled(spark, base_dir, docs, "quality").where(~_held_out(5, 0)))
+    model = quality.fit_quality(labelled_texts(spark, base_dir, docs, "quality").where(~_held_out(5, 0)))
     return _decided(quality.score_quality(docs, model), 5, 0)
 
 
@@ -74,3 +74,14 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What remains of every document without its repeated 200-byte strings, as a digest."""
     found = repeats.remove_repeats(read_table(spark, base_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents that share at least 90% of their three-word shingles."""
+    return ngram_join.join_similar(read_table(spark, base_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    scores = language_model.score_documents(read_table(spark, base_dir, "documents"), ~_held_out(10, 0))
+    return scores.select("doc_id", _held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -125,13 +125,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, whole_characters: bool
         return packets(part.column("home")[0].as_py(), order, edges, digit=digit, text=text, n=np.minimum(count, 2).astype(np.uint8))
 
     def judge_runs(part: pa.Table) -> pa.Table:
+        part = part.sort_by("home")
         digit, text, n = unpack(part.column("digit"), np.uint32), unpack(part.column("text"), np.uint64), unpack(part.column("n"), np.uint8)
         _, at, which = np.unique(text, return_index=True, return_inverse=True)
         repeated = np.bincount(which, n) >= 2
         _, group, variants = np.unique(digit[at], return_inverse=True, return_counts=True)
         state = (repeated * REPEATED + (variants[group] >= 2) * MIXED).astype(np.uint8)
-        sizes = np.array([len(x) for x in part.column("n").to_pylist()])
-        return answer_packets(part, sizes, state[which], 1)
+        answer = state[which]
+        others = np.ones(len(answer), bool)
+        others[at] = False
+        answer[others & ((answer & REPEATED) > 0)] = REPEATED  # one group speaks for all copies of a run
+        return answer_packets(part, np.array([len(x) for x in part.column("n").to_pylist()]), answer, 1)
 
     def run_states(part: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, list]:
         found = list(_chunks(part.column("text"), window))
@@ -141,7 +145,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, whole_characters: bool
 
     def mixed_windows(text: np.ndarray, state: np.ndarray, found: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for _, _, _, hasher, runs in found:
-            mine = state[np.searchsorted(text, runs.text)] | runs.loops * np.uint8(MIXED)
+            mine = state[np.searchsorted(text, runs.text)]
+            mine = np.where((mine == 0) & runs.loops, np.uint8(MIXED), mine)
             starts = _windows(runs, (mine & MIXED) > 0)
             yield mine, starts, hasher(starts, starts + window)
 
