@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordinal_forest.llm import mixing, ngram_join, packing, quality, repeats
-from ordinal_forest.llm.queries import LANGUAGE_SHARES, labelled_texts
+from ordinal_forest.llm.queries import LANGUAGE_SHARES, labels_of
 from ordinal_forest.llm.scratch import write_once
 from ordinal_forest.sources.tables import read_table
 
@@ -22,7 +22,7 @@ LEAST_QUALITY = 0.3
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that their labelled neighbours vote to be of low quality."""
-    model = quality.fit_quality(labelled_texts(spark, base_dir, docs, "quality"))
+    model = quality.fit_quality(docs, labels_of(spark, base_dir, "quality"))
     return quality.score_quality(docs, model, keep_rows=True).where(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordinal_forest.llm.sampling import sample_per_class
+from ordinal_forest.llm.sampling import labelled_texts
 from ordinal_forest.llm.text import ALNUM, LOWER_CODES, NOT_SPACE, SpanHasher, text_chunks, whole_text, word_spans
 
 TERM_BITS = 12
@@ -76,15 +76,14 @@ def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(ends, matrix[rows, terms])], ["label", "terms", "counts"])
 
 
-def fit_quality(labelled: DataFrame, label: str = "quality", key: str = "doc_id", per_class: int = 2_000, seed: int = 11) -> LabelledNeighbours:
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", per_class: int = 2_000, seed: int = 11) -> LabelledNeighbours:
     """Learn the latent space and keep the labelled vectors, at most about ``per_class`` of each label (1: good, 0: not).
 
-    Rows without a label are left out. Each vector's weight makes up for the
+    ``labels`` holds one label per ``doc_id``; null labels are left out. Each vector's weight makes up for the
     sampling of its class, so the votes follow the whole table.
     """
-    rows = labelled.select(F.col(key).alias("doc_id"), F.col(label).cast("int").alias("label"), whole_text())
-    sample, shares = sample_per_class(rows, "label", "doc_id", per_class)
-    table = sample.select("label", "text").mapInArrow(_term_rows, "label int, terms array<smallint>, counts array<float>").toArrow()
+    sample, shares = labelled_texts(docs, labels, label, key, per_class)
+    table = sample.mapInArrow(_term_rows, "label int, terms array<smallint>, counts array<float>").toArrow()
     labels = np.asarray(table.column("label").to_pylist(), np.int64)
     matrix = np.zeros((len(labels), 1 << TERM_BITS), np.float32)
     at = 0

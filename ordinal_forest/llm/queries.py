@@ -17,10 +17,9 @@ def _held_out(folds: int, fold: int):
     return F.coalesce(fold_of("doc_id", folds) == fold, F.lit(False))
 
 
-def labelled_texts(spark: SparkSession, base_dir: str, docs: DataFrame, label: str) -> DataFrame:
-    """Documents joined with one label each; where labels of a document differ, the smaller one counts."""
-    labels = read_table(spark, base_dir, "labels").where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).alias(label))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def labels_of(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
+    """One label per document; where a document's labels differ, the smallest counts."""
+    return read_table(spark, base_dir, "labels").where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).alias(label))
 
 
 def _decided(scores: DataFrame, folds: int, fold: int) -> DataFrame:
@@ -30,14 +29,14 @@ def _decided(scores: DataFrame, folds: int, fold: int) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document for toxicity with a model that never saw every fourth fold of the labels."""
     docs = read_table(spark, base_dir, "documents")
-    machine = toxicity.fit_toxicity(labelled_texts(spark, base_dir, docs, "toxic").where(~_held_out(4, 2)))
+    machine = toxicity.fit_toxicity(docs, labels_of(spark, base_dir, "toxic").where(~_held_out(4, 2)))
     return _decided(toxicity.score_toxicity(docs, machine), 4, 2)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document for quality with neighbours from four fifths of the labels."""
     docs = read_table(spark, base_dir, "documents")
-    model = quality.fit_quality(labelled_texts(spark, base_dir, docs, "quality").where(~_held_out(5, 0)))
+    model = quality.fit_quality(docs, labels_of(spark, base_dir, "quality").where(~_held_out(5, 0)))
     return _decided(quality.score_quality(docs, model), 5, 0)
 
 

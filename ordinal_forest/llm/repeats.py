@@ -30,6 +30,8 @@ from ordinal_forest.llm.text import SpanHasher, text_chunks
 from ordinal_forest.llm.vectors import unpack
 
 WINDOW = 200
+#: Bytes in which a window's hash travels; its lowest bit says that the window repeats within its group.
+KEY_BYTES = 7
 REPEATED, MIXED = 1, 2
 
 
@@ -63,7 +65,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher, windo
     none = np.zeros(0, np.int64)
     if len(data) < window:
         return Runs(none, none, none.astype(np.uint32), none.astype(np.uint64), none.astype(bool))
-    piece = max(1, window // 3)
+    piece = max(1, window // 2)
     strings, span = hasher.rolling(piece), window - piece + 1
     least = _slide(strings, span, np.minimum)
     inside = np.zeros(len(least) + 1, np.int8)
@@ -99,6 +101,11 @@ def _windows(runs: Runs, picked: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Window hashes cut to what travels, with the lowest bit free."""
+    return hashes >> np.uint64(64 - 8 * KEY_BYTES) & ~np.uint64(1)
+
+
 def _counts(keys: list[np.ndarray], dtype: type = np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([np.zeros(0, dtype), *keys]), return_index=True, return_counts=True)
 
@@ -148,31 +155,36 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, whole_characters: bool
             mine = state[np.searchsorted(text, runs.text)]
             mine = np.where((mine == 0) & runs.loops, np.uint8(MIXED), mine)
             starts = _windows(runs, (mine & MIXED) > 0)
-            yield mine, starts, hasher(starts, starts + window)
+            yield mine, starts, _short(hasher(starts, starts + window))
 
     def window_keys(part: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(part):
-            return packets(0, np.zeros(0, np.int64), np.zeros(buckets + 1, np.int64), keys=np.zeros(0), n=np.zeros(0))
+            return packets(0, np.zeros(0, np.int64), np.zeros(buckets + 1, np.int64), keys=np.zeros(0))
         keys, _, count = _counts([x[-1] for x in mixed_windows(*run_states(part, answers))])
-        order, edges = bucket_order(keys, buckets)
-        return packets(part.column("home")[0].as_py(), order, edges, keys=keys, n=np.minimum(count, 2).astype(np.uint8))
+        order, edges = bucket_order(keys >> np.uint64(1), buckets)
+        sent = (keys | (count > 1)).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+        return packets(part.column("home")[0].as_py(), order, edges, keys=sent)
 
     def judge_windows(part: pa.Table) -> pa.Table:
-        keys, n = unpack(part.column("keys"), np.uint64), unpack(part.column("n"), np.uint8)
+        sent = unpack(part.column("keys"), np.uint8).reshape(-1, KEY_BYTES)
+        keys = np.zeros((len(sent), 8), np.uint8)
+        keys[:, :KEY_BYTES] = sent
+        keys = keys.view(np.uint64).ravel()
+        again, keys = (keys & np.uint64(1)) > 0, keys >> np.uint64(1)
         order = np.argsort(keys, kind="stable")
         ranked = keys[order]
-        twice = n[order] >= 2
+        twice = again[order]
         twice[1:] |= ranked[1:] == ranked[:-1]
         twice[:-1] |= ranked[1:] == ranked[:-1]
         answer = np.empty(len(keys), np.uint8)
         answer[order] = twice
-        return answer_packets(part, np.array([len(x) for x in part.column("n").to_pylist()]), answer, 2)
+        return answer_packets(part, np.array([len(x) // KEY_BYTES for x in part.column("keys").to_pylist()]), answer, 2)
 
     def cut(part: pa.Table, answers: pa.Table) -> pa.Table:
         text, state, found = run_states(part, answers)
         windows = list(mixed_windows(text, state, found))
         keys, _, _ = _counts([x[-1] for x in windows])
-        twice = read_answers(answers, 2, bucket_order(keys, buckets)[0], np.uint8).astype(bool)
+        twice = read_answers(answers, 2, bucket_order(keys >> np.uint64(1), buckets)[0], np.uint8).astype(bool)
         removed, spans, kept = [], [], []
         for (_, offsets, data, _, runs), (mine, starts, hashes) in zip(found, windows):
             change = np.zeros(len(data) + 1, np.int32)
@@ -201,7 +213,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, whole_characters: bool
 
     runs = homes.groupBy("home").applyInArrow(run_keys, "home long, bucket long, digit binary, text binary, n binary")
     states = runs.groupBy("bucket").applyInArrow(judge_runs, ANSWERS)
-    singles = beside(homes, states, window_keys, "home long, bucket long, keys binary, n binary")
+    singles = beside(homes, states, window_keys, "home long, bucket long, keys binary")
     twice = singles.groupBy("bucket").applyInArrow(judge_windows, ANSWERS)
     return beside(homes, states.unionByName(twice), cut,
                   f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, row {row_type}")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordinal_forest.llm.sampling import sample_per_class
+from ordinal_forest.llm.sampling import labelled_texts
 from ordinal_forest.llm.text import ALNUM, LOWER_CODES, SpanHasher, row_sums, text_chunks, whole_text, word_spans
 
 TERM_BITS = 20
@@ -98,15 +98,14 @@ def train_machine(terms: np.ndarray, rows: np.ndarray, labels: np.ndarray, steps
     return machine
 
 
-def fit_toxicity(labelled: DataFrame, label: str = "toxic", key: str = "doc_id", per_class: int = 8_000) -> FactorizationMachine:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", per_class: int = 8_000) -> FactorizationMachine:
     """Fit on at most about ``per_class`` labelled texts of each class (1: toxic, 0: not).
 
-    Rows without a label are left out. The sampling of the larger class is
+    ``labels`` holds one label per ``doc_id``; null labels are left out. The sampling of the larger class is
     taken out of the bias, so scores remain probabilities for the whole table.
     """
-    rows = labelled.select(F.col(key).alias("doc_id"), F.col(label).cast("int").alias("label"), whole_text())
-    sample, shares = sample_per_class(rows, "label", "doc_id", per_class)
-    table = sample.select("label", "text").mapInArrow(_term_lists, "label int, terms array<int>").toArrow().combine_chunks()
+    sample, shares = labelled_texts(docs, labels, label, key, per_class)
+    table = sample.mapInArrow(_term_lists, "label int, terms array<int>").toArrow().combine_chunks()
     lists = table.column("terms").combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
     labels = np.asarray(table.column("label").to_pylist(), np.float64)
