@@ -65,9 +65,10 @@ def train_machine(terms: np.ndarray, rows: np.ndarray, labels: np.ndarray, steps
     n, positive = len(labels), labels.sum()
     held = np.bincount(terms, minlength=1 << TERM_BITS)
     toxic = np.bincount(terms, labels[rows], 1 << TERM_BITS)
-    with_, without = (toxic + 0.5) / (positive + 1), (held - toxic + 0.5) / (n - positive + 1)
-    spread = np.sqrt(1 / (toxic + 0.5) + 1 / (held - toxic + 0.5))
-    strength = np.where(held >= 3, np.abs(np.log(with_ / without)) / spread, 0.0)
+    expected = held * positive / max(n, 1)
+    likelihood = toxic * np.log(np.maximum(toxic, 1) / np.maximum(expected, 1e-9)) + (held - toxic) * np.log(
+        np.maximum(held - toxic, 1) / np.maximum(held - expected, 1e-9))
+    strength = np.where(held >= 3, np.sqrt(2 * np.maximum(likelihood, 0)), 0.0)
     chosen = np.argsort(-strength, kind="stable")[:TERMS]
     chosen = chosen[strength[chosen] > 4.0]
     slot = np.full(1 << TERM_BITS, -1, np.int32)
