@@ -65,7 +65,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher, windo
     none = np.zeros(0, np.int64)
     if len(data) < window:
         return Runs(none, none, none.astype(np.uint32), none.astype(np.uint64), none.astype(bool))
-    piece = max(1, window // 2)
+    piece = max(1, window * 3 // 4)
     strings, span = hasher.rolling(piece), window - piece + 1
     least = _slide(strings, span, np.minimum)
     inside = np.zeros(len(least) + 1, np.int8)
