@@ -20,6 +20,7 @@ from ordinal_forest.llm.vectors import FINDS, as_matrix, pack_finds, rank_finds,
 
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 4_096
+COUNT_BITS = 12
 #: Segment bounds, as shares of the largest single contribution of the query.
 IMPACT_LEVELS = (0.35, 0.12, 0.03, 0.0)
 
@@ -35,8 +36,9 @@ class ImpactIndex:
 
 def build_index(vectors: np.ndarray) -> ImpactIndex:
     """Sort the postings of each dimension by impact."""
-    rows = np.argsort(vectors, axis=0, kind="stable").T
-    return ImpactIndex(vectors, rows.astype(np.int32), np.take_along_axis(vectors.T, rows, axis=1))
+    columns = np.ascontiguousarray(vectors.T)
+    rows = np.argsort(columns, axis=1, kind="stable")
+    return ImpactIndex(vectors, rows, np.take_along_axis(columns, rows, axis=1))
 
 
 def search_index(index: ImpactIndex, query: np.ndarray, k: int, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
@@ -46,10 +48,10 @@ def search_index(index: ImpactIndex, query: np.ndarray, k: int, leave_out: int =
     included. ``leave_out`` is the query's own row, if it lies in this block.
     """
     n, dims = index.vectors.shape
-    partial, taken = np.zeros(n, np.int64), np.zeros(n, np.int16)
+    tally = np.zeros(n, np.int64)  # the partial score, and in the low bits how many dimensions it covers
     left, right = np.zeros(dims, np.int64), np.full(dims, n)
     ends = np.where(query > 0, index.values[:, -1], index.values[:, 0]) * query
-    possible, least = np.arange(n), None
+    possible, least = np.arange(n), np.iinfo(np.int64).min // 4
     for level in IMPACT_LEVELS:
         bound = int(ends.max() * level) if ends.max() > 0 else 0
         for d in np.flatnonzero(query):
@@ -63,15 +65,15 @@ def search_index(index: ImpactIndex, query: np.ndarray, k: int, leave_out: int =
                 span = slice(left[d], stop)
                 left[d] = max(left[d], stop)
             at = index.rows[d, span]
-            partial[at] += index.values[d, span] * weight
-            taken[at] += 1
+            tally[at] += index.values[d, span] * (weight << COUNT_BITS) + 1
+        partial, taken = tally >> COUNT_BITS, tally & ((1 << COUNT_BITS) - 1)
         if leave_out >= 0:
             partial[leave_out] = np.iinfo(np.int64).min // 2
-        if least is None:
-            guess = np.argpartition(-partial, min(4 * k, n - 1))[:4 * k]
-            guess = guess[guess != leave_out]
-            least = np.sort(index.vectors[guess] @ query)[-k] if len(guess) >= k else np.iinfo(np.int64).min // 4
-        possible = np.flatnonzero(partial + (dims - taken.astype(np.int64)) * bound >= least)
+        guess = np.argpartition(partial, max(n - 4 * k, 0))[-4 * k:]
+        guess = guess[guess != leave_out]
+        if len(guess) >= k:
+            least = max(least, int(np.sort(index.vectors[guess] @ query)[-k]))
+        possible = np.flatnonzero(partial + (dims - taken) * bound >= least)
         if len(possible) <= max(8 * k, n // 64):
             break
     possible = possible[possible != leave_out]
