@@ -98,7 +98,7 @@ class CharacterModels:
         if not found.all():
             rest = grams[~found]
             if level == 0:
-                out[~found] = self.logp[0].min(axis=0)
+                out[~found] = self.backoff[0][0] - np.log(1 << CODE_BITS)
             else:
                 lower = self._at(rest & np.uint32((1 << CODE_BITS * level) - 1), level - 1)
                 place, known = _find(self.contexts[level], rest >> np.uint32(CODE_BITS))

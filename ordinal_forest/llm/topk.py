@@ -22,7 +22,7 @@ BLOCK_ROWS = 16_384
 QUERY_ROWS = 4_096
 COUNT_BITS = 12
 #: Segment bounds, as shares of the largest single contribution of the query.
-IMPACT_LEVELS = (0.35, 0.12, 0.03, 0.0)
+IMPACT_LEVELS = (0.2, 0.05, 0.0)
 
 
 @dataclass
