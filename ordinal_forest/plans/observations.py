@@ -22,6 +22,7 @@ from ordinal_forest.operators.observations import (
     parse_observations,
 )
 from ordinal_forest.plans.common import materialize, share_within
+from ordinal_forest.sources.files import publish_run
 from ordinal_forest.sources.tables import new_output_path, new_run_folder, read_table
 
 
@@ -162,8 +163,8 @@ def converted_batches(obs: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
 def write_libsvm_per_batch(accepted: DataFrame, path: str) -> str:
     """One LibSVM text output per accepted file (a folder per batch) in a new run folder.
 
-    The run folder (see ``new_run_folder``) replaces earlier runs under
-    ``path`` as the current output without deleting them; it is returned.
+    The run folder is published as the current output under ``path``, which
+    ``read_current_run`` reads, and returned; earlier runs are kept.
 
     Lines are range-partitioned on (batch, line_no) first: every task then
     writes a contiguous run of lines into one or two batch folders, in line
@@ -181,6 +182,7 @@ def write_libsvm_per_batch(accepted: DataFrame, path: str) -> str:
         .partitionBy("batch")
         .text(run)
     )
+    publish_run(accepted.sparkSession, path, run)
     return run
 
 

@@ -165,6 +165,13 @@ _CACHE: dict[tuple, Forest] = {}
 _LOCK = threading.Lock()
 
 
+def _cache_key(folder: str | None, stats, catalog: dict) -> tuple | None:
+    if not folder:
+        return None
+    name = stats["model_name"]
+    return folder, name, stats["content"], tuple(catalog[name]) if name in catalog else None
+
+
 def load_given_forests(
     spark: SparkSession,
     nodes: DataFrame,
@@ -175,15 +182,11 @@ def load_given_forests(
     """Voting models for saved forests given as heap-numbered node tables.
 
     ``models`` (the forest catalog) supplies the class count; a forest absent
-    from it gets one class more than its largest leaf class. Each forest is
-    written once per ``cache_key`` in this process and reused afterwards.
+    from it gets one class more than its largest leaf class. With a
+    ``cache_key``, a converted forest is reused in this process for as long as
+    its nodes and class count stay the same; their hash is taken on every call.
     """
     wanted = None if names is None else sorted(set(names))
-    if cache_key and wanted:
-        with _LOCK:
-            hits = {n: _CACHE.get((cache_key, n)) for n in wanted}
-        if all(f is not None for f in hits.values()):
-            return hits
     if wanted is not None:
         nodes = nodes.filter(F.col("model_name").isin(wanted))
     stats = (
@@ -194,6 +197,7 @@ def load_given_forests(
             F.max("split.feature").alias("max_feature"),
             F.max(F.when(F.col("is_leaf"), F.col("predict.predict"))).alias("max_class"),
             F.max(F.length(F.bin("node_id")) - 1).alias("depth"),
+            F.sum(F.xxhash64(*[c for c in nodes.columns if c != "model_name"]).cast("decimal(38,0)")).alias("content"),
         )
         .collect()
     )
@@ -207,7 +211,7 @@ def load_given_forests(
     todo = []
     for r in stats:
         name = r["model_name"]
-        key = (cache_key, name) if cache_key else None
+        key = _cache_key(cache_key, r, catalog)
         with _LOCK:
             hit = _CACHE.get(key) if key else None
         if hit is not None:
@@ -254,7 +258,7 @@ def load_given_forests(
             out[name] = forest
             if cache_key:
                 with _LOCK:
-                    _CACHE[(cache_key, name)] = forest
+                    _CACHE[_cache_key(cache_key, r, catalog)] = forest
     finally:
         layout.unpersist()
         usable.unpersist()
