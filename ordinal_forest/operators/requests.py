@@ -17,24 +17,27 @@ BAD_NUMBER = "bad_number"
 TOO_SHORT = "too_short"
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id, as first delivered, with arrival counts.
+def distinct_requests(requests: DataFrame, arrivals: bool = False) -> DataFrame:
+    """One row per request_id, as first delivered, with the number of its rows.
 
     The earliest delivery is the one answered: model, client, data and request
     time come from the row with the smallest ``received_at`` (rows equal in
     request id and arrival time are copies, so that row is unique). Grouping
     is on ``request_id``, spread evenly; retries of one request are few.
+    ``arrivals`` adds ``n_arrivals``, the distinct arrival times, which takes a
+    second shuffle.
     """
     first = F.min_by(F.struct("model_name", "client", "data", "requested_at"), F.col("received_at"))
+    counts = [F.count_distinct("received_at").alias("n_arrivals")] if arrivals else []
     return requests.groupBy("request_id").agg(
         first.alias("_first"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("received_at").alias("n_arrivals"),
+        *counts,
     ).select(
         "request_id", "_first.model_name", "_first.client", "_first.data", "_first.requested_at",
-        "first_received_at", "last_received_at", "n_rows", "n_arrivals",
+        "first_received_at", "last_received_at", "n_rows", *(["n_arrivals"] if arrivals else []),
     )
 
 

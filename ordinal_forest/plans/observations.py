@@ -138,26 +138,32 @@ def observation_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame
     )
 
 
-def converted_batches(obs: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted lines with their LibSVM text, rejected files with the first failing line).
+def parsed_once(spark: SparkSession, obs: DataFrame, kind: str) -> DataFrame:
+    """The distinct lines of one kind, parsed, written and read back, so that jobs scan the landed table once."""
+    lines = parse_observations(distinct_lines(obs.filter(F.col("kind") == kind)))
+    return materialize(spark, lines.select("line_id", "batch", "line_no", "status", "target", "tokens"), f"parsed_{kind}")
+
+
+def judged_batches(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(parsed lines of accepted files, rejected files with the first failing line).
 
     A file is converted all or nothing: one failing line rejects it. The
     per-file verdict is a small aggregate joined back on ``batch``; Spark's
     adaptive execution broadcasts it when small and splits a skewed file's
     partition otherwise.
     """
-    lines = parse_observations(distinct_lines(obs.filter(F.col("kind") == kind)))
     verdict = lines.groupBy("batch").agg(
         F.count_if(F.col("status") != OK).alias("n_bad"),
         F.min(F.when(F.col("status") != OK, F.col("line_no"))).alias("first_bad_line_no"),
     )
+    accepted = lines.join(verdict.filter(F.col("n_bad") == 0).select("batch"), "batch", "left_semi")
+    return accepted, verdict.filter(F.col("n_bad") > 0)
+
+
+def libsvm_text(accepted: DataFrame, kind: str) -> DataFrame:
+    """Accepted lines as LibSVM text in ``line``: fire targets banded, risk targets as they are."""
     label = band_score("target") if kind == "fire" else F.col("target")
-    accepted = (
-        lines.join(verdict.filter(F.col("n_bad") == 0).select("batch"), "batch", "left_semi")
-        .select("line_id", "batch", "line_no", encode_libsvm(label).alias("line"))
-    )
-    rejected = verdict.filter(F.col("n_bad") > 0)
-    return accepted, rejected
+    return accepted.select("line_id", "batch", "line_no", encode_libsvm(label).alias("line"))
 
 
 def write_libsvm_per_batch(accepted: DataFrame, path: str) -> str:
@@ -171,11 +177,10 @@ def write_libsvm_per_batch(accepted: DataFrame, path: str) -> str:
     order, instead of a small file into every folder; a very large file is
     still split over many tasks because the ranges are sampled.
     """
-    n = max(accepted.sparkSession.sparkContext.defaultParallelism, accepted.rdd.getNumPartitions())
     run = new_run_folder(path)
     (
         accepted.select("batch", "line_no", "line")
-        .repartitionByRange(n, "batch", "line_no")
+        .repartitionByRange("batch", "line_no")
         .sortWithinPartitions("batch", "line_no")
         .select("batch", "line")
         .write.mode("errorifexists")
@@ -187,8 +192,8 @@ def write_libsvm_per_batch(accepted: DataFrame, path: str) -> str:
 
 
 def _convert(spark: SparkSession, base_dir: str, kind: str, out_path: str | None) -> DataFrame:
-    accepted, rejected = converted_batches(read_table(spark, base_dir, "obs_lines"), kind)
-    done = materialize(spark, accepted, f"convert_{kind}")
+    accepted, rejected = judged_batches(parsed_once(spark, read_table(spark, base_dir, "obs_lines"), kind))
+    done = materialize(spark, libsvm_text(accepted, kind), f"convert_{kind}")
     write_libsvm_per_batch(done, out_path or new_output_path(spark, f"libsvm_{kind}"))
     rejected.write.parquet(new_output_path(spark, f"rejected_{kind}"))
     return done

@@ -46,15 +46,21 @@ def request_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def statuses_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Request statuses computed once and written partitioned by model name.
+    """Request statuses computed once and written in one partition (``shelf``) per model name.
 
     Scoring runs one branch per forest; reading this table, each branch scans
     only its own model's partition instead of re-reading and re-parsing every
     request.
     """
     path = new_output_path(spark, "request_status")
-    request_statuses(spark, base_dir).write.partitionBy("model_name").parquet(path)
-    return spark.read.parquet(path)
+    statuses = request_statuses(spark, base_dir).withColumn("shelf", shelf_of(F.col("model_name")))
+    statuses.write.partitionBy("shelf").parquet(path)
+    return spark.read.schema(statuses.schema).parquet(path)
+
+
+def shelf_of(name: F.Column) -> F.Column:
+    """Partition of a model's requests; the prefix keeps empty names apart from null ones."""
+    return F.concat(F.lit("model "), name)
 
 
 def answered_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,13 +72,13 @@ def answered_requests(spark: SparkSession, base_dir: str) -> DataFrame:
         names, cache_key=base_dir,
     )
     ok = F.col("status") == OK
-    cols = st.columns
-    branches = [st.filter(~ok).withColumn("prediction", F.lit(None).cast("double"))]
+    cols = [c for c in st.columns if c != "shelf"]
+    branches = [st.filter(~ok).select(*cols, F.lit(None).cast("double").alias("prediction"))]
     for name, f in sorted(forests.items()):
-        part = st.filter(ok & (F.col("model_name") == name)).withColumn("_x", pad_to("values", f.width))
+        part = st.filter(ok & (F.col("shelf") == shelf_of(F.lit(name)))).withColumn("_x", pad_to("values", f.width))
         branches.append(vote(f, part, "_x", votes="_votes").select(*cols, "prediction"))
     unscored = st.filter(ok & ~F.col("model_name").isin(list(forests))) if forests else st.filter(ok)
-    branches.append(unscored.withColumn("prediction", F.lit(None).cast("double")))
+    branches.append(unscored.select(*cols, F.lit(None).cast("double").alias("prediction")))
     return reduce(DataFrame.unionByName, branches)
 
 
@@ -130,7 +136,7 @@ def top_clients_by_model(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
 
 def request_retry_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests received more than once and how long their retries kept coming."""
-    return _requests(spark, base_dir).filter(F.col("n_rows") >= 2).select(
+    return distinct_requests(read_table(spark, base_dir, "score_requests"), arrivals=True).filter(F.col("n_rows") >= 2).select(
         "request_id", "model_name", "n_rows", (F.col("n_arrivals") - 1).alias("n_retries"),
         "first_received_at", "last_received_at",
     )
@@ -181,7 +187,7 @@ def requests_vs_forest_thresholds(spark: SparkSession, base_dir: str) -> DataFra
                                  cache_key=base_dir)
     hits = []
     for name, f in sorted(forests.items()):
-        part_rows = st.filter(F.col("model_name") == name).select(
+        part_rows = st.filter(F.col("shelf") == shelf_of(F.lit(name))).select(
             array_to_vector(pad_to("values", f.width)).alias("_v")
         )
         for model, offset in zip(f.parts, f.tree_offsets):

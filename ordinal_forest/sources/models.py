@@ -37,10 +37,10 @@ _FOREST_DEFAULTS = {
 _TREE_DEFAULTS = {k: v for k, v in _FOREST_DEFAULTS.items()
                   if k not in ("bootstrap", "featureSubsetStrategy", "numTrees", "subsamplingRate")}
 
-# Largest number of nodes in one scoring model. Spark ML ships a whole model to
-# every executor, so a larger forest is split into groups of whole trees, each
-# within this bound, whose vote tallies are added (votes add across trees).
-MAX_FOREST_NODES = 4_000_000
+# Class counts (nodes times classes, 8 bytes each) in one scoring model. Spark ML
+# ships a whole model to every executor, so every forest is cut into groups of
+# whole trees within this bound, whose vote tallies are added.
+MODEL_COUNTS = 16_000_000
 
 
 def _metadata(spark: SparkSession, cls: str, uid: str, params: dict, defaults: dict, extra: dict) -> str:
@@ -66,6 +66,7 @@ def write_forest(
     max_depth: int,
     max_bins: int = 32,
     seed: int = 0,
+    num_trees: int | None = None,
 ) -> None:
     """Write one forest's pre-order node table as a voting ``pyspark.ml`` model.
 
@@ -75,7 +76,7 @@ def write_forest(
     is a whole number in [0, num_classes). An existing path is an error.
     """
     trees = layout.select("tree_id").distinct()
-    num_trees = trees.count()
+    num_trees = trees.count() if num_trees is None else num_trees
     K = int(num_classes)
     voting = F.col("votes") if "votes" in layout.columns else F.lit(True)
     one_hot = F.transform(
@@ -146,11 +147,12 @@ class Forest:
 
 
 def tree_groups(tree_sizes: list[tuple[int, int]], limit: int) -> list[list[int]]:
-    """Consecutive groups of (tree_id, n_nodes), in tree order, each within ``limit`` nodes."""
+    """Consecutive groups of (tree_id, n_nodes), in tree order, each within ``limit`` nodes.
+
+    A single tree above the limit forms a group of its own.
+    """
     groups, cur, size = [], [], 0
     for tree_id, n in tree_sizes:
-        if n > limit:
-            raise ValueError(f"tree {tree_id} has {n} nodes, above the {limit} node limit of one model")
         if cur and size + n > limit:
             groups.append(cur)
             cur, size = [], 0
@@ -161,6 +163,19 @@ def tree_groups(tree_sizes: list[tuple[int, int]], limit: int) -> list[list[int]
     return groups
 
 
+def _write_groups(spark: SparkSession, layout: DataFrame, path: str, num_classes: int, **settings) -> tuple[list, list[int]]:
+    """Voting models for a forest's groups of trees, and the position of each group's first tree."""
+    sizes = [tuple(r) for r in layout.groupBy("tree_id").count().orderBy("tree_id").collect()]
+    parts, offsets, done = [], [], 0
+    for i, trees in enumerate(tree_groups(sizes, MODEL_COUNTS // num_classes) or [[]]):
+        mine = layout.filter(F.col("tree_id").between(trees[0], trees[-1])) if trees else layout
+        write_forest(spark, mine, f"{path}/{i}", num_classes=num_classes, num_trees=len(trees), **settings)
+        parts.append(RandomForestClassificationModel.load(f"{path}/{i}"))
+        offsets.append(done)
+        done += len(trees)
+    return parts, offsets
+
+
 _CACHE: dict[tuple, Forest] = {}
 _LOCK = threading.Lock()
 
@@ -227,12 +242,6 @@ def load_given_forests(
     ).persist()
     try:
         root = new_output_path(spark, "forests")
-        sizes: dict[str, list] = {}
-        big = [r["model_name"] for r in todo if r["n_nodes"] > MAX_FOREST_NODES]
-        if big:
-            per_tree = layout.filter(F.col("model_name").isin(big)).groupBy("model_name", "tree_id").count()
-            for t in per_tree.orderBy("model_name", "tree_id").collect():
-                sizes.setdefault(t["model_name"], []).append((t["tree_id"], t["count"]))
         for i, r in enumerate(todo):
             name = r["model_name"]
             cat = catalog.get(name)
@@ -240,20 +249,12 @@ def load_given_forests(
             k = int(cat["num_classes"]) if cat is not None else max_class + 1
             width = int(r["max_feature"]) + 1 if r["max_feature"] is not None else 0
             mine = layout.filter(F.col("model_name") == name)
-            groups = tree_groups(sizes[name], MAX_FOREST_NODES) if name in sizes else [None]
-            parts, offsets, done = [], [], 0
-            for j, trees in enumerate(groups):
-                path = f"{root}/{i}/{j}"
-                write_forest(
-                    spark, mine if trees is None else mine.filter(F.col("tree_id").isin(trees)), path,
-                    num_classes=max(k, 1), num_features=max(width, 1),
-                    max_depth=min(max(int(r["depth"] or 0), 1), 30),
-                    max_bins=int(cat["max_bins"]) if cat is not None else 32,
-                    seed=int(cat["seed"]) if cat is not None else 0,
-                )
-                parts.append(RandomForestClassificationModel.load(path))
-                offsets.append(done)
-                done += len(trees) if trees is not None else int(r["n_trees"])
+            parts, offsets = _write_groups(
+                spark, mine, f"{root}/{i}", max(k, 1), num_features=max(width, 1),
+                max_depth=min(max(int(r["depth"] or 0), 1), 30),
+                max_bins=int(cat["max_bins"]) if cat is not None else 32,
+                seed=int(cat["seed"]) if cat is not None else 0,
+            )
             forest = Forest(name, parts, max(k, 1), width, int(r["n_trees"]), int(r["n_nodes"]), offsets)
             out[name] = forest
             if cache_key:
@@ -269,8 +270,6 @@ def voting_copy(spark: SparkSession, model_path: str, name: str, num_classes: in
                 width: int, max_depth: int, max_bins: int, seed: int) -> Forest:
     """A voting forest for a ``pyspark.ml`` model saved at ``model_path``."""
     layout = ml_nodes_to_layout(spark.read.parquet(f"{model_path}/data"), name)
-    path = new_output_path(spark, "forests")
-    write_forest(spark, layout, path, num_classes=num_classes, num_features=max(width, 1),
-                 max_depth=max(min(max_depth, 30), 1), max_bins=max_bins, seed=seed)
-    model = RandomForestClassificationModel.load(path)
-    return Forest(name, model, num_classes, width, model.getNumTrees, -1)
+    parts, offsets = _write_groups(spark, layout, new_output_path(spark, "forests"), num_classes, num_features=max(width, 1),
+                                   max_depth=max(min(max_depth, 30), 1), max_bins=max_bins, seed=seed)
+    return Forest(name, parts, num_classes, width, offsets[-1] + parts[-1].getNumTrees, -1, offsets)

@@ -23,15 +23,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The folder jobs write outputs under.
 
-    The cluster's shared checkpoint folder (``spark.checkpoint.dir``) when set,
-    otherwise the SQL warehouse folder, which a cluster also keeps on shared
-    storage.
+    This is the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    A local master may do without and use the SQL warehouse folder; on a
+    cluster, whose executors could not all reach that, its absence is an error.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    if not path and spark.sparkContext.master.startswith("local"):
         path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
-        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return path.rstrip("/")
 
 

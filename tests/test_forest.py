@@ -129,7 +129,7 @@ def test_written_forest_scores_like_a_direct_walk(spark, small):
 
 
 def test_large_forest_split_into_tree_groups_votes_the_same(spark, small, monkeypatch):
-    """A forest above the per-model node bound is scored as several tree groups."""
+    """A forest above the bound of one model is scored as several tree groups."""
     import ordinal_forest.sources.models as models
     from ordinal_forest.plans.libsvm import valid_lines
     from ordinal_forest.operators.libsvm import dense_features
@@ -137,7 +137,7 @@ def test_large_forest_split_into_tree_groups_votes_the_same(spark, small, monkey
     nodes = spark.read.parquet(f"{small}/forest_nodes.parquet")
     catalog = spark.read.parquet(f"{small}/forest_models.parquet")
     whole = load_given_forests(spark, nodes, catalog, ["fire_default_v1"])["fire_default_v1"]
-    monkeypatch.setattr(models, "MAX_FOREST_NODES", 60)
+    monkeypatch.setattr(models, "MODEL_COUNTS", 60 * 6)
     split = load_given_forests(spark, nodes, catalog, ["fire_default_v1"])["fire_default_v1"]
     assert len(whole.parts) == 1 and len(split.parts) > 4
     v = valid_lines(spark, small).withColumn("x", dense_features("indices", "values", whole.width))
