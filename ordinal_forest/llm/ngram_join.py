@@ -1,15 +1,20 @@
 """Exact Jaccard self-join of documents on word n-grams, by partition signatures.
 
 Sets whose Jaccard similarity reaches the threshold differ in few elements. So
-when the hash domain is cut into more parts than that, some parts hold the same
-elements in both sets. Every set signs with its content in each part, within a
-band of set sizes, and similar sets share a signature. Only sets connected by
-shared signatures are compared, and those comparisons are exact.
+when the hash domain is cut into enough parts, in some part they differ in one
+element at most. Each part is cut again into thirds, and every two thirds give a
+signature: one of these pairs then holds the same elements in both sets. Every
+set signs within a band of set sizes, and similar sets share a signature.
+
+Passages that many documents share also make unlike sets share signatures. Sets
+connected by signatures are therefore first compared by their profiles, counts
+of elements in fixed bins, which can differ no more than the sets do. Only sets
+that are still connected are compared in full, and that comparison is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +27,13 @@ from ordinal_forest.llm.scratch import write_once
 from ordinal_forest.llm.text import LOWER_CODES, SpanHasher, mix, text_chunks, whole_text, word_spans
 from ordinal_forest.llm.vectors import unpack
 
-#: Parts beyond those that may differ; as many empty parts need no signature.
+#: Parts beyond those that may differ; as many parts with an empty signature need not sign it.
 SPARE_PARTS = 2
+#: Sets that may differ in fewer elements sign with whole parts, since thirds of them would often be empty.
+LEAST_FOR_THIRDS = 16
+#: Bins of a profile. Counts stop at 255, which only brings profiles closer.
+BINS = 128
+PROFILE = np.dtype([("size", "<i8"), ("bins", "u1", BINS)])
 #: Sets compared at once; larger groups are compared block by block.
 BLOCK_SETS = 1_024
 
@@ -69,9 +79,10 @@ def signatures(grams: np.ndarray, edges: np.ndarray, threshold: float) -> tuple[
     """Signatures of every set and the set's row number.
 
     Each set signs for its own size band and the next, so that neighbouring
-    bands meet. The parts of a band outnumber the elements in which similar
-    sets can differ; equal non-empty parts then always remain unless more than
-    the spare parts are empty, and only then do empty parts sign as well.
+    bands meet. More parts than the spare ones always agree up to the elements
+    that a signature may leave out. Empty signatures, which unlike sets share
+    easily, are therefore needed only by sets that have them in more than the
+    spare parts.
     """
     size = np.diff(edges)
     bands = size_bands(int(size.max(initial=1)), threshold)
@@ -82,27 +93,60 @@ def signatures(grams: np.ndarray, edges: np.ndarray, threshold: float) -> tuple[
         band = own + step
         upper = np.append(bands, int(bands[-1] / threshold) + 2)[band + 1] - 1
         differ = np.floor(2 * upper * (1 - threshold) / (1 + threshold) + 1e-9).astype(np.int64)
-        parts = np.where(size > 0, np.where(differ > 0, differ + 1 + SPARE_PARTS, 1), 0)
-        first = np.cumsum(parts) - parts
+        thirds = differ >= LEAST_FOR_THIRDS
+        parts = np.where(size > 0, np.where(differ > 0, differ // (1 + thirds) + 1 + SPARE_PARTS, 1), 0)
+        cells = parts * np.where(thirds, 3, 1)
+        first = np.cumsum(cells) - cells
         row = np.repeat(np.arange(len(size)), size)
-        part = first[row] + ((spread >> np.uint64(32)) * parts[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
+        cell = first[row] + ((spread >> np.uint64(32)) * cells[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(cell, kind="stable")
         sums = np.concatenate([[np.uint64(0)], np.cumsum(spread[order], dtype=np.uint64)])
-        held = np.bincount(part, minlength=parts.sum())
+        held = np.bincount(cell, minlength=cells.sum())
         ends = np.cumsum(held)
         content = sums[ends] - sums[ends - held]
-        row = np.repeat(np.arange(len(size)), parts)
-        empty = np.bincount(row[held == 0], minlength=len(size))
-        signs = (held > 0) | (empty[row] > SPARE_PARTS)
-        place = (np.arange(len(row)) - first[row]).astype(np.uint64) << np.uint64(20) | band[row].astype(np.uint64)
+        row = np.repeat(np.arange(len(size)), cells)
+        cell = np.arange(len(row)) - first[row]
+        part = (np.cumsum(parts) - parts)[row] + cell // np.where(thirds, 3, 1)[row]
+        begin = np.flatnonzero(np.diff(part, prepend=-1))
+        if len(begin):  # of a part in thirds, each signature leaves out one third
+            content = np.where(thirds[row], np.add.reduceat(content, begin)[part] - content, content)
+            held = np.where(thirds[row], np.add.reduceat(held, begin)[part] - held, held)
+        bare = np.unique(part[held == 0])
+        signs = (held > 0) | (np.bincount(row[begin[bare]], minlength=len(size))[row] > SPARE_PARTS)
+        place = cell.astype(np.uint64) << np.uint64(20) | band[row].astype(np.uint64)
         out.append(mix(content + mix(place))[signs])
         rows.append(row[signs])
     return np.concatenate(out), np.concatenate(rows)
 
 
-def linked_sets(sets: list[np.ndarray], threshold: tuple[int, int]) -> np.ndarray:
-    """Which of the sorted ``sets`` are similar: a square boolean matrix, from exact intersection sizes."""
-    n = len(sets)
+def profiles(grams: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Size of each set and the number of its elements in each bin."""
+    n = len(edges) - 1
+    out = np.zeros(n, PROFILE)
+    out["size"] = np.diff(edges)
+    place = np.repeat(np.arange(n), out["size"]) * BINS + (mix(grams ^ np.uint64(0x14057B7EF767814F)) % np.uint64(BINS)).astype(np.int64)
+    out["bins"] = np.minimum(np.bincount(place, minlength=n * BINS), 255).reshape(n, BINS)
+    return out
+
+
+def close_profiles(packed: list[bytes], threshold: tuple[int, int]) -> np.ndarray:
+    """Which sets may be similar by their profiles: a square boolean matrix, true for all similar sets.
+
+    Similar sets of sizes a and b differ in at most (1 - t) / (1 + t) * (a + b)
+    elements, and their bins in no more.
+    """
+    found = np.frombuffer(b"".join(packed), PROFILE)
+    size, bins = found["size"], np.ascontiguousarray(found["bins"])
+    out = np.zeros((len(found), len(found)), bool)
+    for i, mine in enumerate(bins):
+        gap = (np.maximum(bins[i:], mine) - np.minimum(bins[i:], mine)).sum(axis=1, dtype=np.int64)
+        out[i, i:] = out[i:, i] = (threshold[1] + threshold[0]) * gap <= (threshold[1] - threshold[0]) * (size[i:] + size[i])
+    return out
+
+
+def linked_sets(packed: list[bytes], threshold: tuple[int, int]) -> np.ndarray:
+    """Which sets of hashed n-grams are similar: a square boolean matrix, from exact intersection sizes."""
+    sets, n = [np.frombuffer(x, np.uint64) for x in packed], len(packed)
     owner, size = np.repeat(np.arange(n), [len(s) for s in sets]), np.array([len(s) for s in sets])
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = count[column] > 1
@@ -132,6 +176,36 @@ def _forest(linked: np.ndarray) -> np.ndarray:
     return root
 
 
+def _with_blocks(groups: DataFrame) -> DataFrame:
+    """``set_id``, ``component`` and the pairs of blocks in which a set meets all others of its component."""
+    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component").withColumn("blocks", F.ceil(F.col("members") / BLOCK_SETS))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    return sized.select(F.col("node").alias("set_id"), "component", F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))).alias("pairs"))
+
+
+def _links(sets: DataFrame, alike: Callable[[list[bytes], tuple[int, int]], np.ndarray], percent: int, tasks: int) -> DataFrame:
+    """Links between sets of one component, enough to connect all that are ``alike`` by their ``content``."""
+
+    def compare(part: pa.Table) -> pa.Table:
+        ids, group = part.column("set_id").to_numpy(), part.column("component").to_numpy()
+        order = np.lexsort((ids, group))
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = ids[order][1:] != ids[order][:-1]
+        order = order[fresh]
+        content, found = part.column("content").to_pylist(), []
+        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            root = _forest(alike([content[i] for i in rows], (percent, 100)))
+            found.append(np.stack([ids[rows], ids[rows[root]]], axis=1)[root != np.arange(len(rows))])
+        found = np.concatenate(found)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    small = F.size("pairs") == 1
+    spread = sets.select("set_id", "component", "content", small.alias("small"), F.explode("pairs").alias("pair"))
+    task = F.when(F.col("small"), F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.xxhash64("component", "pair"))
+    return spread.select("set_id", "component", "content", task.alias("task")).groupBy("task").applyInArrow(compare, "a long, b long")
+
+
 def join_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str = "doc_id", buckets: int | None = None) -> DataFrame:
     """Link documents whose n-gram sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -149,8 +223,8 @@ def join_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
         for batch in batches:
             for first, offsets, data in text_chunks(batch.column("text")):
                 grams, edges = shingle_sets(data, offsets, words)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(edges) - 1), pa.array(np.diff(edges)), pa.array(_identify(grams, edges))],
-                                                 ["doc_id", "n_shingles", "set_id"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(edges) - 1), pa.array(np.diff(edges)), pa.array(_identify(grams, edges)),
+                                                  pa.array([x.tobytes() for x in profiles(grams, edges)], pa.binary())], ["doc_id", "n_shingles", "set_id", "content"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,16 +256,12 @@ def join_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
         fresh[1:] = (owner[1:] != owner[:-1]) | (least[1:] != least[:-1])
         return pa.table({"a": owner[fresh], "b": least[fresh]})
 
-    described = write_once(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long"), "sets")
+    described = write_once(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, content binary"), "sets")
     shared = texts.mapInArrow(sign, "bucket long, sign binary, owner binary").groupBy("bucket").applyInArrow(meet, "a long, b long")
-    groups = write_once(connected_components(shared), "candidates")
-    blocks = F.ceil(F.col("members") / BLOCK_SETS)
-    placed = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component").withColumn("blocks", blocks)
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = placed.select(F.col("node").alias("set_id"), "component", F.explode(F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))).alias("pair"))
-    placed = placed.groupBy("set_id").agg(F.first("component").alias("component"), F.collect_set("pair").alias("pairs"))
-    holders = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(placed, "set_id")
+    signed = _with_blocks(write_once(connected_components(shared), "candidates"))
+    sets = described.groupBy("set_id").agg(F.first("content").alias("content"))
+    near = connected_components(_links(sets.join(signed, "set_id"), close_profiles, percent, buckets * 4))
+    holders = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(_with_blocks(near), "set_id")
     wanted = texts.join(holders, "doc_id")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,28 +272,12 @@ def join_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
                 right = np.flatnonzero(_identify(grams, edges) == np.asarray(part.column("set_id")))
                 part = part.take(pa.array(right))
                 yield pa.RecordBatch.from_arrays([part.column("set_id"), part.column("component"), part.column("pairs"),
-                                                  pa.array([grams[edges[i]:edges[i + 1]].tobytes() for i in right], pa.binary())], ["set_id", "component", "pairs", "grams"])
-
-    def compare(part: pa.Table) -> pa.Table:
-        ids, group = part.column("set_id").to_numpy(), part.column("component").to_numpy()
-        order = np.lexsort((ids, group))
-        fresh = np.ones(len(order), bool)
-        fresh[1:] = ids[order][1:] != ids[order][:-1]
-        order = order[fresh]
-        grams, found = part.column("grams").to_pylist(), []
-        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            root = _forest(linked_sets([np.frombuffer(grams[i], np.uint64) for i in rows], (percent, 100)))
-            found.append(np.stack([ids[rows], ids[rows[root]]], axis=1)[root != np.arange(len(rows))])
-        found = np.concatenate(found)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+                                                  pa.array([grams[edges[i]:edges[i + 1]].tobytes() for i in right], pa.binary())], ["set_id", "component", "pairs", "content"])
 
     pair_type = "array<struct<i: bigint, j: bigint>>"
-    fetched = wanted.select("set_id", "component", "pairs", "text").mapInArrow(fetch, f"set_id long, component long, pairs {pair_type}, grams binary")
-    spread = fetched.select("set_id", "component", "grams", F.explode("pairs").alias("pair"))
-    small = (F.col("pair.i") == 0) & (F.col("pair.j") == 0)
-    task = F.when(small, F.pmod(F.xxhash64("component"), F.lit(buckets * 4))).otherwise(F.xxhash64("component", "pair"))
-    links = spread.select("set_id", "component", "grams", task.alias("task")).groupBy("task").applyInArrow(compare, "a long, b long")
+    fetched = wanted.select("set_id", "component", "pairs", "text").mapInArrow(fetch, f"set_id long, component long, pairs {pair_type}, content binary")
+    links = _links(fetched, linked_sets, percent, buckets * 4)
     linked = connected_components(links)
-    classes = described.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("class", F.coalesce("component", "set_id"))
+    classes = described.drop("content").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("class", F.coalesce("component", "set_id"))
     least = classes.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least"))
     return classes.join(least, "class", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -68,6 +68,34 @@ def test_similar_documents_match_brute_force(spark, odd_docs, size, percent):
     assert found == {i: (len(sets[i]), least[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_signature_and_have_close_profiles(percent):
+    rng = np.random.default_rng(percent)
+    for size in [1, 2, 5, 9, 10, 11, 40, 75, 150, 151, 400, 3000] * 5:
+        base = rng.integers(0, 1 << 62, size).astype(np.uint64)
+        differ = int(2 * size * (100 - percent) / (100 + percent))
+        lost = rng.integers(0, differ + 1)
+        other = np.concatenate([base[lost:], rng.integers(0, 1 << 62, differ).astype(np.uint64)[:differ - lost]])
+        common, union = size - lost, size + len(other) - (size - lost)
+        if 100 * common < percent * union:
+            continue
+        grams, edges = np.concatenate([np.sort(base), np.sort(other)]), np.array([0, size, size + len(other)])
+        signs, rows = ngram_join.signatures(grams, edges, percent / 100)
+        assert set(signs[rows == 0]) & set(signs[rows == 1]), (size, differ)
+        assert ngram_join.close_profiles([x.tobytes() for x in ngram_join.profiles(grams, edges)], (percent, 100)).all()
+
+
+def test_documents_that_share_a_passage_are_not_similar(spark):
+    rng = np.random.default_rng(8)
+    passage = words(rng, 120, 9000)
+    texts = [f"{words(rng, 60, 9000)} {passage} {words(rng, 60, 9000)}" for _ in range(300)]
+    near = texts[7].split()
+    near[100] = "changed"
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(near)])), "doc_id long, text string")
+    moved = {r.doc_id: r.component_id for r in ngram_join.join_similar(docs, 5, 80).where("doc_id != component_id").collect()}
+    assert moved == {300: 7}
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert ngram_join.join_similar(empty(spark)).count() == 0
 
