@@ -27,12 +27,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 90% of its five-word shingles.
+    """Keep the document with the smallest id of each group that shares 80% of its five-word shingles.
 
     Repeated rows of that document are copies too, so one of them stays.
     Documents without words are similar to none.
     """
-    groups = ngram_join.join_similar(docs, words=5)
+    groups = ngram_join.join_similar(docs, words=5, percent=80)
     others = groups.where("doc_id != component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
 
