@@ -136,11 +136,14 @@ def close_profiles(packed: list[bytes], threshold: tuple[int, int]) -> np.ndarra
     elements, and their bins in no more.
     """
     found = np.frombuffer(b"".join(packed), PROFILE)
-    size, bins = found["size"], np.ascontiguousarray(found["bins"])
+    order = np.argsort(found["size"], kind="stable")
+    size, bins = found["size"][order], found["bins"][order]
+    ends = np.searchsorted(size, size * threshold[1] // threshold[0], "right")  # larger sets cannot be similar
     out = np.zeros((len(found), len(found)), bool)
-    for i, mine in enumerate(bins):
-        gap = (np.maximum(bins[i:], mine) - np.minimum(bins[i:], mine)).sum(axis=1, dtype=np.int64)
-        out[i, i:] = out[i:, i] = (threshold[1] + threshold[0]) * gap <= (threshold[1] - threshold[0]) * (size[i:] + size[i])
+    for i, (mine, end) in enumerate(zip(bins, ends)):
+        gap = (np.maximum(bins[i:end], mine) - np.minimum(bins[i:end], mine)).sum(axis=1, dtype=np.uint16).astype(np.int64)
+        near = (threshold[1] + threshold[0]) * gap <= (threshold[1] - threshold[0]) * (size[i:end] + size[i])
+        out[order[i], order[i:end]] = out[order[i:end], order[i]] = near
     return out
 
 
