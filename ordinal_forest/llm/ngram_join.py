@@ -68,10 +68,15 @@ def _identify(grams: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def size_bands(longest: int, threshold: float) -> np.ndarray:
-    """First size of each band; sets of similar size lie in one band or in neighbouring ones."""
-    bands = [1]
-    while bands[-1] <= longest:
+    """First size of each band; sets of similar size lie in one band or in neighbouring ones.
+
+    Two bands follow the one that holds ``longest``, so that the band after it
+    has an end too. Bands do not depend on which sets are signed together.
+    """
+    bands, beyond = [1], 0
+    while beyond < 2:
         bands.append(int(np.floor(bands[-1] / threshold + 1e-9)) + 1)
+        beyond += bands[-1] > longest
     return np.array(bands)
 
 
@@ -91,7 +96,7 @@ def signatures(grams: np.ndarray, edges: np.ndarray, threshold: float) -> tuple[
     spread = mix(grams ^ np.uint64(0x5851F42D4C957F2D))
     for step in (0, 1):
         band = own + step
-        upper = np.append(bands, int(bands[-1] / threshold) + 2)[band + 1] - 1
+        upper = bands[band + 1] - 1
         differ = np.floor(2 * upper * (1 - threshold) / (1 + threshold) + 1e-9).astype(np.int64)
         thirds = differ >= LEAST_FOR_THIRDS
         parts = np.where(size > 0, np.where(differ > 0, differ // (1 + thirds) + 1 + SPARE_PARTS, 1), 0)

@@ -85,6 +85,16 @@ def test_similar_sets_share_a_signature_and_have_close_profiles(percent):
         assert ngram_join.close_profiles([x.tobytes() for x in ngram_join.profiles(grams, edges)], (percent, 100)).all()
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_meet_when_signed_apart(percent):
+    rng = np.random.default_rng(percent)
+    for size in range(20, 400, 3):
+        larger = np.sort(rng.integers(0, 1 << 62, size * 100 // percent).astype(np.uint64))
+        smaller = np.sort(rng.choice(larger, size, replace=False))
+        one, other = (set(ngram_join.signatures(x, np.array([0, len(x)]), percent / 100)[0]) for x in (smaller, larger))
+        assert one & other, size
+
+
 def test_documents_that_share_a_passage_are_not_similar(spark):
     rng = np.random.default_rng(8)
     passage = words(rng, 120, 9000)
