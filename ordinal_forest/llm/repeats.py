@@ -11,7 +11,8 @@ at once:
 2. The second digit is the text under the whole run. Runs that agree in it are
    repeated in full.
 3. Only where runs agree in the first digit but not in the second, or where a
-   run loops, are their single windows compared.
+   run loops, are their single windows compared, by a 64-bit hash. Those found
+   repeated are compared again by a second, independent hash.
 
 The groups that remain are exactly the repeated windows.
 """
@@ -26,13 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ordinal_forest.llm.exchange import ANSWERS, answer_packets, beside, bucket_order, deal_documents, packets, read_answers
-from ordinal_forest.llm.text import SpanHasher, text_chunks
+from ordinal_forest.llm.text import BYTE_CODES, SpanHasher, mix, text_chunks
 from ordinal_forest.llm.vectors import unpack
 
 WINDOW = 200
-#: Bytes in which a window's hash travels; its lowest bit says that the window repeats within its group.
-KEY_BYTES = 7
 REPEATED, MIXED = 1, 2
+#: Byte codes of the hash in each comparison of single windows, by its round; round 1 compares runs.
+WINDOW_CODES = {2: BYTE_CODES, 3: mix(BYTE_CODES ^ np.uint64(0x5851F42D4C957F2D))}
 
 
 @dataclass
@@ -101,11 +102,6 @@ def _windows(runs: Runs, picked: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
-def _short(hashes: np.ndarray) -> np.ndarray:
-    """Window hashes cut to what travels, with the lowest bit free."""
-    return hashes >> np.uint64(64 - 8 * KEY_BYTES) & ~np.uint64(1)
-
-
 def _counts(keys: list[np.ndarray], dtype: type = np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([np.zeros(0, dtype), *keys]), return_index=True, return_counts=True)
 
@@ -150,48 +146,54 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, whole_characters: bool
         digit = np.concatenate([np.zeros(0, np.uint32), *(x[-1].digit for x in found)])[at]
         return text, read_answers(answers, 1, bucket_order(digit, buckets)[0], np.uint8), found
 
-    def mixed_windows(text: np.ndarray, state: np.ndarray, found: list) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for _, _, _, hasher, runs in found:
+    def single_windows(part: pa.Table, answers: pa.Table, turn: int) -> tuple[list, list[np.ndarray], list[np.ndarray]]:
+        """Chunks, the states of their runs, and the single windows that all comparisons before round ``turn`` found repeated."""
+        text, state, found = run_states(part, answers)
+        states, starts = [], []
+        for *_, runs in found:
             mine = state[np.searchsorted(text, runs.text)]
-            mine = np.where((mine == 0) & runs.loops, np.uint8(MIXED), mine)
-            starts = _windows(runs, (mine & MIXED) > 0)
-            yield mine, starts, _short(hasher(starts, starts + window))
-
-    def window_keys(part: pa.Table, answers: pa.Table) -> pa.Table:
-        if not len(part):
-            return packets(0, np.zeros(0, np.int64), np.zeros(buckets + 1, np.int64), keys=np.zeros(0))
-        keys, _, count = _counts([x[-1] for x in mixed_windows(*run_states(part, answers))])
-        order, edges = bucket_order(keys >> np.uint64(1), buckets)
-        sent = (keys | (count > 1)).view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-        return packets(part.column("home")[0].as_py(), order, edges, keys=sent)
-
-    def judge_windows(part: pa.Table) -> pa.Table:
-        sent = unpack(part.column("keys"), np.uint8).reshape(-1, KEY_BYTES)
-        keys = np.zeros((len(sent), 8), np.uint8)
-        keys[:, :KEY_BYTES] = sent
-        keys = keys.view(np.uint64).ravel()
-        again, keys = (keys & np.uint64(1)) > 0, keys >> np.uint64(1)
-        order = np.argsort(keys, kind="stable")
-        ranked = keys[order]
-        twice = again[order]
-        twice[1:] |= ranked[1:] == ranked[:-1]
-        twice[:-1] |= ranked[1:] == ranked[:-1]
-        answer = np.empty(len(keys), np.uint8)
-        answer[order] = twice
-        return answer_packets(part, np.array([len(x) // KEY_BYTES for x in part.column("keys").to_pylist()]), answer, 2)
+            states.append(np.where((mine == 0) & runs.loops, np.uint8(MIXED), mine))
+            starts.append(_windows(runs, (states[-1] & MIXED) > 0))
+        for earlier in range(2, turn):
+            hashes = window_hashes(found, starts, earlier)
+            keys, _, _ = _counts(hashes)
+            twice = read_answers(answers, earlier, bucket_order(keys, buckets)[0], np.uint8).astype(bool)
+            starts = [at[twice[np.searchsorted(keys, own)]] if len(at) else at for at, own in zip(starts, hashes)]
+        return found, states, starts
+
+    def window_hashes(found: list, starts: list[np.ndarray], turn: int) -> list[np.ndarray]:
+        hashers = (hasher if turn == 2 or not len(at) else SpanHasher(data, WINDOW_CODES[turn]) for (_, _, data, hasher, _), at in zip(found, starts))
+        return [hasher(at, at + window) for hasher, at in zip(hashers, starts)]
+
+    def compare_windows(answers: DataFrame, turn: int) -> DataFrame:
+        def window_keys(part: pa.Table, answers: pa.Table) -> pa.Table:
+            if not len(part):
+                return packets(0, np.zeros(0, np.int64), np.zeros(buckets + 1, np.int64), keys=np.zeros(0), again=np.zeros(0))
+            found, _, starts = single_windows(part, answers, turn)
+            keys, _, count = _counts(window_hashes(found, starts, turn))
+            return packets(part.column("home")[0].as_py(), *bucket_order(keys, buckets), keys=keys, again=count > 1)
+
+        def judge_windows(part: pa.Table) -> pa.Table:
+            keys, again = unpack(part.column("keys"), np.uint64), unpack(part.column("again"), bool)
+            order = np.argsort(keys, kind="stable")
+            ranked, twice = keys[order], again[order]
+            twice[1:] |= ranked[1:] == ranked[:-1]
+            twice[:-1] |= ranked[1:] == ranked[:-1]
+            answer = np.empty(len(keys), np.uint8)
+            answer[order] = twice
+            return answer_packets(part, np.array([len(x) for x in part.column("again").to_pylist()]), answer, turn)
+
+        asked = beside(homes, answers, window_keys, "home long, bucket long, keys binary, again binary")
+        return answers.unionByName(asked.groupBy("bucket").applyInArrow(judge_windows, ANSWERS))
 
     def cut(part: pa.Table, answers: pa.Table) -> pa.Table:
-        text, state, found = run_states(part, answers)
-        windows = list(mixed_windows(text, state, found))
-        keys, _, _ = _counts([x[-1] for x in windows])
-        twice = read_answers(answers, 2, bucket_order(keys >> np.uint64(1), buckets)[0], np.uint8).astype(bool)
+        found, states, starts = single_windows(part, answers, 4)
         removed, spans, kept = [], [], []
-        for (_, offsets, data, _, runs), (mine, starts, hashes) in zip(found, windows):
+        for (_, offsets, data, _, runs), mine, single in zip(found, states, starts):
             change = np.zeros(len(data) + 1, np.int32)
             whole = (mine & REPEATED) > 0
             np.add.at(change, runs.first[whole], 1)
             np.add.at(change, runs.last[whole] + window, -1)
-            single = starts[twice[np.searchsorted(keys, hashes)]] if len(starts) else starts
             change[:len(data)] += np.bincount(single, minlength=len(data)).astype(np.int32)
             change -= np.bincount(single + window, minlength=len(data) + 1).astype(np.int32)
             gone = np.cumsum(change[:-1]) > 0
@@ -212,8 +214,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, whole_characters: bool
                          "kept": pa.array(kept, pa.binary()), "row": part.column("row")})
 
     runs = homes.groupBy("home").applyInArrow(run_keys, "home long, bucket long, digit binary, text binary, n binary")
-    states = runs.groupBy("bucket").applyInArrow(judge_runs, ANSWERS)
-    singles = beside(homes, states, window_keys, "home long, bucket long, keys binary")
-    twice = singles.groupBy("bucket").applyInArrow(judge_windows, ANSWERS)
-    return beside(homes, states.unionByName(twice), cut,
+    answers = runs.groupBy("bucket").applyInArrow(judge_runs, ANSWERS)
+    for turn in WINDOW_CODES:
+        answers = compare_windows(answers, turn)
+    return beside(homes, answers, cut,
                   f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, row {row_type}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordinal_forest.llm import ann, langid, language_model, mixing, ngram_join, packing, quality, repeats, topk, toxicity
 from ordinal_forest.llm.components import connected_components
+from ordinal_forest.llm.text import BYTE_CODES, SpanHasher
 
 SCHEMA = "doc_id long, text string, lang string, home string, score string, label string"
 ENGLISH = "the quick brown fox jumps over the lazy dog while rain falls on the old town"
@@ -52,6 +53,45 @@ def test_repeats_match_brute_force(spark, odd_docs):
     assert repeats.remove_repeats(empty(spark)).count() == 0
 
 
+def equal_hashes(rng, window):
+    """Two different windows of letters with one 64-bit hash, equal in their first three quarters; made up for the test.
+
+    The hash is a sum over bytes, so candidates for eight pieces of the end are
+    added up in pairs, keeping sums whose low bits vanish.
+    """
+    stock = rng.integers(97, 123, 40_000).astype(np.uint8)
+    piece, cuts = window * 3 // 4, np.linspace(window * 3 // 4, window, 9).astype(int)
+    best = int(np.argmin(SpanHasher(stock).rolling(piece)))  # the least hash of both windows, so they are compared
+    first = np.concatenate([stock[best:best + piece], rng.integers(97, 123, window - piece).astype(np.uint8)])
+    power = np.full(window, 0x9E3779B97F4A7C15, np.uint64)
+    power[0] = 1
+    power = np.cumprod(power)
+    lists = []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        text = rng.integers(97, 123, (1 << 18, b - a)).astype(np.uint8)
+        lists.append(((BYTE_CODES[text] * power[a:b]).sum(axis=1, dtype=np.uint64), text))
+    lists[0] = (lists[0][0] - (BYTE_CODES[first] * power)[piece:].sum(dtype=np.uint64), lists[0][1])
+    for bits in (18, 36, 64):
+        low, merged = np.uint64((1 << bits) - 1), []
+        for (x, s), (y, t) in zip(lists[::2], lists[1::2]):
+            order = np.argsort(y & low)
+            ranked, wanted = (y & low)[order], (np.uint64(0) - x) & low
+            begin, end = np.searchsorted(ranked, wanted), np.searchsorted(ranked, wanted, "right")
+            left = np.repeat(np.arange(len(x)), end - begin)
+            right = order[np.arange(len(left)) - np.repeat(np.cumsum(end - begin) - (end - begin), end - begin) + begin[left]]
+            merged.append((x[left] + y[right], np.concatenate([s[left], t[right]], axis=1)))
+        lists = merged
+    return first.tobytes().decode(), (first[:piece].tobytes() + lists[0][1][0].tobytes()).decode()
+
+
+def test_different_windows_with_one_hash_stay(spark):
+    a, b = equal_hashes(np.random.default_rng(3), 200)
+    ends = np.array([0, 200])
+    assert a != b and len({int(SpanHasher(np.frombuffer(x.encode(), np.uint8))(ends[:1], ends[1:])[0]) for x in (a, b)}) == 1
+    docs = spark.createDataFrame([(1, "0123456789" + a), (2, "9876543210" + b), (3, "copied" + a[::-1]), (4, "again " + a[::-1])], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs).collect()} == {1: 0, 2: 0, 3: 200, 4: 200}
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 90), (1, 80)])
 def test_similar_documents_match_brute_force(spark, odd_docs, size, percent):
     sets = {}
