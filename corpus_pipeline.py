@@ -30,11 +30,17 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     """Keep the document with the smallest id of each group that shares 80% of its five-word shingles.
 
     Repeated rows of that document are copies too, so one of them stays.
-    Documents without words are similar to none.
+    Documents without words are similar to none, so all of them stay. Rows are
+    told apart by id and text, since ids may be missing or given twice.
     """
-    groups = ngram_join.join_similar(docs, words=5, percent=80)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    marked = docs.withColumn("mark", F.xxhash64("doc_id", "text"))
+    groups = ngram_join.join_similar(marked, words=5, percent=80, key="mark").where("n_shingles > 0")
+    members = groups.select(F.col("doc_id").alias("mark"), F.col("component_id").alias("group")).join(marked.select("mark", "doc_id").distinct(), "mark")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark"))
+    kept = members.groupBy("group").agg(first.alias("first")).select("first.mark")
+    worded = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    one_each = marked.where(worded).join(kept, "mark", "left_semi").dropDuplicates(["mark"])
+    return one_each.unionByName(marked.where(~worded)).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

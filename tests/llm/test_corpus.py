@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ordinal_forest.llm import ann, langid, language_model, mixing, ngram_join, packing, quality, repeats, topk, toxicity
 from ordinal_forest.llm.components import connected_components
 from ordinal_forest.llm.text import BYTE_CODES, SpanHasher
@@ -135,6 +136,15 @@ def test_similar_sets_meet_when_signed_apart(percent):
         assert one & other, size
 
 
+def test_near_duplicates_are_judged_by_text_not_by_id(spark):
+    rng = np.random.default_rng(12)
+    texts = [words(rng, 60, 9000) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (3, texts[3]), (8, texts[4]), (8, texts[4]), (None, texts[4]), (9, None), (9, None), (9, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = collections.Counter((r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect())
+    assert kept == collections.Counter([*rows[:3], rows[4], rows[5], *rows[8:]])
+
+
 def test_documents_that_share_a_passage_are_not_similar(spark):
     rng = np.random.default_rng(8)
     passage = words(rng, 120, 9000)
