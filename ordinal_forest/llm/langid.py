@@ -9,8 +9,11 @@ worse than nearly all of that language's training texts is marked as rejected.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from ordinal_forest.llm.text import row_sums, text_chunks, whole_text
 
 ORDER = 4
 CODE_BITS = 8
+MARK = 1 << CODE_BITS
 JUMP_BITS = 20
 DISCOUNT = 0.75
 UNKNOWN = "und"
@@ -31,32 +35,44 @@ FULL_EVIDENCE = 60.0
 REJECTED_SHARE = 0.002
 
 
+@cache
 def _letter_codes() -> np.ndarray:
-    """Code of each character up to U+07FF: 1 to 255 by its lower-case form for letters, 0 for all else."""
-    codes = np.zeros(1 << 11, np.uint32)
+    """Code of each character: 1 to 255 by its lower-case form for letters, with ``MARK`` added for accents and vowel signs, 0 for all else."""
+    codes = np.zeros(sys.maxunicode + 1, np.uint32)
     for point in range(len(codes)):
         low = chr(point).lower()[0]
         if low.isalpha():
             codes[point] = 1 + ord(low) % 255
+        elif unicodedata.category(low)[0] == "M":
+            codes[point] = MARK + 1 + point % 255
     return codes
 
 
-_LETTERS = _letter_codes()
-
-
 def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Letter code and row of every character; runs of non-letters count once, as 0."""
-    code = _LETTERS[data]
+    """Letter code and row of every character; runs of non-letters count once, as 0.
+
+    A mark belongs to the letter before it, and without one it is no letter.
+    """
+    letters = _letter_codes()
+    code = letters[data]
     (lead,) = np.nonzero(data >= 0xC0)
     if len(lead):
         padded = np.concatenate([data, np.zeros(3, np.uint8)])
         a, b, c, d = (padded[lead + k].astype(np.uint32) for k in range(4))
         b, c, d = b & 63, c & 63, d & 63
         point = np.where(a < 0xE0, (a & 31) << 6 | b, np.where(a < 0xF0, (a & 15) << 12 | b << 6 | c, (a & 7) << 18 | b << 12 | c << 6 | d))
-        code[lead] = np.where(point < len(_LETTERS), _LETTERS[np.minimum(point, len(_LETTERS) - 1)], 1 + point % 255)
+        code[lead] = letters[np.minimum(point, len(letters) - 1)]
     row = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
-    keep = (data & 0xC0) != 0x80
-    keep[1:] &= (code[1:] > 0) | (code[:-1] > 0) & (data[:-1] < 0x80) | (data[:-1] >= 0x80) | (row[1:] != row[:-1])
+    whole = (data & 0xC0) != 0x80
+    code, row = code[whole], row[whole]
+    (marks,) = np.nonzero(code > MARK)
+    if len(marks):
+        base = np.arange(len(code))
+        base[marks] = 0
+        base = np.maximum.accumulate(base)[marks]
+        code[marks] = np.where((code[base] > 0) & (code[base] < MARK) & (row[base] == row[marks]), code[marks] - MARK, 0)
+    keep = np.ones(len(code), bool)
+    keep[1:] = (code[1:] > 0) | (code[:-1] > 0) | (row[1:] != row[:-1])
     return code[keep], row[keep]
 
 

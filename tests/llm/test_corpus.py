@@ -249,6 +249,15 @@ def test_languages(spark):
     assert langid.identify_languages(docs, langid.fit_languages(empty(spark))).where("lang_pred != 'und'").count() == 0
 
 
+def test_only_letters_tell_a_language(spark):
+    texts = ["\u2014 \u2014", "\u201c\u2026\u201d", "\u2022 \u2022", "\U0001F600\u2764\ufe0f", "50 \u20ac", "\u0939\u093f\u0928\u094d\u0926\u0940", "\u4e2d\u6587"]
+    models = langid.fit_languages(spark.createDataFrame([(1, ENGLISH, "en"), (2, GERMAN, "de")], "doc_id long, text string, lang string"))
+    found = langid.identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), models).collect()
+    assert {r.doc_id for r in found if r.lang_pred == langid.UNKNOWN} == {0, 1, 2, 3, 4}
+    hindi = np.frombuffer(texts[5].encode(), np.uint8)
+    assert (langid.characters(hindi, np.array([0, len(hindi)]))[0] > 0).sum() == 6  # vowel signs belong to their letters
+
+
 def test_character_probabilities_sum_to_one():
     code, row = langid.characters(np.frombuffer(ENGLISH.encode(), np.uint8), np.array([0, len(ENGLISH)]))
     grams, count = np.unique(langid.ngrams(code, row), return_counts=True)
