@@ -16,10 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordinal_forest.llm.text import mix
 from ordinal_forest.llm.vectors import FINDS, as_matrix, best_of_each, pack_finds, rank_finds, unpack, usable_vectors
 
 AXES = 4
 BITS = 8
+#: Least vectors in a range, as a multiple of those wanted; smaller tables have fewer ranges, the smallest a single one.
+LEAST_FILL = 10
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -69,8 +72,8 @@ class Curves:
     def _keys(self, vectors: np.ndarray, ids: np.ndarray, curve: int) -> np.ndarray:
         points = vectors @ self.projections[curve]
         cells = np.stack([np.searchsorted(self.lines[curve][:, i], points[:, i]) for i in range(points.shape[1])], axis=1)
-        spread = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(34)).astype(np.int64)
-        return hilbert_keys(cells) << 30 | spread  # equal points spread over ranges too
+        spread = (mix(ids.astype(np.uint64) + mix(np.array([curve + 1], np.uint64))) >> np.uint64(34)).astype(np.int64)
+        return hilbert_keys(cells) << 30 | spread  # equal points spread over ranges too, on each curve in another order
 
     def ranges(self, vectors: np.ndarray, ids: np.ndarray, curve: int) -> np.ndarray:
         """The range of the curve in which each vector lies."""
@@ -99,7 +102,7 @@ def search_nearby(table: DataFrame, is_query: Column, k: int = 20, curves: int =
         sample = vectors.select("vec_id", "embedding").limit(1000).toArrow().combine_chunks()
     if not len(sample):
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    ranges = max(round(3 / window), -(-n // range_rows))
+    ranges = max(min(round(3 / window), n // (LEAST_FILL * k)), -(-n // range_rows))
     reach = max(1, round((window * ranges - 1) / 2))
     fitted = Curves(as_matrix(sample.column("embedding").combine_chunks(), length), sample.column("vec_id").to_numpy(), curves, ranges)
     shared = table.sparkSession.sparkContext.broadcast(fitted)

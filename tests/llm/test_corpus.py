@@ -206,6 +206,17 @@ def test_curves_find_most_neighbours(spark):
     assert ann.search_nearby(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_small_tables_and_equal_vectors_lose_no_neighbour(spark):
+    rng = np.random.default_rng(6)
+    few = spark.createDataFrame([(i, [float(x) for x in rng.normal(size=8)]) for i in range(10)], "vec_id long, embedding array<double>")
+    assert ann.search_nearby(few, F.col("vec_id") == 0).count() == 9
+    same = [float(x) for x in rng.normal(size=8)]
+    rows = [(i, same if i % 3 == 0 else [float(x) for x in rng.normal(size=8) / 9]) for i in range(9000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id for r in ann.search_nearby(table, F.col("vec_id") == 6000).collect()}
+    assert len(found & set(range(0, 60, 3))) >= 19
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = ann.hilbert_keys(cells, bits=3)
