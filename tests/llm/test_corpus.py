@@ -4,6 +4,7 @@ import collections
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -334,3 +335,12 @@ def test_language_model_is_a_distribution_and_beats_single_words(spark):
     scored = language_model.score_documents(both, F.col("doc_id") >= 10_000).where("doc_id < 10000").toPandas()
     assert len(scored) == types and (scored.score < 0).all()
     assert language_model.score_documents(empty(spark), F.lit(True)).count() == 0
+
+
+def test_word_counts_beyond_32_bits():
+    key, often = np.array([640], np.uint64).tobytes(), np.array([3_000_000_000], np.uint32).tobytes()
+    merged = language_model.merge_counts(pa.table({"home": [0, 1], "bucket": [0, 0], "keys": [key, key], "n": [often, often]}))
+    assert np.frombuffer(merged.column("counts")[0].as_py(), np.int64).tolist() == [6_000_000_000]
+    answer = np.zeros(1, language_model.ANSWER)
+    answer["count"] = 6_000_000_000
+    assert answer["count"][0] == 6_000_000_000
