@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordinal_forest.llm import ann, langid, language_model, mixing, ngram_join, packing, quality, repeats, topk, toxicity
+from ordinal_forest.llm import ann, centroids, langid, language_model, mixing, ngram_join, packing, quality, repeats, topk, toxicity
 from ordinal_forest.llm.text import fold_of
 from ordinal_forest.sources.tables import read_table
 
@@ -84,3 +84,8 @@ def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every document under a model of nine tenths of them."""
     scores = language_model.score_documents(read_table(spark, base_dir, "documents"), ~_held_out(10, 0))
     return scores.select("doc_id", _held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assign every vector of 64 components to one of eight centroids."""
+    return centroids.cluster_vectors(read_table(spark, base_dir, "embeddings"))
