@@ -21,19 +21,19 @@ from ordinal_forest.llm.text import whole_text
 
 #: Kept terms lie between these inverse document frequencies (natural logarithm): in a quarter to a thousandth of all texts.
 LEAST_IDF, MOST_IDF = math.log(4), math.log(1000)
-#: Random subsets of each density; the densities are 1, 1/2, 1/4, ...
-DRAWS, DENSITIES = 8, 10
+#: Random subsets of each density; the densities are 1/2, 1/4, ... Each draw reads as many bits of a term's hash as there are densities.
+DRAWS, DENSITIES = 6, 10
 #: A lexicon of up to so many terms (16 bytes each) is sent to every executor; a larger one is joined by shuffling.
 MOST_SENT = 2_000_000
 _DIGITS = 4
 
 
 def terms_of(text: Column) -> Column:
-    """Hashes of a text's distinct words, lower-cased runs of letters and digits.
+    """Hashes of a text's distinct lower-cased words, which are cut at ASCII characters other than letters and digits.
 
-    A text of other characters only is one term; an empty text has none.
+    A text of such characters only is one term; an empty text has none.
     """
-    words = F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+")), "")
+    words = F.array_remove(F.array_distinct(F.split(F.lower(text), r"[\x00-/:-@\[-`{-\x7F]+")), "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
     return F.when((F.size(words) > 0) | (text == ""), hashes).otherwise(F.array(F.xxhash64(text)))
 
@@ -53,19 +53,20 @@ def fit_lexicon(docs: DataFrame, least_idf: float = LEAST_IDF, most_idf: float =
 def _hashes(terms: Column, draw: int) -> Column:
     """One hash of sorted terms for each density of a draw; 0 where the subset holds none of them.
 
-    A draw gives each term a random number. Half of the terms stay from one
-    density to the next, those whose next leading bit is 0.
+    Each draw has its own bits of the terms' hashes. Half of the terms stay from
+    one density to the next, those whose next bit is 0.
     """
-    drawn = F.transform(terms, lambda t: F.xxhash64(t, F.lit(draw)))
     none = F.array().cast("array<int>")
 
     def thin(state: Column, level: Column) -> Column:
-        held = state["terms"]
-        value = F.when(F.size(held) > 0, F.pmod(F.xxhash64(held), F.lit(16 ** _DIGITS - 1)).cast("int") + 1).otherwise(F.lit(0))
-        return F.struct(F.filter(held, lambda t: F.getbit(t, F.lit(63) - level) == 0).alias("terms"),
-                        F.concat(state["hashes"], F.array(value)).alias("hashes"))
+        return F.struct(F.filter(state["terms"], lambda t: F.getbit(t, level) == 0).alias("terms"), F.array_append(state["hashes"], digest(state["terms"])).alias("hashes"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(DENSITIES - 1)), F.struct(drawn.alias("terms"), none.alias("hashes")), thin, lambda s: s["hashes"])
+    def digest(held: Column) -> Column:
+        return F.when(F.size(held) > 0, F.pmod(F.xxhash64(held), F.lit(16 ** _DIGITS - 1)).cast("int") + 1).otherwise(F.lit(0))
+
+    first = F.filter(terms, lambda t: F.getbit(t, F.lit(draw * DENSITIES)) == 0)
+    rest = F.sequence(F.lit(draw * DENSITIES + 1), F.lit(draw * DENSITIES + DENSITIES - 1))
+    return F.aggregate(rest, F.struct(first.alias("terms"), none.alias("hashes")), thin, lambda s: F.array_append(s["hashes"], digest(s["terms"])))
 
 
 def _written(terms: str) -> Column:
@@ -103,11 +104,11 @@ def likeness(a: str, b: str) -> Column:
     draws must hold a term at a density, or the missing ones count as different.
     """
     levels, draws = (F.sequence(F.lit(0), F.lit(n - 1)) for n in (DENSITIES, DRAWS))
-    none = "0" * _DIGITS
+    none = F.lit(b"0" * _DIGITS)
 
     def count(level: Column, test) -> Column:
         def hold(draw: Column) -> Column:
-            return test(*[F.substring(F.col(c), (draw * DENSITIES + level) * _DIGITS + 1, F.lit(_DIGITS)) for c in (a, b)])
+            return test(*[F.substring(F.col(c).cast("binary"), (draw * DENSITIES + level) * _DIGITS + 1, F.lit(_DIGITS)) for c in (a, b)])
         return F.size(F.filter(draws, hold))
 
     def tally(state: Column, level: Column) -> Column:

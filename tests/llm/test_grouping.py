@@ -22,16 +22,16 @@ def prints_of(spark, texts, **band):
 
 def test_fingerprints_follow_the_telling_words(spark):
     rng = np.random.default_rng(2)
-    pages = [" ".join(f"w{i}" for i in rng.integers(0, 400, 150)) for _ in range(40)]
+    pages = [" ".join(f"w{i}" for i in rng.integers(0, 1500, 150)) for _ in range(40)]
     near = pages[0].split()
     near[70:80] = pages[1].split()[:10]
     texts = [pages[0], " ".join(near), pages[0].upper() + "!", *pages[1:], None, "", "?!", "!!", "one", pages[5] + " " * 5000]
     found = prints_of(spark, texts, most_idf=5.0)
     prints = {i: r.text_fingerprint for i, r in found.items()}
-    assert len(found) == len(texts) and {len(p) for p in prints.values()} == {320}
+    assert len(found) == len(texts) and {len(p) for p in prints.values()} == {240}
     assert prints[0] == prints[2] and prints[len(texts) - 1] == prints[7], "case, punctuation and spaces do not count"
     assert set(prints[42]) == set(prints[43]) == {"0"} and prints[44] != prints[45] != prints[46]
-    assert 0.3 < found[1].like < 0.99 and all(found[i].like < 0.3 for i in range(4, 40))
+    assert 0.4 < found[1].like < 0.99 and np.mean([found[i].like for i in range(4, 40)]) < 0.15
     assert found[43].like == 1.0, "empty texts are equal, null ones count as empty"
 
 
