@@ -20,7 +20,6 @@ from ordinal_forest.llm.vectors import FINDS, as_matrix, pack_finds, rank_finds,
 
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 4_096
-COUNT_BITS = 12
 #: Segment bounds, as shares of the largest single contribution of the query.
 IMPACT_LEVELS = (0.2, 0.05, 0.0)
 
@@ -48,7 +47,7 @@ def search_index(index: ImpactIndex, query: np.ndarray, k: int, leave_out: int =
     included. ``leave_out`` is the query's own row, if it lies in this block.
     """
     n, dims = index.vectors.shape
-    tally = np.zeros(n, np.int64)  # the partial score, and in the low bits how many dimensions it covers
+    partial, taken = np.zeros(n, np.int64), np.zeros(n, np.int32)  # the score so far, and how many dimensions it covers
     left, right = np.zeros(dims, np.int64), np.full(dims, n)
     ends = np.where(query > 0, index.values[:, -1], index.values[:, 0]) * query
     possible, least = np.arange(n), np.iinfo(np.int64).min // 4
@@ -65,8 +64,8 @@ def search_index(index: ImpactIndex, query: np.ndarray, k: int, leave_out: int =
                 span = slice(left[d], stop)
                 left[d] = max(left[d], stop)
             at = index.rows[d, span]
-            tally[at] += index.values[d, span] * (weight << COUNT_BITS) + 1
-        partial, taken = tally >> COUNT_BITS, tally & ((1 << COUNT_BITS) - 1)
+            partial[at] += index.values[d, span] * weight
+            taken[at] += 1
         if leave_out >= 0:
             partial[leave_out] = np.iinfo(np.int64).min // 2
         guess = np.argpartition(partial, max(n - 4 * k, 0))[-4 * k:]
