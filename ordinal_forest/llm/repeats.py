@@ -65,7 +65,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher, windo
     """Cut every text's windows into runs that share their smallest hash."""
     none = np.zeros(0, np.int64)
     if len(data) < window:
-        return Runs(none, none, none.astype(np.uint32), none.astype(np.uint64), none.astype(bool))
+        return Runs(none, none, none.astype(np.uint64), none.astype(np.uint64), none.astype(bool))
     piece = max(1, window * 3 // 4)
     strings, span = hasher.rolling(piece), window - piece + 1
     least = _slide(strings, span, np.minimum)
@@ -80,7 +80,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher, windo
     ends = inside.copy()
     ends[:-1] &= (least[1:] != least[:-1]) | ~inside[1:]
     last = np.flatnonzero(ends)
-    edge = np.zeros(span - 1, np.uint32)
+    edge = np.zeros(span - 1, np.uint64)
     (chosen,) = np.nonzero(_slide(np.concatenate([edge, least, edge]), span, np.maximum) == strings)
     begin, size = np.searchsorted(chosen, first), np.searchsorted(chosen, last + span)
     size -= begin
@@ -123,13 +123,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, whole_characters: bool
     def run_keys(part: pa.Table) -> pa.Table:
         runs = [x[-1] for x in _chunks(part.column("text"), window)]
         text, at, count = _counts([r.text for r in runs])
-        digit = np.concatenate([np.zeros(0, np.uint32), *(r.digit for r in runs)])[at]
+        digit = np.concatenate([np.zeros(0, np.uint64), *(r.digit for r in runs)])[at]
         order, edges = bucket_order(digit, buckets)
         return packets(part.column("home")[0].as_py(), order, edges, digit=digit, text=text, n=np.minimum(count, 2).astype(np.uint8))
 
     def judge_runs(part: pa.Table) -> pa.Table:
         part = part.sort_by("home")
-        digit, text, n = unpack(part.column("digit"), np.uint32), unpack(part.column("text"), np.uint64), unpack(part.column("n"), np.uint8)
+        digit, text, n = unpack(part.column("digit"), np.uint64), unpack(part.column("text"), np.uint64), unpack(part.column("n"), np.uint8)
         _, at, which = np.unique(text, return_index=True, return_inverse=True)
         repeated = np.bincount(which, n) >= 2
         _, group, variants = np.unique(digit[at], return_inverse=True, return_counts=True)
@@ -143,7 +143,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, whole_characters: bool
     def run_states(part: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, list]:
         found = list(_chunks(part.column("text"), window))
         text, at, _ = _counts([x[-1].text for x in found])
-        digit = np.concatenate([np.zeros(0, np.uint32), *(x[-1].digit for x in found)])[at]
+        digit = np.concatenate([np.zeros(0, np.uint64), *(x[-1].digit for x in found)])[at]
         return text, read_answers(answers, 1, bucket_order(digit, buckets)[0], np.uint8), found
 
     def single_windows(part: pa.Table, answers: pa.Table, turn: int) -> tuple[list, list[np.ndarray], list[np.ndarray]]:

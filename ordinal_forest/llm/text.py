@@ -86,11 +86,11 @@ class SpanHasher:
 
 
     def rolling(self, width: int) -> np.ndarray:
-        """A 32-bit hash of every span of ``width`` bytes."""
+        """A 64-bit hash of every span of ``width`` bytes, mixed enough to order spans at random."""
         spans = (self._sums[width:] - self._sums[:-width]) * self._down[:len(self._sums) - width]
         spans ^= spans >> np.uint64(32)
         spans *= np.uint64(0xD6E8FEB86659FD93)
-        return (spans >> np.uint64(32)).astype(np.uint32)
+        return spans
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
