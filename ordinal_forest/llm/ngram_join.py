@@ -6,10 +6,11 @@ element at most. Each part is cut again into thirds, and every two thirds give a
 signature: one of these pairs then holds the same elements in both sets. Every
 set signs within a band of set sizes, and similar sets share a signature.
 
-Passages that many documents share also make unlike sets share signatures. Sets
-connected by signatures are therefore first compared by their profiles, counts
-of elements in fixed bins, which can differ no more than the sets do. Only sets
-that are still connected are compared in full, and that comparison is exact.
+Passages that many documents share also make unlike sets share signatures. So
+within each signature's group, sets are first compared by their profiles, counts
+of elements in fixed bins, which can differ no more than the sets do. Groups
+with the same members are compared once. Only sets that are still connected are
+compared in full, and that comparison is exact.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ LEAST_FOR_THIRDS = 16
 #: Bins of a profile. Counts stop at 255, which only brings profiles closer.
 BINS = 128
 PROFILE = np.dtype([("size", "<i8"), ("bins", "u1", BINS)])
-#: Sets compared at once; larger groups are compared block by block.
-BLOCK_SETS = 1_024
+#: Sets and profiles compared at once; larger groups are compared block by block.
+BLOCK_SETS, BLOCK_PROFILES = 1_024, 8_192
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,25 +136,39 @@ def profiles(grams: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def close_profiles(packed: list[bytes], threshold: tuple[int, int]) -> np.ndarray:
-    """Which sets may be similar by their profiles: a square boolean matrix, true for all similar sets.
+    """A member that stands for each profile's component, where profiles of sets that may be similar are linked.
 
     Similar sets of sizes a and b differ in at most (1 - t) / (1 + t) * (a + b)
-    elements, and their bins in no more.
+    elements, and their bins in no more. Components are walked from profile to
+    profile, each compared only with those not reached yet, so near copies cost
+    one comparison each.
     """
     found = np.frombuffer(b"".join(packed), PROFILE)
     order = np.argsort(found["size"], kind="stable")
     size, bins = found["size"][order], found["bins"][order]
-    ends = np.searchsorted(size, size * threshold[1] // threshold[0], "right")  # larger sets cannot be similar
-    out = np.zeros((len(found), len(found)), bool)
-    for i, (mine, end) in enumerate(zip(bins, ends)):
-        gap = (np.maximum(bins[i:end], mine) - np.minimum(bins[i:end], mine)).sum(axis=1, dtype=np.uint16).astype(np.int64)
-        near = (threshold[1] + threshold[0]) * gap <= (threshold[1] - threshold[0]) * (size[i:end] + size[i])
-        out[order[i], order[i:end]] = out[order[i:end], order[i]] = near
+    begin = np.searchsorted(size, -(-size * threshold[0] // threshold[1]))  # others are too small or too large to be similar
+    end = np.searchsorted(size, size * threshold[1] // threshold[0], "right")
+    root, waiting = np.full(len(found), -1), np.ones(len(found), bool)
+    for start in range(len(found)):
+        if not waiting[start]:
+            continue
+        waiting[start], root[start], queue = False, start, [start]
+        while queue:
+            i = queue.pop()
+            rest = begin[i] + np.flatnonzero(waiting[begin[i]:end[i]])
+            if not len(rest):
+                continue
+            gap = (np.maximum(bins[rest], bins[i]) - np.minimum(bins[rest], bins[i])).sum(axis=1, dtype=np.uint16).astype(np.int64)
+            fresh = rest[(threshold[1] + threshold[0]) * gap <= (threshold[1] - threshold[0]) * (size[rest] + size[i])]
+            waiting[fresh], root[fresh] = False, start
+            queue.extend(fresh.tolist())
+    out = np.empty(len(found), np.int64)
+    out[order] = order[root]
     return out
 
 
 def linked_sets(packed: list[bytes], threshold: tuple[int, int]) -> np.ndarray:
-    """Which sets of hashed n-grams are similar: a square boolean matrix, from exact intersection sizes."""
+    """A member that stands for each set's component, where similar sets are linked, from exact intersection sizes."""
     sets, n = [np.frombuffer(x, np.uint64) for x in packed], len(packed)
     owner, size = np.repeat(np.arange(n), [len(s) for s in sets]), np.array([len(s) for s in sets])
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -167,7 +182,7 @@ def linked_sets(packed: list[bytes], threshold: tuple[int, int]) -> np.ndarray:
         held = np.zeros((n, min(4096, int(column[-1]) + 1 - low)), np.float32)
         held[owner[a:b], column[a:b] - low] = 1
         both += held @ held.T
-    return threshold[1] * both >= threshold[0] * (size[:, None] + size - both)
+    return _forest(threshold[1] * both >= threshold[0] * (size[:, None] + size - both))
 
 
 def _forest(linked: np.ndarray) -> np.ndarray:
@@ -184,26 +199,26 @@ def _forest(linked: np.ndarray) -> np.ndarray:
     return root
 
 
-def _with_blocks(groups: DataFrame) -> DataFrame:
+def _with_blocks(groups: DataFrame, block: int) -> DataFrame:
     """``set_id``, ``component`` and the pairs of blocks in which a set meets all others of its component."""
-    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component").withColumn("blocks", F.ceil(F.col("members") / BLOCK_SETS))
+    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component").withColumn("blocks", F.ceil(F.col("members") / block))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     return sized.select(F.col("node").alias("set_id"), "component", F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))).alias("pairs"))
 
 
-def _links(sets: DataFrame, alike: Callable[[list[bytes], tuple[int, int]], np.ndarray], percent: int, tasks: int) -> DataFrame:
-    """Links between sets of one component, enough to connect all that are ``alike`` by their ``content``."""
+def _links(sets: DataFrame, connect: Callable[[list[bytes], tuple[int, int]], np.ndarray], percent: int, tasks: int) -> DataFrame:
+    """Links between sets of one component, enough to connect all that ``connect`` finds alike by their ``content``."""
 
     def compare(part: pa.Table) -> pa.Table:
         ids, group = part.column("set_id").to_numpy(), part.column("component").to_numpy()
         order = np.lexsort((ids, group))
         fresh = np.ones(len(order), bool)
-        fresh[1:] = ids[order][1:] != ids[order][:-1]
+        fresh[1:] = (ids[order][1:] != ids[order][:-1]) | (group[order][1:] != group[order][:-1])
         order = order[fresh]
         content, found = part.column("content").to_pylist(), []
         for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-            root = _forest(alike([content[i] for i in rows], (percent, 100)))
+            root = connect([content[i] for i in rows], (percent, 100))
             found.append(np.stack([ids[rows], ids[rows[root]]], axis=1)[root != np.arange(len(rows))])
         found = np.concatenate(found)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
@@ -251,25 +266,27 @@ def join_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
             yield from packets(0, *bucket_order(sign_, buckets), sign=sign_, owner=owner).drop_columns("home").to_batches()
 
     def meet(part: pa.Table) -> pa.Table:
+        """Members of each signature's group of two sets or more; the group is named by a hash of its members."""
         sign_, owner = unpack(part.column("sign"), np.uint64), unpack(part.column("owner"), np.int64)
         order = np.lexsort((owner, sign_))
         sign_, owner = sign_[order], owner[order]
-        begin = np.ones(len(sign_), bool)
-        begin[1:] = sign_[1:] != sign_[:-1]
-        least = owner[np.maximum.accumulate(np.where(begin, np.arange(len(sign_)), 0))]
-        owner, least = owner[owner != least], least[owner != least]
-        order = np.lexsort((least, owner))
-        owner, least = owner[order], least[order]
-        fresh = np.ones(len(owner), bool)
-        fresh[1:] = (owner[1:] != owner[:-1]) | (least[1:] != least[:-1])
-        return pa.table({"a": owner[fresh], "b": least[fresh]})
+        fresh = np.ones(len(sign_), bool)
+        fresh[1:] = (sign_[1:] != sign_[:-1]) | (owner[1:] != owner[:-1])
+        sign_, owner = sign_[fresh], owner[fresh]
+        begin = np.flatnonzero(np.concatenate([[True], sign_[1:] != sign_[:-1]])) if len(sign_) else np.zeros(0, np.int64)
+        size = np.diff(np.append(begin, len(sign_)))
+        names = np.add.reduceat(mix(owner.astype(np.uint64)), begin) if len(begin) else np.zeros(0, np.uint64)
+        first = np.zeros(len(begin), bool)
+        first[np.unique(names, return_index=True)[1]] = True
+        kept = np.repeat(first & (size > 1), size)
+        return pa.table({"component": np.repeat(names, size)[kept].astype(np.int64), "node": owner[kept]})
 
     described = write_once(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, content binary"), "sets")
-    shared = texts.mapInArrow(sign, "bucket long, sign binary, owner binary").groupBy("bucket").applyInArrow(meet, "a long, b long")
-    signed = _with_blocks(write_once(connected_components(shared), "candidates"))
+    shared = texts.mapInArrow(sign, "bucket long, sign binary, owner binary").groupBy("bucket").applyInArrow(meet, "component long, node long")
+    signed = _with_blocks(write_once(shared.distinct(), "candidates"), BLOCK_PROFILES)
     sets = described.groupBy("set_id").agg(F.first("content").alias("content"))
     near = connected_components(_links(sets.join(signed, "set_id"), close_profiles, percent, buckets * 4))
-    holders = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(_with_blocks(near), "set_id")
+    holders = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(_with_blocks(near, BLOCK_SETS), "set_id")
     wanted = texts.join(holders, "doc_id")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -124,7 +124,7 @@ def test_similar_sets_share_a_signature_and_have_close_profiles(percent):
         grams, edges = np.concatenate([np.sort(base), np.sort(other)]), np.array([0, size, size + len(other)])
         signs, rows = ngram_join.signatures(grams, edges, percent / 100)
         assert set(signs[rows == 0]) & set(signs[rows == 1]), (size, differ)
-        assert ngram_join.close_profiles([x.tobytes() for x in ngram_join.profiles(grams, edges)], (percent, 100)).all()
+        assert len(set(ngram_join.close_profiles([x.tobytes() for x in ngram_join.profiles(grams, edges)], (percent, 100)))) == 1
 
 
 @pytest.mark.parametrize("percent", [80, 90])
@@ -344,3 +344,29 @@ def test_word_counts_beyond_32_bits():
     answer = np.zeros(1, language_model.ANSWER)
     answer["count"] = 6_000_000_000
     assert answer["count"][0] == 6_000_000_000
+
+
+def test_products_of_large_components_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 60)
+    monkeypatch.setattr(topk, "QUERY_ROWS", 7)
+    rng = np.random.default_rng(11)
+    found = rng.integers(-100_000, 100_000, (400, 64)).astype(float)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(found)], "vec_id long, embedding array<double>")
+    rows = topk.search_exactly(table, F.col("vec_id") % 20 == 0).collect()
+    whole = (found * 256).astype(np.int64)
+    products = whole @ whole.T
+    wanted = {(q, rank + 1, int(v), int(products[q, v])) for q in range(0, 400, 20)
+              for rank, v in enumerate(sorted((i for i in range(400) if i != q), key=lambda i: (-products[q, i], i))[:5])}
+    assert {tuple(r) for r in rows} == wanted
+
+
+def test_unrelated_texts_share_no_first_digit():
+    """Otherwise their windows would travel one by one, ever more of them as the corpus grows."""
+    rng = np.random.default_rng(6)
+    digits, runs = [], 0
+    for _ in range(8):
+        data = rng.integers(97, 123, 1 << 20).astype(np.uint8)
+        found = repeats.window_runs(data, np.array([0, len(data)]), SpanHasher(data), 200)
+        digits.append(np.unique(found.digit))
+        runs += len(found.digit)
+    assert runs > 200_000 and len(np.unique(np.concatenate(digits))) == sum(map(len, digits)) > 0.99 * runs
