@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordinal_forest.llm.components import connected_components
@@ -35,8 +35,10 @@ LEAST_FOR_THIRDS = 16
 #: Bins of a profile. Counts stop at 255, which only brings profiles closer.
 BINS = 128
 PROFILE = np.dtype([("size", "<i8"), ("bins", "u1", BINS)])
-#: Sets and profiles compared at once; larger groups are compared block by block.
-BLOCK_SETS, BLOCK_PROFILES = 1_024, 8_192
+#: N-grams of sets, and profiles, compared at once; larger groups are compared block by block.
+BLOCK_GRAMS, BLOCK_PROFILES = 2 << 20, 8_192
+#: Up to so many sets are sent to every executor to find their texts (50 bytes each); more are found by a shuffled join.
+MOST_SENT = 1_000_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,42 +170,45 @@ def close_profiles(packed: list[bytes], threshold: tuple[int, int]) -> np.ndarra
 
 
 def linked_sets(packed: list[bytes], threshold: tuple[int, int]) -> np.ndarray:
-    """A member that stands for each set's component, where similar sets are linked, from exact intersection sizes."""
+    """A member that stands for each set's component, where similar sets are linked.
+
+    Components are walked from set to set. Each counts the elements it shares
+    with all sets not reached yet, through a list of the holders of each element.
+    """
     sets, n = [np.frombuffer(x, np.uint64) for x in packed], len(packed)
-    owner, size = np.repeat(np.arange(n), [len(s) for s in sets]), np.array([len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = count[column] > 1
-    owner, column = owner[common], np.unique(column[common], return_inverse=True)[1]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    both = np.zeros((n, n), np.float32)
-    for low in range(0, int(column.max(initial=-1)) + 1, 4096):
-        a, b = np.searchsorted(column, (low, low + 4096))
-        held = np.zeros((n, min(4096, int(column[-1]) + 1 - low)), np.float32)
-        held[owner[a:b], column[a:b] - low] = 1
-        both += held @ held.T
-    return _forest(threshold[1] * both >= threshold[0] * (size[:, None] + size - both))
-
-
-def _forest(linked: np.ndarray) -> np.ndarray:
-    """The first member of each node's component, found by walking from node to node."""
-    root, waiting = np.full(len(linked), -1), np.ones(len(linked), bool)
-    for start in range(len(linked)):
+    size = np.array([len(s) for s in sets])
+    edges = np.concatenate([[0], np.cumsum(size)])
+    column = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    holder = np.repeat(np.arange(n), size)[np.argsort(column, kind="stable")]
+    begin = np.concatenate([[0], np.cumsum(np.bincount(column))])
+    root, waiting, listed = np.full(n, -1), np.ones(n, bool), n
+    for start in range(n):
         if not waiting[start]:
             continue
         waiting[start], root[start], queue = False, start, [start]
-        while queue:
-            fresh = np.flatnonzero(linked[queue.pop()] & waiting)
+        while queue and waiting.any():
+            i = queue.pop()
+            if 2 * np.count_nonzero(waiting) < listed:  # forget the sets already reached
+                kept, listed = waiting[holder], np.count_nonzero(waiting)
+                begin, holder = np.concatenate([[0], np.cumsum(kept)])[begin], holder[kept]
+            mine = column[edges[i]:edges[i + 1]]
+            count = begin[mine + 1] - begin[mine]
+            at = np.arange(count.sum()) + np.repeat(begin[mine] - np.cumsum(count) + count, count)
+            both = np.bincount(holder[at], minlength=n)
+            fresh = np.flatnonzero(waiting & (threshold[1] * both >= threshold[0] * (size + size[i] - both)))
             waiting[fresh], root[fresh] = False, start
             queue.extend(fresh.tolist())
     return root
 
 
-def _with_blocks(groups: DataFrame, block: int) -> DataFrame:
-    """``set_id``, ``component`` and the pairs of blocks in which a set meets all others of its component."""
-    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component").withColumn("blocks", F.ceil(F.col("members") / block))
+def _with_blocks(groups: DataFrame, block: int, weight: Column, *keep: str) -> DataFrame:
+    """``set_id``, ``component``, the columns ``keep`` and the pairs of blocks in which a set meets all others of its component.
+
+    Blocks hold members of a total ``weight`` of about ``block``.
+    """
+    sized = groups.join(groups.groupBy("component").agg(F.sum(weight).alias("weight")), "component").withColumn("blocks", F.ceil(F.col("weight") / block))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    return sized.select(F.col("node").alias("set_id"), "component", F.transform(
+    return sized.select(F.col("node").alias("set_id"), "component", *keep, F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))).alias("pairs"))
 
 
@@ -236,7 +241,8 @@ def join_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
     ``component_id``, the smallest ``doc_id`` reachable over links, itself
     included. Lower-cased words are cut at white space. Null, empty and wordless
     texts have no n-gram and no link. Documents with equal sets are one node, so
-    copies are never paired with each other.
+    copies are never paired with each other. A set that only documents without
+    an id hold is linked with no other set.
     """
     threshold = percent / 100
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text())
@@ -283,11 +289,13 @@ def join_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
 
     described = write_once(texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, content binary"), "sets")
     shared = texts.mapInArrow(sign, "bucket long, sign binary, owner binary").groupBy("bucket").applyInArrow(meet, "component long, node long")
-    signed = _with_blocks(write_once(shared.distinct(), "candidates"), BLOCK_PROFILES)
+    signed = _with_blocks(write_once(shared.distinct(), "candidates"), BLOCK_PROFILES, F.lit(1))
     sets = described.groupBy("set_id").agg(F.first("content").alias("content"))
     near = connected_components(_links(sets.join(signed, "set_id"), close_profiles, percent, buckets * 4))
-    holders = described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(_with_blocks(near, BLOCK_SETS), "set_id")
-    wanted = texts.join(holders, "doc_id")
+    firsts = described.groupBy(F.col("set_id").alias("node")).agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("grams"))
+    members = write_once(near.join(firsts, "node"), "members")
+    holders = write_once(_with_blocks(members, BLOCK_GRAMS, F.col("grams"), "doc_id"), "holders")
+    wanted = texts.join(F.broadcast(holders) if holders.count() <= MOST_SENT else holders, "doc_id")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -47,7 +47,7 @@ def search_index(index: ImpactIndex, query: np.ndarray, k: int, leave_out: int =
     included. ``leave_out`` is the query's own row, if it lies in this block.
     """
     n, dims = index.vectors.shape
-    partial, taken = np.zeros(n, np.int64), np.zeros(n, np.int32)  # the score so far, and how many dimensions it covers
+    partial, taken = np.zeros(n, np.int64), np.zeros(n, np.int64)  # the score so far, and how many dimensions it covers
     left, right = np.zeros(dims, np.int64), np.full(dims, n)
     ends = np.where(query > 0, index.values[:, -1], index.values[:, 0]) * query
     possible, least = np.arange(n), np.iinfo(np.int64).min // 4

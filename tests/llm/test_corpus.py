@@ -370,3 +370,17 @@ def test_unrelated_texts_share_no_first_digit():
         digits.append(np.unique(found.digit))
         runs += len(found.digit)
     assert runs > 200_000 and len(np.unique(np.concatenate(digits))) == sum(map(len, digits)) > 0.99 * runs
+
+
+def test_large_groups_of_similar_texts_are_compared_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 400)
+    monkeypatch.setattr(ngram_join, "BLOCK_PROFILES", 6)
+    monkeypatch.setattr(ngram_join, "MOST_SENT", 0)
+    rng = np.random.default_rng(13)
+    texts, last = [], words(rng, 100, 9000).split()
+    for i in range(60):  # a chain: neighbours are similar, its ends are not
+        last[i * 7 % 100] = f"new{i}"
+        texts += [" ".join(last), words(rng, 40, 9000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.join_similar(docs, 1, 90).collect()}
+    assert found == {i: i if i % 2 else 0 for i in range(120)}
