@@ -39,6 +39,8 @@ PROFILE = np.dtype([("size", "<i8"), ("bins", "u1", BINS)])
 BLOCK_GRAMS, BLOCK_PROFILES = 2 << 20, 8_192
 #: Up to so many sets are sent to every executor to find their texts (50 bytes each); more are found by a shuffled join.
 MOST_SENT = 1_000_000
+#: The same for the references of large components, by their bytes.
+MOST_SENT_BYTES = 64 << 20
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,14 +174,18 @@ def close_profiles(packed: list[bytes], threshold: tuple[int, int]) -> np.ndarra
 def linked_sets(packed: list[bytes], threshold: tuple[int, int]) -> np.ndarray:
     """A member that stands for each set's component, where similar sets are linked.
 
-    Components are walked from set to set. Each counts the elements it shares
-    with all sets not reached yet, through a list of the holders of each element.
+    A set is packed as its size and the elements in which it differs from the
+    reference of its component, which is empty for small ones. These tell as much
+    as the set, since the reference cancels out between two of them. Components
+    are walked from set to set. Each counts the elements it shares with all sets
+    not reached yet, through a list of the holders of each element.
     """
     sets, n = [np.frombuffer(x, np.uint64) for x in packed], len(packed)
-    size = np.array([len(s) for s in sets])
-    edges = np.concatenate([[0], np.cumsum(size)])
+    size, sets = np.array([s[0] for s in sets]).astype(np.int64), [s[1:] for s in sets]
+    held = np.array([len(s) for s in sets])
+    edges = np.concatenate([[0], np.cumsum(held)])
     column = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    holder = np.repeat(np.arange(n), size)[np.argsort(column, kind="stable")]
+    holder = np.repeat(np.arange(n), held)[np.argsort(column, kind="stable")]
     begin = np.concatenate([[0], np.cumsum(np.bincount(column))])
     root, waiting, listed = np.full(n, -1), np.ones(n, bool), n
     for start in range(n):
@@ -194,7 +200,8 @@ def linked_sets(packed: list[bytes], threshold: tuple[int, int]) -> np.ndarray:
             mine = column[edges[i]:edges[i + 1]]
             count = begin[mine + 1] - begin[mine]
             at = np.arange(count.sum()) + np.repeat(begin[mine] - np.cumsum(count) + count, count)
-            both = np.bincount(holder[at], minlength=n)
+            apart = held + held[i] - 2 * np.bincount(holder[at], minlength=n)
+            both = (size + size[i] - apart) // 2
             fresh = np.flatnonzero(waiting & (threshold[1] * both >= threshold[0] * (size + size[i] - both)))
             waiting[fresh], root[fresh] = False, start
             queue.extend(fresh.tolist())
@@ -295,7 +302,7 @@ def join_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
     firsts = described.groupBy(F.col("set_id").alias("node")).agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("grams"))
     members = write_once(near.join(firsts, "node"), "members")
     holders = write_once(_with_blocks(members, BLOCK_GRAMS, F.col("grams"), "doc_id"), "holders")
-    wanted = texts.join(F.broadcast(holders) if holders.count() <= MOST_SENT else holders, "doc_id")
+    few = holders.count() <= MOST_SENT
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -303,12 +310,26 @@ def join_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
                 grams, edges = shingle_sets(data, offsets, words)
                 part = batch.slice(first, len(edges) - 1)
                 right = np.flatnonzero(_identify(grams, edges) == np.asarray(part.column("set_id")))
-                part = part.take(pa.array(right))
-                yield pa.RecordBatch.from_arrays([part.column("set_id"), part.column("component"), part.column("pairs"),
-                                                  pa.array([grams[edges[i]:edges[i + 1]].tobytes() for i in right], pa.binary())], ["set_id", "component", "pairs", "content"])
+                part, content = part.take(pa.array(right)), []
+                for i, reference in zip(right, part.column("reference")):
+                    mine = grams[edges[i]:edges[i + 1]]
+                    other = np.frombuffer(reference.as_py() or b"", np.uint64)[1:]
+                    content.append(np.uint64(len(mine)).tobytes() + np.setxor1d(mine, other, assume_unique=True).tobytes())
+                yield pa.RecordBatch.from_arrays([part.column("set_id"), part.column("component"), part.column("pairs"), pa.array(content, pa.binary())],
+                                                 ["set_id", "component", "pairs", "content"])
 
     pair_type = "array<struct<i: bigint, j: bigint>>"
-    fetched = wanted.select("set_id", "component", "pairs", "text").mapInArrow(fetch, f"set_id long, component long, pairs {pair_type}, content binary")
+
+    def sets_of(members: DataFrame, references: DataFrame) -> DataFrame:
+        wanted = texts.join(F.broadcast(members) if few else members, "doc_id").join(references, "component", "left")
+        return wanted.select("set_id", "component", "pairs", "text", "reference").mapInArrow(fetch, f"set_id long, component long, pairs {pair_type}, content binary")
+
+    # sets of large components travel to several blocks, so they travel as differences from one of them
+    large = holders.where(F.size("pairs") > 1).groupBy("component").agg(F.min(F.struct("set_id", "doc_id")).alias("first"))
+    none = large.select("component", F.lit(None).cast("binary").alias("reference")).limit(0)
+    references = write_once(sets_of(large.select("component", "first.*", F.array().cast(pair_type).alias("pairs")), none).select("component", F.col("content").alias("reference")), "references")
+    small = (references.agg(F.sum(F.octet_length("reference"))).first()[0] or 0) <= MOST_SENT_BYTES
+    fetched = sets_of(holders, F.broadcast(references) if small else references)
     links = _links(fetched, linked_sets, percent, buckets * 4)
     linked = connected_components(links)
     classes = described.drop("content").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("class", F.coalesce("component", "set_id"))
