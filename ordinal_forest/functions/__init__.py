@@ -7,7 +7,6 @@ from ordinal_forest.functions.text import (
     decimal_value,
     html_escape,
     is_decimal,
-    key_value_map,
     message_field,
     split_drop_trailing,
     strict_int,
@@ -22,7 +21,6 @@ __all__ = [
     "decimal_value",
     "html_escape",
     "is_decimal",
-    "key_value_map",
     "message_field",
     "split_drop_trailing",
     "strict_int",

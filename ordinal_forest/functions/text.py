@@ -32,14 +32,14 @@ def split_drop_trailing(value: Column | str, sep: str) -> Column:
     """Split at a one-character separator, dropping trailing empty fields.
 
     This is how Java's ``String.split`` behaves: ``"1;2;30;;"`` gives three
-    fields, ``";;;"`` and ``""`` give none, inner empty fields stay.
-    Returns an empty array when nothing is left and null for null input.
+    fields, ``";;;"`` gives none and ``""`` one empty field; inner empty fields
+    stay. Returns an empty array when nothing is left and null for null input.
     """
     v = col_of(value)
     esc = "\\" + sep
     trimmed = F.regexp_replace(v, f"(?:{esc})+\\z", "")
     return F.when(v.isNull(), F.lit(None)).when(
-        trimmed == "", F.array().cast("array<string>")
+        (trimmed == "") & (v != ""), F.array().cast("array<string>")
     ).otherwise(F.split(trimmed, esc, -1))
 
 
@@ -88,27 +88,6 @@ def band_score(score: Column | str, edges=(20, 40, 60, 80)) -> Column:
     return expr.when(s > edges[-1], F.lit(len(edges) + 1))
 
 
-def key_value_map(text: Column | str, line_sep: str = "\n") -> Column:
-    """Parse ``key=value`` lines into a map; the first occurrence of a key wins.
-
-    Lines without ``=`` are ignored; the key is the text before the first
-    ``=`` and the value everything after it, verbatim. Keys are
-    case-sensitive. Null text gives null.
-    """
-    lines = F.split(col_of(text), line_sep, -1)
-    kv_lines = F.filter(lines, lambda ln: F.instr(ln, "=") > 0)
-    pairs = F.transform(
-        kv_lines,
-        lambda ln: F.struct(
-            F.substring_index(ln, "=", 1).alias("k"),
-            F.substring(ln, F.instr(ln, "=") + 1, F.lit(1 << 30)).alias("v"),
-        ),
-    )
-    keys = F.transform(pairs, lambda p: p["k"])
-    firsts = F.filter(pairs, lambda p, i: F.array_position(keys, p["k"]) == i + 1)
-    return F.map_from_entries(firsts)
-
-
 def message_field(text: Column | str, key: str) -> Column:
     """Value of the first ``key=value`` line of a multi-line message, null if absent.
 

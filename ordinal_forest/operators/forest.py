@@ -16,6 +16,7 @@ traversal, with the model shipped once per executor.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,51 +99,45 @@ def heap_to_preorder(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _unfold_tree(tree: pd.DataFrame) -> pd.DataFrame:
+    """Every walk through one tree by its stored child ids, each step at a heap position of its own."""
+    nodes = {r.node_id: r for r in tree.itertuples()}
+    steps, waiting = [], [(1, 1, frozenset())]
+    while waiting:
+        place, node_id, passed = waiting.pop()
+        node = nodes.get(node_id) if node_id not in passed else None
+        follow = node is not None and node.tests and place < 1 << 61
+        steps.append((tree.model_name.iat[0], tree.tree_id.iat[0], place, None if node is None else node_id, follow))
+        if follow:
+            waiting += [(2 * place + side, child, passed | {node_id}) for side, child in enumerate((node.left_node_id, node.right_node_id))]
+    return pd.DataFrame(steps, columns=["model_name", "tree_id", "place", "node_id", "follow"]).astype({"node_id": "Int64"})
+
+
 def scoring_nodes(nodes: DataFrame) -> DataFrame:
-    """The part of each tree a walk can reach, with dead ends made into silent leaves.
-
-    An internal node can be followed when it has a split feature and threshold
-    and its children are its heap children (2i and 2i+1), both present in the
-    tree. A node is reachable when every ancestor can be followed. A reachable
-    internal node that cannot be followed ends the walk: it becomes a leaf with
-    ``votes`` false, so its tree casts no vote for rows that reach it. The
-    result is a complete binary tree per forest tree, numbered as a heap.
+    """Each tree as its walks run, with dead ends made into silent leaves.
+
+    A walk starts at node 1 and follows the stored child ids, whatever their
+    numbers. It ends without a vote where it needs a node, a split feature, a
+    threshold or a child id that is missing, or where it comes back to a node it
+    has passed. Only that side of a damaged node is silenced: rows that go to the
+    other side still reach their leaf. The result is a complete binary tree per
+    forest tree, numbered as a heap, in which ``votes`` tells real leaves from
+    dead ends. Node tables are small, and a task holds one tree at a time.
     """
-    n = distinct_nodes(nodes).withColumn("depth", heap_depth("node_id"))
-    ids = n.select(*TREE_KEY, F.col("node_id").alias("child"))
-    has_l = ids.select(*TREE_KEY, F.col("child").alias("left_node_id"), F.lit(True).alias("has_left"))
-    has_r = ids.select(*TREE_KEY, F.col("child").alias("right_node_id"), F.lit(True).alias("has_right"))
-    flagged = n.join(has_l, [*TREE_KEY, "left_node_id"], "left").join(has_r, [*TREE_KEY, "right_node_id"], "left")
-    follow = (
-        ~F.col("is_leaf")
-        & F.col("split.feature").isNotNull() & F.col("split.threshold").isNotNull()
-        & (F.col("left_node_id") == 2 * F.col("node_id"))
-        & (F.col("right_node_id") == 2 * F.col("node_id") + 1)
-        & F.col("has_left").isNotNull() & F.col("has_right").isNotNull()
-    )
-    flagged = flagged.withColumn("follow", F.coalesce(follow, F.lit(False)))
-    followable = flagged.filter("follow").select(*TREE_KEY, F.col("node_id").alias("anc"), F.lit(1).alias("ok"))
-    anc_ok = (
-        flagged.filter(F.col("depth") >= 1)
-        .select(*TREE_KEY, "node_id", "depth", F.explode(F.sequence(F.lit(1), F.col("depth"))).alias("k"))
-        .select(*TREE_KEY, "node_id", "depth", F.expr("shiftright(node_id, k)").alias("anc"))
-        .join(followable, [*TREE_KEY, "anc"], "left")
-        .groupBy(*NODE_KEY)
-        .agg(F.sum(F.coalesce("ok", F.lit(0))).alias("n_ok"), F.max("depth").alias("d"))
-        .filter(F.col("n_ok") == F.col("d"))
-        .select(*NODE_KEY)
-    )
-    roots = flagged.filter(F.col("node_id") == 1).select(*NODE_KEY)
-    reachable = flagged.join(anc_ok.unionByName(roots), NODE_KEY, "left_semi")
-    dead = ~F.col("is_leaf") & ~F.col("follow")
-    return reachable.select(
-        "model_name", "tree_id", "node_id", "predict", "impurity",
-        (F.col("is_leaf") | dead).alias("is_leaf"),
-        F.when(F.col("follow"), F.col("split")).alias("split"),
-        F.when(F.col("follow"), F.col("left_node_id")).alias("left_node_id"),
-        F.when(F.col("follow"), F.col("right_node_id")).alias("right_node_id"),
-        F.when(F.col("follow"), F.col("info_gain")).alias("info_gain"),
-        F.col("is_leaf").alias("votes"),
+    n = distinct_nodes(nodes)
+    tests = ~F.col("is_leaf") & F.col("split.feature").isNotNull() & F.col("split.threshold").isNotNull()
+    steps = n.select(*NODE_KEY, F.coalesce(tests, F.lit(False)).alias("tests"), "left_node_id", "right_node_id").groupBy(*TREE_KEY).applyInPandas(
+        _unfold_tree, "model_name string, tree_id int, place long, node_id int, follow boolean")
+    follow, place = F.col("follow"), F.col("place")
+    return steps.join(n, NODE_KEY, "left").select(
+        "model_name", "tree_id", place.alias("node_id"),
+        F.coalesce("predict", F.struct(F.lit(0.0).alias("predict"), F.lit(0.0).alias("prob"))).alias("predict"), "impurity",
+        (~follow).alias("is_leaf"),
+        F.when(follow, F.col("split")).alias("split"),
+        F.when(follow, place * 2).alias("left_node_id"),
+        F.when(follow, place * 2 + 1).alias("right_node_id"),
+        F.when(follow, F.col("info_gain")).alias("info_gain"),
+        F.coalesce("is_leaf", F.lit(False)).alias("votes"),
     )
 
 

@@ -38,7 +38,7 @@ def parse_observations(df: DataFrame, value: str = "value") -> DataFrame:
     fields, ``bad_target`` when the last field is not a strict 32-bit integer
     and ``ok`` otherwise. target is set for ``ok`` lines only; n_features counts
     the fields before the target (empty ones included) and is null for
-    ``no_fields``.
+    ``no_fields``. An empty line is one empty field, so a ``bad_target``.
     """
     parsed = with_fields(df, fields=split_drop_trailing(value, ";"))
     n = F.size("fields")

@@ -24,10 +24,3 @@ def materialize(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
 def share_within(count_col: str, *keys: str) -> F.Column:
     """``count_col`` over its sum within ``keys``, for aggregated (small) tables."""
     return F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*keys))
-
-
-def safe_ratio(num: str | F.Column, den: str | F.Column) -> F.Column:
-    """num / den as a double, null when den is 0."""
-    n = F.col(num) if isinstance(num, str) else num
-    d = F.col(den) if isinstance(den, str) else den
-    return F.try_divide(n.cast("double"), d.cast("double"))

@@ -201,7 +201,7 @@ def leaf_paths(nodes: DataFrame) -> DataFrame:
                     F.struct(
                         (-F.col("k")).alias("o"),
                         F.col("feature").cast("int").alias("feature"),
-                        (F.col("child") == F.col("left_node_id")).alias("le"),
+                        F.coalesce(F.col("child") == F.col("left_node_id"), F.lit(False)).alias("le"),
                         F.col("threshold").cast("double").alias("threshold"),
                     )
                 )

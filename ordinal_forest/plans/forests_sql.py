@@ -92,7 +92,7 @@ FOREST_LEAF_RULES_SQL = "WITH " + NODES + """,
 leaf AS (SELECT * FROM n WHERE is_leaf),
 steps AS (SELECT l.model_name, l.tree_id, l.node_id, a.depth AS adepth,
                  struct_pack(feature := a.split.feature,
-                             le := (l.node_id >> (l.depth - a.depth - 1)) = a.left_node_id,
+                             le := coalesce((l.node_id >> (l.depth - a.depth - 1)) = a.left_node_id, false),
                              threshold := a.split.threshold) AS c
           FROM leaf l JOIN n a ON a.model_name = l.model_name AND a.tree_id = l.tree_id AND NOT a.is_leaf
             AND a.depth < l.depth AND (l.node_id >> (l.depth - a.depth)) = a.node_id)

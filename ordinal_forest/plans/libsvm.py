@@ -19,6 +19,12 @@ def valid_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_libsvm(_lines(spark, base_dir)).filter(F.col("status") == OK)
 
 
+def dealt_valid_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid lines dealt evenly over all tasks, for jobs that spend more on a line than moving it costs."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return parse_libsvm(_lines(spark, base_dir).repartition(tasks, "line_id")).filter(F.col("status") == OK)
+
+
 def parse_libsvm_lines(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Every line as ok, skipped or bad, with label, indices and values; bad lines quarantined."""
     p = parse_libsvm(_lines(spark, base_dir)).select(

@@ -9,7 +9,7 @@ registered as views under their own names. Tests run both and compare.
 PARSED_LINES = r"""
 d AS (SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY landed_at) AS rn FROM obs_lines) WHERE rn = 1),
-f AS (SELECT *, CASE WHEN regexp_replace(value, ';+\z', '') = '' THEN []::VARCHAR[]
+f AS (SELECT *, CASE WHEN value <> '' AND regexp_replace(value, ';+\z', '') = '' THEN []::VARCHAR[]
                      ELSE string_split(regexp_replace(value, ';+\z', ''), ';') END AS fields FROM d),
 g AS (SELECT *, len(fields) AS nf, CASE WHEN len(fields) > 0 THEN fields[len(fields)] END AS last_tok FROM f),
 h AS (SELECT *, CASE WHEN nf > 0 AND regexp_matches(last_tok, '\A[+-]?[0-9]+\z')

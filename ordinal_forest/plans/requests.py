@@ -46,15 +46,16 @@ def request_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def statuses_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Request statuses computed once and written in one partition (``shelf``) per model name.
+    """Request statuses computed once and written in one partition (``shelf``) per forest, and one for all refused requests.
 
     Scoring runs one branch per forest; reading this table, each branch scans
     only its own model's partition instead of re-reading and re-parsing every
-    request.
+    request. Rows are gathered by partition before writing, large ones over
+    several tasks, so unknown names and many tasks add no files.
     """
     path = new_output_path(spark, "request_status")
-    statuses = request_statuses(spark, base_dir).withColumn("shelf", shelf_of(F.col("model_name")))
-    statuses.write.partitionBy("shelf").parquet(path)
+    statuses = request_statuses(spark, base_dir).withColumn("shelf", F.when(F.col("status") == OK, shelf_of(F.col("model_name"))).otherwise(F.lit("refused")))
+    statuses.hint("rebalance", "shelf").write.partitionBy("shelf").parquet(path)
     return spark.read.schema(statuses.schema).parquet(path)
 
 
@@ -73,7 +74,7 @@ def answered_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     ok = F.col("status") == OK
     cols = [c for c in st.columns if c != "shelf"]
-    branches = [st.filter(~ok).select(*cols, F.lit(None).cast("double").alias("prediction"))]
+    branches = [st.filter(F.col("shelf") == "refused").select(*cols, F.lit(None).cast("double").alias("prediction"))]
     for name, f in sorted(forests.items()):
         part = st.filter(ok & (F.col("shelf") == shelf_of(F.lit(name)))).withColumn("_x", pad_to("values", f.width))
         branches.append(vote(f, part, "_x", votes="_votes").select(*cols, "prediction"))

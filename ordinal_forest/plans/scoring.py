@@ -10,7 +10,7 @@ from ordinal_forest.operators.forest import is_tie, pad_to, vote
 from ordinal_forest.operators.libsvm import dense_features
 from ordinal_forest.operators.metrics import error_aggs, is_far, is_wrong
 from ordinal_forest.operators.observations import OK, distinct_lines, numeric_features, parse_observations
-from ordinal_forest.plans.libsvm import valid_lines
+from ordinal_forest.plans.libsvm import dealt_valid_lines
 from ordinal_forest.sources.models import Forest, load_given_forests
 from ordinal_forest.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def given_forest(spark: SparkSession, base_dir: str, model: str) -> Forest:
 def scored_libsvm(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
     """Valid LibSVM lines with ``votes`` and ``prediction`` from the forest."""
     f = given_forest(spark, base_dir, model)
-    v = valid_lines(spark, base_dir).withColumn("x", dense_features("indices", "values", f.width))
+    v = dealt_valid_lines(spark, base_dir).withColumn("x", dense_features("indices", "values", f.width))
     return vote(f, v, "x").drop("x")
 
 
@@ -116,7 +116,7 @@ def model_disagreement(
     """How often two saved forests' majority votes differ on the same lines, per file."""
     fa, fb = given_forest(spark, base_dir, model_a), given_forest(spark, base_dir, model_b)
     width = max(fa.width, fb.width)
-    v = valid_lines(spark, base_dir).withColumn("x", dense_features("indices", "values", width))
+    v = dealt_valid_lines(spark, base_dir).withColumn("x", dense_features("indices", "values", width))
     s = vote(fa, v, "x", votes="votes_a", prediction="pred_a")
     s = vote(fb, s, "x", votes="votes_b", prediction="pred_b")
     return s.groupBy("dataset").agg(

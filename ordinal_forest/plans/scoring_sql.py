@@ -5,8 +5,8 @@ and steps to left_node_id when x[feature] <= threshold, else to
 right_node_id, until a leaf. Votes are counted per class and the class with
 most votes wins, ties to the smallest. It shares no code with the Spark path.
 
-A walk only passes internal nodes that have a split and both heap children
-present; elsewhere it stops and the tree casts no vote. Leaves vote for whole
+A walk that needs a missing node, split or child id, or comes back to a node,
+reaches no leaf, so its tree casts no vote. Leaves vote for whole
 classes in [0, num_classes).
 """
 
@@ -18,12 +18,7 @@ def forest_walk(model_sql: str, rows_cte: str) -> str:
     """CTEs ``walk``, ``votes`` and ``pred`` for rows (row_id, model_name, x list) of ``rows_cte``."""
     return f"""
 nodes0 AS (SELECT DISTINCT ON (model_name, tree_id, node_id) * FROM forest_nodes WHERE {model_sql}),
-nodes AS (SELECT a.*, NOT a.is_leaf AND a.split.feature IS NOT NULL AND a.split.threshold IS NOT NULL
-                 AND a.left_node_id = 2 * a.node_id AND a.right_node_id = 2 * a.node_id + 1
-                 AND EXISTS (SELECT 1 FROM nodes0 c WHERE c.model_name = a.model_name AND c.tree_id = a.tree_id
-                             AND c.node_id = a.left_node_id)
-                 AND EXISTS (SELECT 1 FROM nodes0 c WHERE c.model_name = a.model_name AND c.tree_id = a.tree_id
-                             AND c.node_id = a.right_node_id) AS follow,
+nodes AS (SELECT a.*, NOT a.is_leaf AND a.split.feature IS NOT NULL AND a.split.threshold IS NOT NULL AS follow,
                  coalesce((SELECT m.num_classes FROM forest_models m WHERE m.model_name = a.model_name),
                           (SELECT CAST(max(b.predict.predict) AS INTEGER) + 1 FROM nodes0 b
                            WHERE b.model_name = a.model_name AND b.is_leaf)) AS k
@@ -32,7 +27,7 @@ trees AS (SELECT DISTINCT model_name, tree_id FROM nodes),
 walk AS (
   WITH RECURSIVE w(row_id, model_name, tree_id, node_id) AS (
     SELECT r.row_id, r.model_name, t.tree_id, 1 FROM {rows_cte} r JOIN trees t USING (model_name)
-    UNION ALL
+    UNION
     SELECT w.row_id, w.model_name, w.tree_id,
            CASE WHEN coalesce(r.x[n.split.feature + 1], 0) <= n.split.threshold THEN n.left_node_id
                 ELSE n.right_node_id END

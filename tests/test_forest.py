@@ -59,15 +59,26 @@ def test_three_tree_votes_and_ties(spark):
     assert got[5][0] == 1.0
 
 
-def test_damaged_tree_casts_no_vote(spark):
+def test_only_walks_that_need_a_missing_part_lose_their_vote(spark):
     rows = three_tree_forest("dmg")
-    # tree 1 loses its split at the root; tree 2 points at a missing child
+    # tree 1 loses its split at the root; the right child of tree 2 is missing
     rows[5] = ("dmg", 1, 1, (3.0, 0.5), 0.5, False, None, 2, 3, 0.1)
     rows[10] = ("dmg", 2, 1, (0.0, 0.5), 0.5, False, (3, 3.0, 0, []), 2, 9, 0.1)
     f = _forest(spark, rows, "dmg")
-    df = spark.createDataFrame([(1, [36.0, 0.0, 0.0, 0.0])], "id long, x array<double>")
-    r = vote(f, df, "x").first()
-    assert r["votes"] == [0, 0, 0, 0, 1, 0] and r["prediction"] == 4.0
+    df = spark.createDataFrame([(1, [36.0, 0.0, 0.0, 0.0]), (2, [36.0, 0.0, 0.0, 4.0])], "id long, x array<double>")
+    got = {r.id: (r.votes, r.prediction) for r in vote(f, df, "x").collect()}
+    assert got == {1: ([0, 1, 0, 0, 1, 0], 1.0), 2: ([0, 0, 0, 0, 1, 0], 4.0)}
+
+
+def test_walks_follow_the_stored_child_ids(spark):
+    rows = three_tree_forest("ids")
+    rows[0] = ("ids", 0, 1, (0.0, 0.5), 0.5, False, (0, 15.0, 0, []), 6, 2, 0.1)  # children elsewhere than in a heap
+    rows[5] = ("ids", 1, 1, (0.0, 0.5), 0.5, False, (2, 2.0, 0, []), 1, 3, 0.1)  # its left child is itself
+    rows[10] = ("ids", 2, 1, (0.0, 0.5), 0.5, False, (3, 3.0, 0, []), None, 2, 0.1)
+    f = _forest(spark, rows, "ids")
+    df = spark.createDataFrame([(1, [0.0, 0.0, 0.0, 0.0]), (2, [20.0, 0.0, 5.0, 4.0])], "id long, x array<double>")
+    got = {r.id: (r.votes, r.prediction) for r in vote(f, df, "x").collect()}
+    assert got == {1: ([0, 0, 0, 1, 0, 0], 3.0), 2: ([0, 1, 1, 1, 0, 0], 1.0)}
 
 
 def _random_tree(rng, node=1, depth=0, max_depth=5, out=None):
