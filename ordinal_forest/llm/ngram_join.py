@@ -9,8 +9,9 @@ set signs within a band of set sizes, and similar sets share a signature.
 Passages that many documents share also make unlike sets share signatures. So
 within each signature's group, sets are first compared by their profiles, counts
 of elements in fixed bins, which can differ no more than the sets do. Groups
-with the same members are compared once. Only sets that are still connected are
-compared in full, and that comparison is exact.
+with the same members are compared once. Few bins say little about long texts,
+so where many of those are still connected, finer profiles part them. Only sets
+that remain connected are compared in full, and that comparison is exact.
 """
 
 from __future__ import annotations
@@ -32,11 +33,10 @@ from ordinal_forest.llm.vectors import unpack
 SPARE_PARTS = 2
 #: Sets that may differ in fewer elements sign with whole parts, since thirds of them would often be empty.
 LEAST_FOR_THIRDS = 16
-#: Bins of a profile. Counts stop at 255, which only brings profiles closer.
-BINS = 128
-PROFILE = np.dtype([("size", "<i8"), ("bins", "u1", BINS)])
+#: Bins of a profile, and of a fine one. Counts stop at 255, which only brings profiles closer.
+BINS, FINE_BINS = 128, 4_096
 #: N-grams of sets, and profiles, compared at once; larger groups are compared block by block.
-BLOCK_GRAMS, BLOCK_PROFILES = 2 << 20, 8_192
+BLOCK_GRAMS, BLOCK_PROFILES, BLOCK_FINE = 2 << 20, 8_192, 2_048
 #: Up to so many sets are sent to every executor to find their texts (50 bytes each); more are found by a shuffled join.
 MOST_SENT = 1_000_000
 #: The same for the references of large components, by their bytes.
@@ -129,13 +129,17 @@ def signatures(grams: np.ndarray, edges: np.ndarray, threshold: float) -> tuple[
     return np.concatenate(out), np.concatenate(rows)
 
 
-def profiles(grams: np.ndarray, edges: np.ndarray) -> np.ndarray:
+def _profile_type(bins: int) -> np.dtype:
+    return np.dtype([("size", "<i8"), ("bins", "u1", bins)])
+
+
+def profiles(grams: np.ndarray, edges: np.ndarray, bins: int = BINS) -> np.ndarray:
     """Size of each set and the number of its elements in each bin."""
     n = len(edges) - 1
-    out = np.zeros(n, PROFILE)
+    out = np.zeros(n, _profile_type(bins))
     out["size"] = np.diff(edges)
-    place = np.repeat(np.arange(n), out["size"]) * BINS + (mix(grams ^ np.uint64(0x14057B7EF767814F)) % np.uint64(BINS)).astype(np.int64)
-    out["bins"] = np.minimum(np.bincount(place, minlength=n * BINS), 255).reshape(n, BINS)
+    place = np.repeat(np.arange(n), out["size"]) * bins + (mix(grams ^ np.uint64(0x14057B7EF767814F)) % np.uint64(bins)).astype(np.int64)
+    out["bins"] = np.minimum(np.bincount(place, minlength=n * bins), 255).reshape(n, bins)
     return out
 
 
@@ -147,7 +151,7 @@ def close_profiles(packed: list[bytes], threshold: tuple[int, int]) -> np.ndarra
     profile, each compared only with those not reached yet, so near copies cost
     one comparison each.
     """
-    found = np.frombuffer(b"".join(packed), PROFILE)
+    found = np.frombuffer(b"".join(packed), _profile_type(len(packed[0]) - 8))
     order = np.argsort(found["size"], kind="stable")
     size, bins = found["size"][order], found["bins"][order]
     begin = np.searchsorted(size, -(-size * threshold[0] // threshold[1]))  # others are too small or too large to be similar
@@ -162,7 +166,7 @@ def close_profiles(packed: list[bytes], threshold: tuple[int, int]) -> np.ndarra
             rest = begin[i] + np.flatnonzero(waiting[begin[i]:end[i]])
             if not len(rest):
                 continue
-            gap = (np.maximum(bins[rest], bins[i]) - np.minimum(bins[rest], bins[i])).sum(axis=1, dtype=np.uint16).astype(np.int64)
+            gap = (np.maximum(bins[rest], bins[i]) - np.minimum(bins[rest], bins[i])).sum(axis=1, dtype=np.uint32).astype(np.int64)
             fresh = rest[(threshold[1] + threshold[0]) * gap <= (threshold[1] - threshold[0]) * (size[rest] + size[i])]
             waiting[fresh], root[fresh] = False, start
             queue.extend(fresh.tolist())
@@ -301,8 +305,8 @@ def join_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
     near = connected_components(_links(sets.join(signed, "set_id"), close_profiles, percent, buckets * 4))
     firsts = described.groupBy(F.col("set_id").alias("node")).agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("grams"))
     members = write_once(near.join(firsts, "node"), "members")
-    holders = write_once(_with_blocks(members, BLOCK_GRAMS, F.col("grams"), "doc_id"), "holders")
-    few = holders.count() <= MOST_SENT
+    few = members.count() <= MOST_SENT
+    pair_type = "array<struct<i: bigint, j: bigint>>"
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -311,23 +315,32 @@ def join_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
                 part = batch.slice(first, len(edges) - 1)
                 right = np.flatnonzero(_identify(grams, edges) == np.asarray(part.column("set_id")))
                 part, content = part.take(pa.array(right)), []
-                for i, reference in zip(right, part.column("reference")):
+                for i, reference, fine in zip(right, part.column("reference"), part.column("fine").to_pylist()):
                     mine = grams[edges[i]:edges[i + 1]]
-                    other = np.frombuffer(reference.as_py() or b"", np.uint64)[1:]
-                    content.append(np.uint64(len(mine)).tobytes() + np.setxor1d(mine, other, assume_unique=True).tobytes())
+                    if fine:
+                        content.append(profiles(mine, np.array([0, len(mine)]), FINE_BINS).tobytes())
+                    else:
+                        other = np.frombuffer(reference.as_py() or b"", np.uint64)[1:]
+                        content.append(np.uint64(len(mine)).tobytes() + np.setxor1d(mine, other, assume_unique=True).tobytes())
                 yield pa.RecordBatch.from_arrays([part.column("set_id"), part.column("component"), part.column("pairs"), pa.array(content, pa.binary())],
                                                  ["set_id", "component", "pairs", "content"])
 
-    pair_type = "array<struct<i: bigint, j: bigint>>"
-
-    def sets_of(members: DataFrame, references: DataFrame) -> DataFrame:
-        wanted = texts.join(F.broadcast(members) if few else members, "doc_id").join(references, "component", "left")
-        return wanted.select("set_id", "component", "pairs", "text", "reference").mapInArrow(fetch, f"set_id long, component long, pairs {pair_type}, content binary")
+    def sets_of(wanted: DataFrame, references: DataFrame | None = None, fine: bool = False) -> DataFrame:
+        """The n-grams of sets, packed as differences from their component's reference, or their fine profiles."""
+        found = texts.join(F.broadcast(wanted) if few else wanted, "doc_id")
+        found = found.withColumn("reference", F.lit(None).cast("binary")) if references is None else found.join(references, "component", "left")
+        return found.select("set_id", "component", "pairs", "text", "reference", F.lit(fine).alias("fine")).mapInArrow(
+            fetch, f"set_id long, component long, pairs {pair_type}, content binary")
+
+    crowded = members.groupBy("component").agg(F.sum("grams").alias("all")).where(F.col("all") > BLOCK_GRAMS).select("component")
+    crowds = write_once(_with_blocks(members.join(crowded, "component", "left_semi"), BLOCK_FINE, F.lit(1), "doc_id"), "crowds")
+    parted = connected_components(_links(sets_of(crowds, fine=True), close_profiles, percent, buckets * 4))
+    members = write_once(members.join(crowded, "component", "left_anti").unionByName(parted.join(firsts, "node")), "members")
+    holders = write_once(_with_blocks(members, BLOCK_GRAMS, F.col("grams"), "doc_id"), "holders")
 
     # sets of large components travel to several blocks, so they travel as differences from one of them
     large = holders.where(F.size("pairs") > 1).groupBy("component").agg(F.min(F.struct("set_id", "doc_id")).alias("first"))
-    none = large.select("component", F.lit(None).cast("binary").alias("reference")).limit(0)
-    references = write_once(sets_of(large.select("component", "first.*", F.array().cast(pair_type).alias("pairs")), none).select("component", F.col("content").alias("reference")), "references")
+    references = write_once(sets_of(large.select("component", "first.*", F.array().cast(pair_type).alias("pairs"))).select("component", F.col("content").alias("reference")), "references")
     small = (references.agg(F.sum(F.octet_length("reference"))).first()[0] or 0) <= MOST_SENT_BYTES
     fetched = sets_of(holders, F.broadcast(references) if small else references)
     links = _links(fetched, linked_sets, percent, buckets * 4)

@@ -124,7 +124,8 @@ def test_similar_sets_share_a_signature_and_have_close_profiles(percent):
         grams, edges = np.concatenate([np.sort(base), np.sort(other)]), np.array([0, size, size + len(other)])
         signs, rows = ngram_join.signatures(grams, edges, percent / 100)
         assert set(signs[rows == 0]) & set(signs[rows == 1]), (size, differ)
-        assert len(set(ngram_join.close_profiles([x.tobytes() for x in ngram_join.profiles(grams, edges)], (percent, 100)))) == 1
+        for bins in (ngram_join.BINS, ngram_join.FINE_BINS):
+            assert len(set(ngram_join.close_profiles([x.tobytes() for x in ngram_join.profiles(grams, edges, bins)], (percent, 100)))) == 1
 
 
 @pytest.mark.parametrize("percent", [80, 90])
@@ -375,6 +376,7 @@ def test_unrelated_texts_share_no_first_digit():
 def test_large_groups_of_similar_texts_are_compared_block_by_block(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 400)
     monkeypatch.setattr(ngram_join, "BLOCK_PROFILES", 6)
+    monkeypatch.setattr(ngram_join, "BLOCK_FINE", 7)
     monkeypatch.setattr(ngram_join, "MOST_SENT", 0)
     rng = np.random.default_rng(13)
     texts, last = [], words(rng, 100, 9000).split()
