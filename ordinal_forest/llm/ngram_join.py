@@ -36,7 +36,9 @@ LEAST_FOR_THIRDS = 16
 #: Bins of a profile, and of a fine one. Counts stop at 255, which only brings profiles closer.
 BINS, FINE_BINS = 128, 4_096
 #: N-grams of sets, and profiles, compared at once; larger groups are compared block by block.
-BLOCK_GRAMS, BLOCK_PROFILES, BLOCK_FINE = 2 << 20, 8_192, 2_048
+BLOCK_GRAMS, BLOCK_PROFILES, BLOCK_FINE = 1 << 20, 8_192, 2_048
+#: Signatures that a task gathers before it sends them on.
+PACKED_SIGNS = 1 << 20
 #: Up to so many sets are sent to every executor to find their texts (50 bytes each); more are found by a shuffled join.
 MOST_SENT = 1_000_000
 #: The same for the references of large components, by their bytes.
@@ -267,6 +269,10 @@ def join_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
                                                   pa.array([x.tobytes() for x in profiles(grams, edges)], pa.binary())], ["doc_id", "n_shingles", "set_id", "content"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(signs: list[np.ndarray], owners: list[np.ndarray]) -> list[pa.RecordBatch]:
+            sign_ = np.concatenate(signs)
+            return packets(0, *bucket_order(sign_, buckets), sign=sign_, owner=np.concatenate(owners)).drop_columns("home").to_batches()
+
         for batch in batches:
             signs, owners, done = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], np.zeros(0, np.int64)
             for _, offsets, data in text_chunks(batch.column("text")):
@@ -279,8 +285,10 @@ def join_similar(docs: DataFrame, words: int = 3, percent: int = 90, key: str =
                 signs.append(sign_[once[row]])
                 owners.append(ids[row[once[row]]])
                 done = np.append(done, ids[once])
-            sign_, owner = np.concatenate(signs), np.concatenate(owners)
-            yield from packets(0, *bucket_order(sign_, buckets), sign=sign_, owner=owner).drop_columns("home").to_batches()
+                if sum(map(len, signs)) >= PACKED_SIGNS:
+                    yield from packed(signs, owners)
+                    signs, owners = signs[:1], owners[:1]
+            yield from packed(signs, owners)
 
     def meet(part: pa.Table) -> pa.Table:
         """Members of each signature's group of two sets or more; the group is named by a hash of its members."""
