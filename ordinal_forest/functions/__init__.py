@@ -6,6 +6,7 @@ from ordinal_forest.functions.text import (
     band_score,
     decimal_value,
     html_escape,
+    html_unescape,
     is_decimal,
     message_field,
     split_drop_trailing,
@@ -20,6 +21,7 @@ __all__ = [
     "band_score",
     "decimal_value",
     "html_escape",
+    "html_unescape",
     "is_decimal",
     "message_field",
     "split_drop_trailing",

@@ -76,6 +76,14 @@ def html_escape(s: Column | str) -> Column:
     return c
 
 
+def html_unescape(s: Column | str) -> Column:
+    """Undo ``html_escape`` once: ``&amp;`` comes last, so an escaped escape is not undone twice."""
+    c = col_of(s)
+    for a, b in (("&quot;", '"'), ("&gt;", ">"), ("&lt;", "<"), ("&amp;", "&")):
+        c = F.replace(c, F.lit(a), F.lit(b))
+    return c
+
+
 def band_score(score: Column | str, edges=(20, 40, 60, 80)) -> Column:
     """Right-closed hazard bands: <=20 -> 1, <=40 -> 2, ... above the last -> 5.
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordinal_forest.functions.text import with_fields
@@ -122,7 +122,8 @@ def scoring_nodes(nodes: DataFrame) -> DataFrame:
     has passed. Only that side of a damaged node is silenced: rows that go to the
     other side still reach their leaf. The result is a complete binary tree per
     forest tree, numbered as a heap, in which ``votes`` tells real leaves from
-    dead ends. Node tables are small, and a task holds one tree at a time.
+    dead ends and ``stored_id`` is the id of the node as saved. Node tables are
+    small, and a task holds one tree at a time.
     """
     n = distinct_nodes(nodes)
     tests = ~F.col("is_leaf") & F.col("split.feature").isNotNull() & F.col("split.threshold").isNotNull()
@@ -138,9 +139,23 @@ def scoring_nodes(nodes: DataFrame) -> DataFrame:
         F.when(follow, place * 2 + 1).alias("right_node_id"),
         F.when(follow, F.col("info_gain")).alias("info_gain"),
         F.coalesce("is_leaf", F.lit(False)).alias("votes"),
+        F.col("node_id").alias("stored_id"),
     )
 
 
+def leaf_numbers(nodes: DataFrame) -> DataFrame:
+    """Which saved leaf each leaf number of a voting forest stands for.
+
+    Spark ML numbers the leaves of a tree from 0 in pre-order (``leafCol``).
+    Returns ``model_name, tree_id, leaf, stored_id`` without dead ends; a damaged
+    tree can reach one saved leaf under several numbers.
+    """
+    walks = scoring_nodes(nodes)
+    leaves = heap_to_preorder(walks).where("is_leaf").select(*NODE_KEY, "id")
+    number = F.row_number().over(Window.partitionBy(*TREE_KEY).orderBy("id")) - 1
+    return leaves.withColumn("leaf", number).join(walks.where("votes").select(*NODE_KEY, "stored_id"), NODE_KEY).select(*TREE_KEY, "leaf", "stored_id")
+
+
 def ml_nodes_to_layout(data: DataFrame, model_name: str) -> DataFrame:
     """The node table of a ``pyspark.ml`` forest (its ``data`` folder) in the layout above."""
     nd = F.col("nodeData")
@@ -195,6 +210,17 @@ def vote(
     return scored.withColumn(prediction, top_class(votes)).drop(tmp_vec, *raws)
 
 
+def leaves_reached(forest, df: DataFrame, features: str, leaves: str = "leaves") -> DataFrame:
+    """Add ``leaves``: for each tree of the forest, in order, the number of the leaf a row reaches."""
+    scored, columns = df.withColumn("_vector", array_to_vector(F.col(features))), []
+    for i, part in enumerate(forest.parts):
+        columns.append(f"_leaves{i}")
+        m = part.copy().setFeaturesCol("_vector").setRawPredictionCol("").setProbabilityCol("").setPredictionCol("")
+        scored = m.setLeafCol(columns[-1]).transform(scored)
+    reached = F.concat(*[vector_to_array(F.col(c)).cast("array<int>") for c in columns])
+    return scored.withColumn(leaves, reached).drop("_vector", *columns)
+
+
 def top_class(votes: str | Column) -> Column:
     """Index of the first largest count, as a double: ties go to the smallest class.
 

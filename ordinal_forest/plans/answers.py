@@ -86,3 +86,44 @@ def high_hazard_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     answers = answered_requests(spark, base_dir).where((F.col("status") == OK) & F.col("prediction").isNotNull() & F.col("client").isNotNull())
     rows = answers.join(fire, "model_name", "left_semi").select("client", "requested_at", "request_id", (F.col("prediction") == HIGHEST_BAND).alias("high"))
     return runs_of(rows, "high")
+
+
+def waiting_by_hour(waits: DataFrame) -> DataFrame:
+    """How many of the spans from ``begin`` until just before ``end`` overlap, hour by hour.
+
+    One row per UTC hour in which a span begins or ends. The running count is
+    taken within each second, then over the seconds of an hour, then over the
+    hours, so no task orders more than the distinct instants of one second.
+    """
+    def moments(column: str, begins: int) -> DataFrame:
+        return waits.select(F.unix_micros(column).alias("at"), F.lit(begins).alias("begins"), F.lit(1 - begins).alias("ends"))
+
+    change = F.sum("begins") - F.sum("ends")
+    instants = moments("begin", 1).unionByName(moments("end", 0)).groupBy("at").agg(F.sum("begins").alias("begins"), F.sum("ends").alias("ends"), change.alias("change"))
+    second = F.floor(F.col("at") / 1_000_000)
+    running = F.sum("change").over(Window.partitionBy("second").orderBy("at"))
+    seconds = instants.withColumn("second", second).withColumn("running", running).groupBy("second").agg(
+        F.sum("begins").alias("begins"), F.sum("ends").alias("ends"), F.sum("change").alias("change"), F.max("running").alias("most"),
+        F.max(F.when(F.col("at") % 3_600_000_000 == 0, True)).alias("opens"))
+
+    def earlier(window) -> F.Column:
+        return F.coalesce(F.sum("change").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    in_hour = seconds.withColumn("hour", F.floor(F.col("second") / 3600))
+    hours = in_hour.withColumn("before", earlier(Window.partitionBy("hour").orderBy("second"))).groupBy("hour").agg(
+        F.sum("begins").alias("n_begun"), F.sum("ends").alias("n_ended"), F.sum("change").alias("change"),
+        # without a change at its first instant, an hour starts with those that waited before it
+        F.greatest(F.max(F.col("before") + F.col("most")), F.when(F.max("opens").isNull(), 0)).alias("most"))
+    counted = hours.withColumn("waiting_before", earlier(Window.orderBy("hour")))
+    return counted.select(F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "n_begun", "n_ended", "waiting_before", (F.col("waiting_before") + F.col("most")).alias("max_waiting"))
+
+
+def answer_backlog_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests that wait for their answer at once, per hour, from first arrival to first answer.
+
+    Requests never answered, or answered before they arrived by the clocks, do not count.
+    """
+    arrived = read_table(spark, base_dir, "score_requests").groupBy("request_id").agg(F.min("received_at").alias("begin"))
+    written = read_table(spark, base_dir, "answer_writes").groupBy("request_id").agg(F.min("written_at").alias("end"))
+    waits = arrived.join(written, "request_id").where(F.col("end") > F.col("begin"))
+    return waiting_by_hour(waits).withColumnsRenamed({"n_begun": "n_arrived", "n_ended": "n_answered"})

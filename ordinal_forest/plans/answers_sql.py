@@ -35,3 +35,19 @@ SELECT first(request_id ORDER BY requested_at, request_id) AS first_request_id,
        max(requested_at) AS ended_at, CAST(count(*) AS BIGINT) AS n_requests
 FROM g WHERE high GROUP BY client, run
 """
+
+ANSWER_BACKLOG_HOURLY_SQL = """
+WITH r AS (SELECT request_id, min(received_at) AS a FROM score_requests GROUP BY ALL),
+w AS (SELECT request_id, min(written_at) AS b FROM answer_writes GROUP BY ALL),
+s AS (SELECT epoch_us(a) AS a, epoch_us(b) AS b FROM r JOIN w USING (request_id) WHERE b > a),
+hours AS (SELECT DISTINCT unnest([a // 3600000000, b // 3600000000]) AS h FROM s),
+moments AS (SELECT a AS t, 1 AS d FROM s UNION ALL SELECT b, -1 FROM s UNION ALL SELECT h * 3600000000, 0 FROM hours),
+waiting AS (SELECT t, sum(sum(d)) OVER (ORDER BY t) AS n FROM moments GROUP BY t),
+peaks AS (SELECT t // 3600000000 AS h, max(n) AS n FROM waiting GROUP BY ALL)
+SELECT make_timestamptz(h * 3600000000) AS hour,
+       (SELECT count(*) FROM s WHERE a // 3600000000 = h) AS n_arrived,
+       (SELECT count(*) FROM s WHERE b // 3600000000 = h) AS n_answered,
+       (SELECT count(*) FROM s WHERE a < h * 3600000000 AND b >= h * 3600000000) AS waiting_before,
+       CAST(n AS BIGINT) AS max_waiting
+FROM peaks
+"""

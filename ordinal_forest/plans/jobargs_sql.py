@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the command-line submission jobs."""
 
+from ordinal_forest.plans.telemetry_sql import KV
+
 INT_OK = "(regexp_matches({v}, '\\A[+-]?[0-9]+\\z') AND TRY_CAST({v} AS HUGEINT) BETWEEN -2147483648 AND 2147483647)"
 
 
@@ -67,3 +69,16 @@ SELECT num_classes, num_trees, max_depth, max_bins, CAST(count(*) AS BIGINT) AS
        CAST(count(*) FILTER (WHERE defaulted) AS BIGINT) AS n_defaulted
 FROM res WHERE status = 'ok' AND coalesce(save_forest, '') <> '' GROUP BY ALL
 """
+
+SUBMISSION_OUTCOMES_SQL = "WITH " + RESOLVED + """,
+runs AS (SELECT DISTINCT submission_id, user_name, submitted_at,
+                CASE c WHEN 'loadForest' THEN 'predict' WHEN 'saveForest' THEN 'train' ELSE 'convert' END AS job
+         FROM (SELECT *, unnest(commands) AS c FROM res WHERE status = 'ok')),
+reports AS (WITH """ + KV + """ SELECT event_id, user_name, job, coalesce(sent_at, received_at) AS at, status FROM msgkv),
+owned AS (SELECT p.event_id, p.job, p.at, p.status, arg_max(r.submission_id, (r.submitted_at, r.submission_id)) AS submission_id
+          FROM reports p JOIN runs r ON r.user_name = p.user_name AND r.job = p.job AND r.submitted_at <= p.at GROUP BY ALL)
+SELECT r.submission_id, r.job,
+       CASE WHEN count(o.event_id) = 0 THEN 'unreported' WHEN bool_or(o.status = 'failed') THEN 'failed' ELSE 'reported' END AS outcome,
+       count(o.event_id) AS n_reports, min(o.at) AS first_report_at
+FROM runs r LEFT JOIN owned o ON o.submission_id = r.submission_id AND o.job = r.job GROUP BY r.submission_id, r.job
+"""

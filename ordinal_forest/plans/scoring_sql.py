@@ -120,7 +120,7 @@ FROM scored GROUP BY dataset
 """
 
 
-def _obs_scored(model: str, kind_filter: str) -> str:
+def obs_scored(model: str, kind_filter: str) -> str:
     return "WITH " + PARSED_LINES + """,
 num AS (SELECT * FROM parsed WHERE status = 'ok' """ + kind_filter + """
           AND coalesce(list_bool_and(list_transform(tokens, lambda x: regexp_matches(x, '""" + DECIMAL_RE + """'))),
@@ -132,11 +132,11 @@ scored AS (SELECT n.*, p.prediction FROM num n LEFT JOIN pred p ON p.row_id = n.
 """
 
 
-CLASSIFY_OBSERVATION_LINES_SQL = _obs_scored(M, "") + """
+CLASSIFY_OBSERVATION_LINES_SQL = obs_scored(M, "") + """
 SELECT line_id, batch, kind, n_features, prediction FROM scored
 """
 
-EVALUATE_FOREST_ON_UPLOADS_SQL = _obs_scored(M, "AND kind = 'fire'") + """,
+EVALUATE_FOREST_ON_UPLOADS_SQL = obs_scored(M, "AND kind = 'fire'") + """,
 lab AS (SELECT batch, prediction, CAST(""" + BAND.format(t="target") + """ AS DOUBLE) AS label FROM scored)
 SELECT batch, CAST(count(*) AS BIGINT) AS n_lines,
        CAST(count(*) FILTER (WHERE prediction <> label) AS BIGINT) AS n_wrong,

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordinal_forest.functions import unix_day
+from ordinal_forest.functions import html_unescape, unix_day
 from ordinal_forest.functions.time import seconds_between
 from ordinal_forest.operators.eventlog import format_log_events, training_runs, with_message_fields
 from ordinal_forest.plans.common import materialize
 from ordinal_forest.sources.tables import new_output_path, read_table
 
+#: How a record of a log file begins: the time, without a leading zero in its hour, and an arrow.
+RECORD_START = r"(1?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])-> "
+
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "log_events")
@@ -128,3 +131,51 @@ def run_reports_vs_model_catalog(spark: SparkSession, base_dir: str) -> DataFram
     return models.join(per_ds, "dataset").select(
         "model_name", "dataset", "n_runs", "min_total_error", "max_total_error", "last_run_at"
     )
+
+
+def write_log_files(lines: DataFrame, path: str) -> None:
+    """Write log lines as the texts of the endpoint's files, ``<user>_<addr>_<yyyy-MM-dd>.txt``.
+
+    A table of ``file, block, text`` holds them, since a folder or object for
+    every user, address and day would be far too many. A block is what a file
+    received in one minute, so a busy file is written and read by many tasks; its
+    text is that of its blocks, in order.
+    """
+    name = F.concat("user", F.lit("_"), "addr", F.lit("_"), F.date_format("day", "yyyy-MM-dd"), F.lit(".txt"))
+    minute = F.floor(F.unix_seconds("received_at") / 60)
+    blocks = lines.groupBy(name.alias("file"), minute.alias("block")).agg(F.array_sort(F.collect_list(F.struct("received_at", "event_id", "line"))).alias("lines"))
+    blocks.select("file", "block", F.concat(F.array_join("lines.line", "\n"), F.lit("\n")).alias("text")).write.parquet(path)
+
+
+def scan_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The endpoint's own text files at ``path`` as ``file, block, text``, one block each."""
+    return spark.read.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file"), F.lit(0).cast("long").alias("block"), F.col("value").alias("text"))
+
+
+def log_records(files: DataFrame) -> DataFrame:
+    """Recover telemetry messages from ``file, block, text``, where blocks end with a record.
+
+    A record runs from a line that begins with a time and an arrow to the next
+    such line, so messages may span lines. Text before a file's first record is
+    left out.
+    """
+    pieces = F.filter(F.split("text", rf"(?<=\n)(?={RECORD_START})"), lambda p: p.rlike(rf"\A{RECORD_START}"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # texts stay out of the window over a whole file
+    counts = files.select("file", "block", F.size(pieces).alias("n")).select("file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    records = files.select("file", "block", F.posexplode(pieces).alias("i", "piece")).join(counts, ["file", "block"])
+    name, clock = r"(?s)\A(.*)_([^_]*)_([^_]*)\.txt\z", rf"\A{RECORD_START}"
+    day = F.unix_date(F.regexp_extract("file", name, 3).cast("date"))
+    hours, minutes, seconds = (F.regexp_extract("piece", clock, g).cast("long") for g in (1, 2, 3))
+    msg = F.regexp_replace(F.regexp_replace("piece", clock, ""), r"\n\z", "")
+    return records.select(
+        "file", (F.col("before") + F.col("i") + 1).alias("record_no"), html_unescape(F.regexp_extract("file", name, 1)).alias("user_name"),
+        F.regexp_extract("file", name, 2).alias("addr"), F.timestamp_seconds(day.cast("long") * 86400 + hours * 3600 + minutes * 60 + seconds).alias("logged_at"),
+        html_unescape(msg).alias("msg"))
+
+
+def read_log_files(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the endpoint's log files, then read every message back from their names and text alone."""
+    path = path or new_output_path(spark, "log_files")
+    write_log_files(format_log_events(_events(spark, base_dir)), path)
+    return log_records(spark.read.parquet(path))

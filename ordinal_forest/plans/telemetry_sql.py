@@ -97,3 +97,11 @@ SELECT m.model_name, m.dataset, CAST(count(*) AS BIGINT) AS n_runs, min(total_er
        max(total_error) AS max_total_error, max(received_at) AS last_run_at
 FROM forest_models m JOIN runs r ON r.dataset = m.dataset GROUP BY m.model_name, m.dataset
 """
+
+READ_LOG_FILES_SQL = "WITH " + LINES + """,
+named AS (SELECT k."user" || '_' || k.addr || '_' || strftime(k.day, '%Y-%m-%d') || '.txt' AS file, e.*
+          FROM kept k JOIN log_events e USING (event_id))
+SELECT file, row_number() OVER (PARTITION BY file ORDER BY received_at, event_id) AS record_no, user_name, remote_addr AS addr,
+       date_trunc('second', received_at) AS logged_at, msg
+FROM named
+"""

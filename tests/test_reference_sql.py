@@ -11,7 +11,7 @@ import pytest
 
 from ordinal_forest.plans.oracle_check import compare, run_sql
 
-MODULES = ["observations", "libsvm", "scoring", "requests", "telemetry", "jobargs", "forests", "answers", "drift", "refresh"]
+MODULES = ["observations", "libsvm", "scoring", "requests", "telemetry", "jobargs", "forests", "answers", "drift", "refresh", "renewal"]
 
 
 def _cases():
