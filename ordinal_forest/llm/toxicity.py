@@ -19,9 +19,11 @@ from ordinal_forest.llm.sampling import labelled_texts
 from ordinal_forest.llm.text import ALNUM, LOWER_CODES, SpanHasher, row_sums, text_chunks, whole_text, word_spans
 
 TERM_BITS = 20
-#: Terms the machine looks at: those whose presence differs most between the classes.
-TERMS = 4096
 FACTORS = 8
+#: How far from chance, in standard deviations, a word or a pair of words must be for the machine to look at it.
+TELLING_WORD, TELLING_PAIR = 4.0, 6.0
+#: Words of pairs occur in at least this share of the sampled texts of a class.
+PAIR_SHARE = 0.01
 
 
 @dataclass
@@ -59,18 +61,63 @@ def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("label").slice(first, n), lists], ["label", "terms"])
 
 
+def deviation(held: np.ndarray, toxic: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """How far ``toxic`` of ``held`` texts are from the ``expected`` number, about in standard deviations."""
+    clean = held - toxic
+    likelihood = toxic * np.log(np.maximum(toxic, 1) / np.maximum(expected, 1e-9)) + clean * np.log(np.maximum(clean, 1) / np.maximum(held - expected, 1e-9))
+    return np.sqrt(2 * np.maximum(likelihood, 0))
+
+
+def pair_terms(terms: np.ndarray, rows: np.ndarray, labels: np.ndarray, block: int = 1024) -> np.ndarray:
+    """Terms that tell the classes apart in company of another term, whatever they do alone.
+
+    A pair counts if its texts are toxic far more or less often than its two
+    terms' own log odds add up to. All pairs of sufficiently common terms are
+    counted, a block of terms at a time; their number is bounded by the length
+    of the texts, not by how many there are.
+    """
+    n, positive = len(labels), labels.sum()
+    held, toxic = np.bincount(terms, minlength=1 << TERM_BITS), np.bincount(terms, labels[rows], 1 << TERM_BITS)
+    common = np.flatnonzero((held >= 10) & ((toxic >= PAIR_SHARE * positive) & (toxic > 0) | (held - toxic >= PAIR_SHARE * (n - positive))))
+    column = np.full(1 << TERM_BITS, -1, np.int32)
+    column[common] = np.arange(len(common))
+    columns, own_rows = column[terms], rows[column[terms] >= 0]
+    columns = columns[columns >= 0]
+    order = np.argsort(own_rows, kind="stable")
+    columns, own_rows = columns[order], own_rows[order]
+    odds = np.log((toxic[common] + 0.5) / (held[common] - toxic[common] + 0.5))
+    base = np.log((positive + 0.5) / (n - positive + 0.5))
+    found = np.zeros(len(common), bool)
+    for begin in range(0, len(common), block):
+        # each pair once: a block meets itself and the terms after it
+        both = np.zeros((2, min(block, len(common) - begin), len(common) - begin), np.float32)
+        for first in range(0, n, 2_000):
+            lo, hi = np.searchsorted(own_rows, [first, first + 2_000])
+            here = np.zeros((min(2_000, n - first), len(common) - begin), np.float32)
+            later = columns[lo:hi] >= begin
+            here[own_rows[lo:hi][later] - first, columns[lo:hi][later] - begin] = 1
+            mine = here[:, :block].T
+            both[0] += mine @ here
+            both[1] += (mine * labels[first:first + 2_000].astype(np.float32)) @ here
+        one, other = np.nonzero(np.triu(both[0] >= 10, 1))
+        together, bad = both[0, one, other], both[1, one, other]
+        one, other = one + begin, other + begin
+        far = deviation(together, bad, together / (1 + np.exp(base - odds[one] - odds[other]))) > TELLING_PAIR
+        found[one[far]] = found[other[far]] = True
+    return common[found]
+
+
 def train_machine(terms: np.ndarray, rows: np.ndarray, labels: np.ndarray, steps: int = 400, batch: int = 2_000,
                   rate: float = 0.05, decay: float = 1e-4, seed: int = 7) -> FactorizationMachine:
-    """Fit the machine with Adam steps on logistic loss over small batches of rows."""
+    """Fit the machine with Adam steps on logistic loss over small batches of rows.
+
+    It looks at the terms that tell the classes apart, alone or in a pair.
+    """
     n, positive = len(labels), labels.sum()
     held = np.bincount(terms, minlength=1 << TERM_BITS)
     toxic = np.bincount(terms, labels[rows], 1 << TERM_BITS)
-    expected = held * positive / max(n, 1)
-    likelihood = toxic * np.log(np.maximum(toxic, 1) / np.maximum(expected, 1e-9)) + (held - toxic) * np.log(
-        np.maximum(held - toxic, 1) / np.maximum(held - expected, 1e-9))
-    strength = np.where(held >= 3, np.sqrt(2 * np.maximum(likelihood, 0)), 0.0)
-    chosen = np.argsort(-strength, kind="stable")[:TERMS]
-    chosen = chosen[strength[chosen] > 4.0]
+    alone = np.flatnonzero((held >= 3) & (deviation(held, toxic, held * positive / max(n, 1)) > TELLING_WORD))
+    chosen = np.union1d(alone, pair_terms(terms, rows, labels))
     slot = np.full(1 << TERM_BITS, -1, np.int32)
     slot[chosen] = np.arange(len(chosen))
     rng = np.random.default_rng(seed)
@@ -132,8 +179,8 @@ def score_toxicity(docs: DataFrame, machine: FactorizationMachine, key: str = "d
                 starts, ends, rows = word_spans(data, offsets, ALNUM)
                 slots = machine.slot[(SpanHasher(data, LOWER_CODES)(starts, ends) >> np.uint64(64 - TERM_BITS)).astype(np.int64)]
                 rows, slots = rows[slots >= 0], slots[slots >= 0].astype(np.int64)
-                both = np.unique(rows * TERMS + slots)
-                logit, _ = machine.logits(both % TERMS, both // TERMS, n)
+                both = np.unique(rows * len(machine.weight) + slots)
+                logit, _ = machine.logits(both % len(machine.weight), both // len(machine.weight), n)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, n), pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))],
                                                  ["doc_id", "score"])
 

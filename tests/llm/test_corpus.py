@@ -310,6 +310,19 @@ def test_pairs_carry_weight_that_words_lack():
     assert logit[0] < 0 and logit[1] < 0 < logit[2]
 
 
+def test_pairs_of_words_that_tell_nothing_alone():
+    """Made-up rule: toxic if both words occur or neither does, among words that occur by chance."""
+    has = np.random.default_rng(3).random((8000, 40)) < np.r_[0.5, 0.5, np.full(38, 0.2)]
+    toxic = has[:, 0] == has[:, 1]
+    rows, terms = np.nonzero(has)
+    seen = rows < 6000
+    assert set(toxicity.pair_terms(terms[seen], rows[seen], toxic[:6000].astype(float), block=16)) == {0, 1}
+    machine = toxicity.train_machine(terms[seen], rows[seen], toxic[:6000].astype(float), steps=800)
+    slots = machine.slot[terms[~seen]]
+    logit, _ = machine.logits(slots[slots >= 0], rows[~seen][slots >= 0] - 6000, 2000)
+    assert ((logit > 0) == toxic[6000:]).mean() > 0.99
+
+
 def test_quality_on_held_out_rows(spark):
     docs, labels = labelled(spark)
     model = quality.fit_quality(docs, labels.where("doc_id < 300").withColumn("flag", 1 - F.col("flag")), "flag")
