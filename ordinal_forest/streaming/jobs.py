@@ -9,8 +9,9 @@ restart at any point neither loses nor repeats output:
 * ``foreachBatch`` writers put each micro-batch in a folder named by its
   batch id (epoch); a batch replayed after a restart rewrites only the folder
   that the same job wrote for that epoch before, so it replaces its own output;
-* repeated deliveries are dropped with ``dropDuplicates`` on the key, whose
-  state lives in the checkpoint.
+* repeated deliveries are recognised from state kept per key in the checkpoint,
+  so no micro-batch reads what earlier ones wrote. The state lives in RocksDB,
+  on the executors' disks, and may outgrow their memory.
 
 ``run_until_caught_up`` processes everything available and stops, which is
 how a scheduled job drains a landing folder; the same builders run
@@ -21,10 +22,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ordinal_forest.functions import band_score, hour_start, unix_day
@@ -36,7 +36,7 @@ from ordinal_forest.operators.requests import parse_request_data, request_status
 from ordinal_forest.sources.models import Forest
 
 
-def landing_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """Parquet files of a landing folder as a stream, oldest files first."""
     return (
         spark.readStream.schema(schema)
@@ -45,6 +45,21 @@ def landing_stream(spark: SparkSession, source_dir: str, schema: StructType, fil
     )
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def start_query(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool, path: str | None = None) -> StreamingQuery:
+    """Start a query that keeps its state in RocksDB; the session's own choice of state store stays as it was."""
+    spark = SparkSession.active()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        writer = writer.option("checkpointLocation", checkpoint_dir)
+        return (writer.trigger(availableNow=True) if available_now else writer).start(path)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its source, raising its error if any."""
     query.awaitTermination()
@@ -52,12 +67,12 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _batch_writer(out_dir: str, fn):
-    """A foreachBatch function writing fn(batch_df) under out_dir/<name>/epoch=<id>, replacing a replay."""
+def _batch_writer(out_dir: str, fn, rows=lambda batch: batch):
+    """A foreachBatch function writing fn(rows(batch)) under out_dir/<name>/epoch=<id>, replacing a replay."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         # the micro-batch feeds several branches and outputs: compute it once
-        df.persist()
+        df = rows(df).persist()
         try:
             for name, part in fn(df).items():
                 part.write.mode("overwrite").parquet(f"{out_dir}/{name}/epoch={batch_id}")
@@ -87,21 +102,25 @@ def answer_batch(batch: DataFrame, models: DataFrame, forests: dict[str, Forest]
     return reduce(DataFrame.unionByName, parts)
 
 
-def first_deliveries(batch: DataFrame, key: str, order_col: str, ledger_dir: str, epoch: int) -> DataFrame:
-    """Rows of a micro-batch that are the first delivery of their key.
+def requests_seen(stream: DataFrame, key: str, order_col: str) -> DataFrame:
+    """Each key's first row, from its earliest delivery by ``order_col``, and when the stream had the key.
 
-    Within the batch the earliest ``order_col`` wins; keys already recorded in
-    the ledger by earlier epochs are dropped. Only epochs before this one are
-    consulted, so a replayed epoch sees the same history and writes the same
-    rows again into its own folder.
+    For output mode ``update``: a micro-batch gives the keys that it holds, with
+    the times of the first and the last micro-batch that held them.
     """
-    cols = [c for c in batch.columns if c != key]
-    firsts = batch.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(order_col)).alias("_f")).select(key, "_f.*")
-    try:
-        seen = batch.sparkSession.read.parquet(ledger_dir).filter(F.col("epoch") < epoch).select(key)
-    except AnalysisException:  # no ledger folder yet: nothing was recorded before this epoch
-        return firsts
-    return firsts.join(seen, key, "left_anti")
+    rest = [c for c in stream.columns if c != key]
+    return stream.withColumn("_batch_at", F.current_timestamp()).groupBy(key).agg(
+        F.min_by(F.struct(*rest), F.col(order_col)).alias("_first"), F.min("_batch_at").alias("_from"), F.max("_batch_at").alias("_to"))
+
+
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """The rows of a micro-batch of ``requests_seen`` whose key no earlier one held.
+
+    Spark logs a micro-batch's time, so a replay after a restart gives the same rows.
+    They are dealt anew: Spark cannot cache rows still in the order of the stream's key.
+    """
+    key = batch.columns[0]
+    return batch.where("_from = _to").select(key, "_first.*").repartition(key)
 
 
 def start_request_scoring(spark: SparkSession, source_dir: str, schema: StructType, models: DataFrame,
@@ -109,28 +128,13 @@ def start_request_scoring(spark: SparkSession, source_dir: str, schema: StructTy
                           available_now: bool = True) -> StreamingQuery:
     """Answer each request once, from its earliest delivery, into out_dir/answers.
 
-    The request ids answered so far form a ledger (out_dir/requests, one folder
-    per epoch); each micro-batch answers only ids not in earlier epochs.
     ``models`` is the catalog with ``model_name, width, known``; it is small
     and fixed and is joined to every micro-batch.
     """
     models = models.select("model_name", "width", "known")
-    ledger = f"{out_dir}/requests"
-
-    def write(df: DataFrame, epoch: int) -> None:
-        df.persist()
-        try:
-            firsts = first_deliveries(df, "request_id", "received_at", ledger, epoch).persist()
-            answer_batch(firsts, models, forests).write.mode("overwrite").parquet(f"{out_dir}/answers/epoch={epoch}")
-            firsts.select("request_id").write.mode("overwrite").parquet(f"{ledger}/epoch={epoch}")
-            firsts.unpersist()
-        finally:
-            df.unpersist()
-
-    w = landing_stream(spark, source_dir, schema).writeStream.foreachBatch(write).option(
-        "checkpointLocation", checkpoint_dir)
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    seen = requests_seen(landing_stream(spark, source_dir, schema), "request_id", "received_at")
+    write = _batch_writer(out_dir, lambda firsts: {"answers": answer_batch(firsts, models, forests)}, first_deliveries)
+    return start_query(seen.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, available_now)
 
 
 def read_answers(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -144,22 +148,15 @@ def start_log_receiver(spark: SparkSession, source_dir: str, schema: StructType,
                        checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append escaped log lines, partitioned by day, exactly once (file sink manifest)."""
     lines = format_log_events(landing_stream(spark, source_dir, schema)).drop("received_at")
-    w = (
-        lines.writeStream.format("parquet")
-        .partitionBy("day")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start(log_dir)
+    return start_query(lines.writeStream.format("parquet").partitionBy("day").outputMode("append"), checkpoint_dir, available_now, log_dir)
 
 
 def start_hourly_user_counts(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
                              checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Events per UTC hour of arrival and user, for events the endpoint keeps.
 
-    The running counts live in the state store; every micro-batch replaces the
-    published snapshot, so late events simply update their own hour.
+    The running counts live in the state store. A micro-batch writes only the
+    counts that it changed, so a late event writes one row for its own hour.
     """
     ev = landing_stream(spark, source_dir, schema).filter(
         F.col("user_name").isNotNull() & F.col("msg").isNotNull()
@@ -167,13 +164,13 @@ def start_hourly_user_counts(spark: SparkSession, source_dir: str, schema: Struc
     counts = ev.groupBy(hour_start("received_at").alias("window_start"), "user_name").agg(
         F.count(F.lit(1)).alias("n_events")
     )
+    write = _batch_writer(out_dir, lambda batch: {"counts": batch})
+    return start_query(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, available_now)
 
-    def publish(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/snapshot/epoch={batch_id}")
 
-    w = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+def hourly_user_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current counts: they only grow, so the largest written for an hour and user is the latest."""
+    return spark.read.parquet(f"{out_dir}/counts").groupBy("window_start", "user_name").agg(F.max("n_events").alias("n_events"))
 
 
 # ---------------------------------------------------------------- requests per hour
@@ -181,22 +178,14 @@ def start_hourly_user_counts(spark: SparkSession, source_dir: str, schema: Struc
 
 def start_hourly_request_counts(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
                                 checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Record each request's earliest delivery once (a ledger, one folder per epoch).
+    """Record each request's earliest delivery once, in out_dir/requests.
 
     ``hourly_request_counts`` then counts distinct requests per UTC hour of
-    request time and model from the ledger, so late repeats never count twice.
+    request time and model, so late repeats never count twice.
     """
-    ledger = f"{out_dir}/requests"
-
-    def write(df: DataFrame, epoch: int) -> None:
-        first_deliveries(df.select("request_id", "model_name", "requested_at", "received_at"),
-                         "request_id", "received_at", ledger, epoch).write.mode("overwrite").parquet(
-            f"{ledger}/epoch={epoch}")
-
-    w = landing_stream(spark, source_dir, schema).writeStream.foreachBatch(write).option(
-        "checkpointLocation", checkpoint_dir)
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    requests = landing_stream(spark, source_dir, schema).select("request_id", "model_name", "requested_at", "received_at")
+    write = _batch_writer(out_dir, lambda firsts: {"requests": firsts}, first_deliveries)
+    return start_query(requests_seen(requests, "request_id", "received_at").writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, available_now)
 
 
 def hourly_request_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -206,13 +195,6 @@ def hourly_request_counts(spark: SparkSession, out_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_requests"))
 
 
-def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest published snapshot (each epoch publishes the complete counts)."""
-    snaps = spark.read.parquet(f"{out_dir}/snapshot")
-    latest = snaps.agg(F.max("epoch")).first()[0]
-    return snaps.filter(F.col("epoch") == latest).drop("epoch")
-
-
 # ---------------------------------------------------------------- observation lines
 
 
@@ -237,11 +219,7 @@ def start_line_conversion(spark: SparkSession, source_dir: str, schema: StructTy
                           checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Convert lines to LibSVM as they land; unparsable lines go to a quarantine table."""
     firsts = landing_stream(spark, source_dir, schema).dropDuplicates(["line_id"])
-    w = firsts.writeStream.foreachBatch(_batch_writer(out_dir, convert_batch)).option(
-        "checkpointLocation", checkpoint_dir
-    )
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    return start_query(firsts.writeStream.foreachBatch(_batch_writer(out_dir, convert_batch)), checkpoint_dir, available_now)
 
 
 def read_conversion(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -259,9 +237,7 @@ def start_line_ledger(spark: SparkSession, source_dir: str, schema: StructType,
     firsts = landing_stream(spark, source_dir, schema).dropDuplicates(["line_id"]).select(
         "line_id", F.col("batch").alias("file"), "landed_at"
     )
-    w = firsts.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
-    w = w.trigger(availableNow=True) if available_now else w
-    return w.start(ledger_dir)
+    return start_query(firsts.writeStream.format("parquet").outputMode("append"), checkpoint_dir, available_now, ledger_dir)
 
 
 def daily_counts_from_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:

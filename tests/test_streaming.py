@@ -4,6 +4,7 @@ midway, the output equals what the batch job computes over the same table."""
 import pytest
 from pyspark.sql import functions as F
 
+from ordinal_forest.functions import hour_start
 from ordinal_forest.plans import observations as ob
 from ordinal_forest.plans import requests as rq
 from ordinal_forest.plans import telemetry as te
@@ -81,3 +82,28 @@ def test_landing_ledger_counts_match_batch(spark, base):
         "batch", F.expr("date_from_unix_date(floor(unix_seconds(first_landed_at) / 86400))").alias("batch_day"),
         "n_lines", "n_late")
     _same(got, batch)
+
+
+def test_hourly_counts_write_only_what_changed(spark, base):
+    ev = spark.read.parquet(f"{base}/log_events.parquet")
+    out, ck = new_output_path(spark, "t_hourly"), new_output_path(spark, "t_ck")
+    _land_and_drain(spark, ev, "received_at", lambda src: sj.start_hourly_user_counts(spark, src, ev.schema, out, ck))
+    kept = ev.where("user_name is not null and msg is not null")
+    _same(sj.hourly_user_counts(spark, out), kept.groupBy(hour_start("received_at").alias("window_start"), "user_name").agg(F.count("*").alias("n_events")))
+    # the events came in order of time, so only the hour at the stop is in both micro-batches
+    hours = spark.read.parquet(f"{out}/counts").groupBy("window_start").agg(F.count_distinct("epoch").alias("n")).where("n > 1")
+    assert hours.count() <= 1
+
+
+def test_first_delivery_wins_and_repeats_stay_out(spark):
+    """Made-up requests: a repeat within a file, one in a later file, and one received earlier but landed later."""
+    landing, out, ck = (new_output_path(spark, kind) for kind in ("t_requests", "t_firsts", "t_ck"))
+    hour = 1_780_000_000 // 3600 * 3600
+    batches = [[(1, "a", 0, 20), (1, "b", 1, 10), (2, "a", 0, 30)], [(1, "c", 2, 40), (3, "c", 2, 50), (2, "c", 2, 5)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame([(r, m, hour + 3600 * h, hour + at) for r, m, h, at in rows], "request_id long, model_name string, requested_at long, received_at long")
+        df = df.withColumns({c: F.timestamp_seconds(c) for c in ("requested_at", "received_at")})
+        df.write.parquet(f"{landing}/part{i}")
+        sj.run_until_caught_up(sj.start_hourly_request_counts(spark, f"{landing}/*", df.schema, out, ck))
+    got = {(int(r.window_start.timestamp() - hour) // 3600, r.model_name, r.n_requests) for r in sj.hourly_request_counts(spark, out).collect()}
+    assert got == {(1, "b", 1), (0, "a", 1), (2, "c", 1)}
