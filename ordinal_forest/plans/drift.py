@@ -6,36 +6,61 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordinal_forest.operators.libsvm import valid_libsvm
+from ordinal_forest.plans.common import materialize
 from ordinal_forest.sources.tables import read_table
 
 
 def value_counts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid lines per file, and how often each file writes each value at each index."""
-    valid = valid_libsvm(lines).select("dataset", "indices", "values")
-    written = valid.select("dataset", F.explode(F.arrays_zip("indices", "values")).alias("item"))
-    counts = written.groupBy("dataset", F.col("item.indices").alias("index"), (F.col("item.values") + 0.0).alias("value")).agg(F.count("*").alias("n"))
-    return valid.groupBy("dataset").agg(F.count("*").alias("n_lines")), counts
+    """Valid lines per file, and how often each file writes each value at each index.
+
+    Lines are parsed once: each also counts as a value at index 0, which no line can write.
+    """
+    valid = valid_libsvm(lines).select("dataset", F.arrays_zip("indices", "values").alias("items"))
+    line = F.array(F.struct(F.lit(0).alias("indices"), F.lit(0.0).alias("values")))
+    written = valid.select("dataset", F.explode(F.concat("items", line)).alias("item"))
+    counts = materialize(lines.sparkSession, written.groupBy("dataset", F.col("item.indices").alias("index"), (F.col("item.values") + 0.0).alias("value")).agg(F.count("*").alias("n")), "value_counts")
+    return counts.where("index = 0").select("dataset", F.col("n").alias("n_lines")), counts.where("index > 0")
+
+
+def _steps(counts: DataFrame, files: DataFrame, also: DataFrame, name: str) -> DataFrame:
+    """Lines of each file up to and below each of its values, per index.
+
+    ``files`` has ``name`` and ``n_lines``. Lines that do not write an index have
+    0 there. ``also`` has further values at which a file is wanted.
+    """
+    key = [name, "index"]
+    written = counts.groupBy(*key).agg(F.sum("n").alias("written"))
+    wanted = also.select(*key).distinct().join(written, key, "full").join(files, name)
+    rest = wanted.select(*key, F.lit(0.0).alias("value"), (F.col("n_lines") - F.coalesce("written", F.lit(0))).alias("n"), F.coalesce("written", F.lit(0)).alias("written"))
+    none = F.lit(0).cast("long")
+    steps = counts.select(*key, "value", "n", none.alias("written")).unionByName(rest).unionByName(also.select(*key, "value", none.alias("n"), none.alias("written")))
+    steps = steps.groupBy(*key, "value").agg(F.sum("n").alias("n"), F.sum("written").alias("written"))
+    upto = F.sum("n").over(Window.partitionBy(*key).orderBy("value"))
+    return steps.select(*key, "value", "written", upto.alias("upto"), (upto - F.col("n")).alias("below"))
 
 
 def largest_distance(pairs: DataFrame, counts: DataFrame, training_counts: DataFrame) -> DataFrame:
     """The largest difference between the cumulative shares of two files' values, per index.
 
     ``pairs`` names the files to compare (``dataset``, ``training``) and their
-    lines. Values are counted before files meet, so the work grows with distinct
-    values. Lines that do not write an index have 0 there: they are those left
-    over once the written ones are subtracted, and are never made into rows.
+    lines. Between two neighbouring values of a file its own share stands still
+    while that of the training file only rises, so they differ most at a value of
+    the file or just below one. Each training file is therefore summed up once,
+    over the distinct values of all files, and looked up there; its values are
+    not repeated for every file.
     """
-    key, zero = ["training", "dataset", "index"], F.lit(0).cast("long")
-    today = pairs.join(counts, "dataset").select(*key, "value", F.col("n").alias("here"), zero.alias("there"))
-    then = pairs.join(training_counts.withColumnRenamed("dataset", "training"), "training").select(*key, "value", zero.alias("here"), F.col("n").alias("there"))
-    written = today.unionByName(then).groupBy(*key, "value").agg(F.sum("here").alias("here"), F.sum("there").alias("there"))
-    absent = written.groupBy(*key).agg(F.sum("here").alias("here"), F.sum("there").alias("there")).join(pairs, ["training", "dataset"]).select(
-        *key, F.lit(0.0).alias("value"), (F.col("n_lines") - F.col("here")).alias("here"), (F.col("n_training_lines") - F.col("there")).alias("there"))
-    whole = written.unionByName(absent).groupBy(*key, "value").agg(F.sum("here").alias("here"), F.sum("there").alias("there"))
-    upto = Window.partitionBy(*key).orderBy("value")
-    summed = whole.select(*key, F.sum("here").over(upto).alias("here"), F.sum("there").over(upto).alias("there")).join(pairs, ["training", "dataset"])
-    gap = F.abs(F.col("here") / F.col("n_lines") - F.col("there") / F.col("n_training_lines"))
-    return summed.groupBy(*key, "n_lines", "n_training_lines").agg(F.max(gap).alias("drift"))
+    training_counts = training_counts.withColumnRenamed("dataset", "training")
+    files = pairs.select("dataset", "n_lines").distinct()
+    trained = pairs.select("training", F.col("n_training_lines").alias("n_lines")).distinct()
+    only_there = training_counts.join(trained, "training", "left_semi").select("index").distinct().crossJoin(files.select("dataset"))
+    own = _steps(counts.join(files, "dataset", "left_semi"), files, only_there.select("dataset", "index", F.lit(0.0).alias("value")), "dataset")
+    values = own.select("index", "value").distinct().crossJoin(trained.select("training"))
+    then = _steps(training_counts.join(trained, "training", "left_semi"), trained, values, "training")
+    then = then.select("training", "index", "value", F.col("written").alias("t_written"), F.col("upto").alias("t_upto"), F.col("below").alias("t_below"))
+    met = own.join(pairs, "dataset").join(then, ["training", "index", "value"])
+    gaps = [F.abs(F.col(mine) / F.col("n_lines") - F.col(theirs) / F.col("n_training_lines")) for mine, theirs in (("upto", "t_upto"), ("below", "t_below"))]
+    found = met.groupBy("training", "dataset", "index", "n_lines", "n_training_lines").agg(F.max(F.greatest(*gaps)).alias("drift"), F.max(F.col("written") + F.col("t_written")).alias("written"))
+    return found.where("written > 0").drop("written")
 
 
 def dataset_drift_vs_training(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -100,3 +100,24 @@ def test_drift_counts_absent_zeros(spark):
     found = {r["index"]: round(r.drift, 9) for r in drift.largest_distance(pairs, counts, training).collect()}
     # index 1: 0, 0, 5 against 0, 0, 5, 6; index 2: -1, 0, 0 against zeros; index 3: zeros against 0, 0, 1, 1
     assert found == {1: 0.25, 2: round(1 / 3, 9), 3: 0.5}
+
+
+def rows_made(plan):
+    """Rows that each step of a finished query gave out."""
+    made, kind = plan.metrics().get("numOutputRows"), plan.getClass().getSimpleName()
+    yield made.get().value() if made.isDefined() else 0
+    inner = plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan() if kind.endswith("QueryStageExec") else None
+    for part in [inner] if inner else [plan.children().apply(i) for i in range(plan.children().size())]:
+        yield from rows_made(part)
+
+
+def test_drift_does_not_repeat_training_values_for_every_file(spark):
+    def table(files, values):
+        return spark.range(files * values).select(F.concat(F.lit("f"), F.col("id") % files).alias("dataset"), F.concat(F.lit("1 1:"), F.floor(F.col("id") / files)).alias("value"))
+
+    (n, counts), (t, training) = drift.value_counts(table(50, 2)), drift.value_counts(table(1, 1000))
+    pairs = n.crossJoin(t.select(F.col("dataset").alias("training"), F.col("n_lines").alias("n_training_lines")))
+    found = drift.largest_distance(pairs, counts, training)
+    rows = found.collect()
+    assert len(rows) == 50 and {(r["index"], round(r.drift, 9)) for r in rows} == {(1, 0.998)}
+    assert max(rows_made(found._jdf.queryExecution().executedPlan())) < 10_000  # 50 files times 1,000 training values are 50,000
