@@ -351,6 +351,18 @@ def test_language_model_is_a_distribution_and_beats_single_words(spark):
     assert language_model.score_documents(empty(spark), F.lit(True)).count() == 0
 
 
+def test_contexts_come_from_every_learning_text(spark, monkeypatch):
+    heads = []
+    monkeypatch.setattr(language_model, "common_words", lambda texts, found=language_model.common_words: heads.append(found(texts)) or heads[-1])
+    # made-up texts: "rare" is one word in 500 and so never a context, "often" is exactly one in a hundred
+    docs = spark.range(6_000).select(F.col("id").alias("doc_id"), F.concat_ws(
+        " ", *[F.concat(F.lit("w"), (F.col("id") * 10 + i) % 997) for i in range(9)],
+        F.when(F.col("id") % 10 == 0, "often").when(F.col("id") % 50 == 1, "rare").otherwise(F.concat(F.lit("x"), F.col("id") % 499))).alias("text"))
+    language_model.score_documents(docs, F.lit(True))
+    data = np.frombuffer(b"often", np.uint8)
+    assert heads[0].tolist() == SpanHasher(data, language_model.LOWER_CODES)(np.array([0]), np.array([5])).tolist()
+
+
 def test_word_counts_beyond_32_bits():
     key, often = np.array([640], np.uint64).tobytes(), np.array([3_000_000_000], np.uint32).tobytes()
     merged = language_model.merge_counts(pa.table({"home": [0, 1], "bucket": [0, 0], "keys": [key, key], "n": [often, often]}))
