@@ -64,3 +64,18 @@ def test_line_keys_do_not_depend_on_the_path(spark):
         spark.createDataFrame([("1 1:2",), ("2 1:3",)], "value string").write.text(path)
         keys.append({r.line_id for r in keyed_lines(scan_text(spark, path)).collect()})
     assert keys[0] == keys[1]
+
+
+def test_loading_a_forest_takes_few_tasks(spark, small):
+    """Node tables are small, so a session with many shuffle partitions must not make many tasks of them."""
+    before, tracker = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.statusTracker()
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    spark.sparkContext.setJobGroup("load one forest", "load one forest")
+    try:
+        load_given_forests(spark, read_table(spark, small, "forest_nodes"), None, ["fire_default_v1"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("load one forest")]
+    stages = [tracker.getStageInfo(s) for job in jobs if job for s in job.stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 150
