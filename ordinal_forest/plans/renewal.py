@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from ordinal_forest.functions import band_score
 from ordinal_forest.operators.forest import distinct_nodes, leaf_numbers, leaves_reached, pad_to, vote
+from ordinal_forest.operators.growing import Growth, grow_forests
 from ordinal_forest.operators.metrics import is_far, is_wrong
 from ordinal_forest.operators.split import in_test_side
-from ordinal_forest.operators.training import ForestSettings, fit_forest, save_and_vote
+from ordinal_forest.operators.training import ForestSettings, save_grown_and_vote
 from ordinal_forest.plans.scoring import DEFAULT_MODEL, given_forest, numeric_observations
 from ordinal_forest.plans.training import labelled_rows
 from ordinal_forest.sources.files import current_run_folder, publish_run
@@ -51,16 +52,16 @@ def promote_retrained_forest(spark: SparkSession, base_dir: str, model: str = DE
 
     lines, file_width = labelled_rows(spark, base_dir, settings.num_classes, dataset=saved["dataset"])
     uploads = fire_uploads(spark, base_dir).withColumn("test", in_test_side("line_id", seed))
-    # a few rows are far wider than the rest, so rows are kept as they came and padded on the way to a forest
+    # a few rows are far wider than the rest, so rows are kept as they came
     rows = lines.select("line_id", "label", "features", F.lit(True).alias("from_file"), F.lit(False).alias("test")).unionByName(
         uploads.withColumn("from_file", F.lit(False))).persist()
     try:
         n = rows.agg(F.count_if("from_file").alias("file"), F.count_if(~F.col("from_file")).alias("uploaded"), F.max(F.size("features")).alias("width")).first()
         width = max(int(n["width"] or 0), file_width)
-        fitted = fit_forest(rows.where("not test").withColumn("features", pad_to("features", width)), settings)
+        grown = grow_forests(rows.where("not test").withColumn("part", F.lit(0)), [Growth(settings)])[0]
         folder = new_run_folder(registry)
-        _, new = save_and_vote(spark, fitted, settings, width, folder, model)
-        judged = rows.where("test").withColumn("features", pad_to("features", max(width, current.width)))
+        _, new = save_grown_and_vote(spark, grown, width, folder, model)
+        judged = rows.where("test").withColumn("features", pad_to("features", max(new.width, current.width)))
         judged = vote(new, vote(current, judged, "features", "current_votes", "current"), "features", "new_votes", "new")
         m = judged.agg(F.count("*").alias("n_test"), *[F.count_if(test("label", who)).alias(f"{who}_{name}")
                        for who in ("current", "new") for name, test in (("wrong", is_wrong), ("far", is_far))]).first()
