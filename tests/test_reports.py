@@ -1,13 +1,18 @@
 """Laws that hold for every table: row sums, nested training shares, one best setting, error bounds."""
 
+import os
+
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
+from ordinal_forest.operators.split import in_test_side
 from ordinal_forest.operators.training import label_in_range
 from ordinal_forest.plans import libsvm as lv
 from ordinal_forest.plans import observations as ob
 from ordinal_forest.plans import scoring as sc
 from ordinal_forest.plans import training as tr
+from ordinal_forest.plans.files import load_forest
 from ordinal_forest.sources.files import read_current_run
 
 
@@ -44,6 +49,34 @@ def test_each_file_gets_its_own_forest(spark, small):
         assert r["n_far"] <= r["n_wrong"] <= r["n_test"]
 
 
+def test_forests_of_many_files_take_few_jobs(spark, tmp_path, monkeypatch):
+    """More files must not mean more jobs; each file still gets a model that Spark ML loads and that votes as reported."""
+    lines = [(i, f"made/{i % 40}.libsvm", f"{i // 40 % 3} 1:{i // 40 % 3 + (i % 7 == 0)} 2:{i % 5}") for i in range(40 * 60)]  # made up for this test
+    spark.createDataFrame(lines, "line_id long, dataset string, value string").write.parquet(f"{tmp_path}/libsvm_lines.parquet")
+    models = f"{tmp_path}/models"
+    monkeypatch.setattr(tr, "new_output_path", lambda *_: models)
+    spark.sparkContext.setJobGroup("many files", "many files")
+    try:
+        rows = {r["dataset"]: r for r in tr.train_forest_per_dataset(spark, str(tmp_path)).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(rows) == 40 and len(spark.sparkContext.statusTracker().getJobIdsForGroup("many files")) < 40
+    folders = [f for f in os.listdir(models) if not f.startswith("_")]
+    assert len(folders) == 40
+    folder = next(f for f in folders if f.startswith("7.libsvm-"))
+    assert RandomForestClassificationModel.load(f"{models}/{folder}").getNumTrees == 16
+    monkeypatch.undo()
+    test = lv.parse_libsvm(spark.read.parquet(f"{tmp_path}/libsvm_lines.parquet").filter("dataset = 'made/7.libsvm'")).filter(in_test_side("line_id", 42))
+    m = tr.evaluate(load_forest(spark, f"{models}/{folder}"), test.withColumn("features", F.col("values"))).first()
+    assert (m["n_test"], m["n_wrong"], m["n_far"]) == tuple(rows["made/7.libsvm"][c] for c in ("n_test", "n_wrong", "n_far"))
+
+
+def test_large_files_are_fitted_by_many_tasks_with_the_same_result(spark, small, monkeypatch):
+    alone = sorted(tr.train_forest_per_dataset(spark, small).collect())
+    monkeypatch.setattr(tr, "AT_ONCE", 2000)
+    assert alone and sorted(tr.train_forest_per_dataset(spark, small).collect()) == alone
+
+
 def test_risk_forest_uses_every_risk_line(spark, small):
     r = tr.train_risk_forest(spark, small).first()
     assert r["n_train"] + r["n_test"] == trainable(spark, small, 116, F.col("dataset").startswith("train/risk_"))
