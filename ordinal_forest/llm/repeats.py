@@ -31,6 +31,8 @@ from ordinal_forest.llm.text import BYTE_CODES, SpanHasher, mix, text_chunks
 from ordinal_forest.llm.vectors import unpack
 
 WINDOW = 200
+#: Bytes of text whose windows are hashed at once; each takes some 70 bytes of memory meanwhile.
+CHUNK_BYTES = 1 << 18
 REPEATED, MIXED = 1, 2
 #: Byte codes of the hash in each comparison of single windows, by its round; round 1 compares runs.
 WINDOW_CODES = {2: BYTE_CODES, 3: mix(BYTE_CODES ^ np.uint64(0x5851F42D4C957F2D))}
@@ -91,7 +93,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, hasher: SpanHasher, windo
 
 
 def _chunks(texts: pa.ChunkedArray, window: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, SpanHasher, Runs]]:
-    for first, offsets, data in text_chunks(texts.combine_chunks()):
+    for first, offsets, data in text_chunks(texts.combine_chunks(), CHUNK_BYTES):
         hasher = SpanHasher(data)
         yield first, offsets, data, hasher, window_runs(data, offsets, hasher, window)
 

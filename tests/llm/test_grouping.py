@@ -1,13 +1,15 @@
 """Fingerprints, spelling variants and centroid clusters against brute force, on small rows made up for the tests."""
 
 import hashlib
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ordinal_forest.llm import centroids, lexicon_fingerprints, spelling
+from ordinal_forest.llm import centroids, lexicon_fingerprints, repeats, spelling
 
 TEXTS = "doc_id long, text string, term string, known boolean, side string, other string"
 
@@ -118,3 +120,15 @@ def test_search_gives_up_only_on_farther_centroids():
     assert (best == wanted.argmin(axis=1)).all() and (distance == wanted.min(axis=1)).all() and best[0] == 3
     signs = centroids.transform(np.eye(64, dtype=np.int64)).T
     assert ((np.diff(signs, axis=1) != 0).sum(axis=1) == np.arange(64)).all() and (signs @ signs.T == 64 * np.eye(64)).all()
+
+
+def test_windows_are_hashed_in_small_pieces():
+    """A group of many texts must not take memory for all its windows at once; the texts are made up."""
+    draw = np.random.default_rng(3)
+    texts = pa.chunked_array([[bytes(draw.integers(97, 123, 2000, np.uint8)).decode() for _ in range(2000)]])
+    tracemalloc.start()
+    try:
+        assert sum(int(offsets[-1]) for _, offsets, *_ in repeats._chunks(texts, repeats.WINDOW)) == 2000 * 2000
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
