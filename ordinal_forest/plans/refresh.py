@@ -61,7 +61,7 @@ def refresh_store(parsed: DataFrame, store: str, since: dt.datetime | None, unti
         "batch", action.alias("action"), F.when(good, F.col("n")).otherwise(0).cast("long").alias("n_lines")), "store_changes")
 
     accepted = changes.where("n_lines > 0").select("batch", "n_lines")
-    lines = seen.join(accepted.select("batch"), "batch", "left_semi").select("batch", "line_no", encode_libsvm(F.col("label")).alias("line"))
+    lines = seen.join(F.broadcast(accepted.select("batch")), "batch", "left_semi").select("batch", "line_no", encode_libsvm(F.col("label")).alias("line"))
     run = write_libsvm_per_batch(lines, f"{store}/data").rsplit("run=", 1)[1]
     kept = before.join(changes.select("batch"), "batch", "left_anti")
     manifest = new_run_folder(f"{store}/manifest")

@@ -79,3 +79,17 @@ def test_loading_a_forest_takes_few_tasks(spark, small):
     jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("load one forest")]
     stages = [tracker.getStageInfo(s) for job in jobs if job for s in job.stageIds]
     assert stages and max(s.numTasks for s in stages if s) < 150
+
+
+def test_lines_of_a_large_file_are_not_brought_together_to_judge_it(spark):
+    """Even with more files than Spark would broadcast by itself, no join deals lines by their file."""
+    lines = spark.createDataFrame([("a", 1, "ok"), ("b", 1, "bad_target"), ("a", 2, "ok")], "batch string, line_no int, status string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        accepted, _ = observations.judged_batches(lines)
+        plan = accepted._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+        assert sorted(r["line_no"] for r in accepted.collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
