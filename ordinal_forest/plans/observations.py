@@ -22,9 +22,12 @@ from ordinal_forest.operators.observations import (
     parse_observations,
 )
 from ordinal_forest.plans.common import materialize, share_within
-from ordinal_forest.sources.files import publish_run
+from ordinal_forest.sources.files import publish_run, write_text_per_key
 from ordinal_forest.sources.tables import new_output_path, new_run_folder, read_table
 
+# Line numbers covered by one part of a converted file.
+PART_LINES = 100_000
+
 
 def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_observations(distinct_lines(read_table(spark, base_dir, "obs_lines")))
@@ -171,21 +174,14 @@ def write_libsvm_per_batch(accepted: DataFrame, path: str) -> str:
     The run folder is published as the current output under ``path``, which
     ``read_current_run`` reads, and returned; earlier runs are kept.
 
-    Lines are range-partitioned on (batch, line_no) first: every task then
-    writes a contiguous run of lines into one or two batch folders, in line
-    order, instead of a small file into every folder; a very large file is
-    still split over many tasks because the ranges are sampled.
+    Lines are dealt by file and stretch of ``PART_LINES`` line numbers: a file has
+    one part for each stretch, in line order, and a very large file is spread over
+    many tasks.
     """
     run = new_run_folder(path)
-    (
-        accepted.select("batch", "line_no", "line")
-        .repartitionByRange("batch", "line_no")
-        .sortWithinPartitions("batch", "line_no")
-        .select("batch", "line")
-        .write.mode("errorifexists")
-        .partitionBy("batch")
-        .text(run)
-    )
+    part = F.floor(F.col("line_no") / PART_LINES).cast("int").alias("part")
+    dealt = accepted.select("batch", part, "line_no", "line").repartition("batch", "part").sortWithinPartitions("batch", "line_no")
+    write_text_per_key(dealt.select("batch", "part", "line"), run)
     publish_run(accepted.sparkSession, path, run)
     return run
 

@@ -45,7 +45,8 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
 def refresh_store(parsed: DataFrame, store: str, since: dt.datetime | None, until: dt.datetime) -> DataFrame:
     """Bring the store up to date with all lines landed before ``until``.
 
-    ``parsed`` has the distinct lines with ``status``, ``label`` and ``tokens``.
+    ``parsed`` has the distinct lines with ``status`` and either ``line``, their
+    LibSVM text, or the ``label`` and ``tokens`` that make it.
     Only files with a line landed from ``since`` on are judged and, if every line
     of theirs parses, written. Returns ``batch``, ``action`` and ``n_lines`` for
     these files: ``added``, ``replaced``, ``withdrawn`` or ``rejected``.
@@ -61,7 +62,8 @@ def refresh_store(parsed: DataFrame, store: str, since: dt.datetime | None, unti
         "batch", action.alias("action"), F.when(good, F.col("n")).otherwise(0).cast("long").alias("n_lines")), "store_changes")
 
     accepted = changes.where("n_lines > 0").select("batch", "n_lines")
-    lines = seen.join(F.broadcast(accepted.select("batch")), "batch", "left_semi").select("batch", "line_no", encode_libsvm(F.col("label")).alias("line"))
+    text = F.col("line") if "line" in parsed.columns else encode_libsvm(F.col("label"))
+    lines = seen.join(F.broadcast(accepted.select("batch")), "batch", "left_semi").select("batch", "line_no", text.alias("line"))
     run = write_libsvm_per_batch(lines, f"{store}/data").rsplit("run=", 1)[1]
     kept = before.join(changes.select("batch"), "batch", "left_anti")
     manifest = new_run_folder(f"{store}/manifest")
@@ -73,11 +75,12 @@ def refresh_store(parsed: DataFrame, store: str, since: dt.datetime | None, unti
 def refresh_converted_files(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Refresh the store every week until it has seen every landed line, and report what each run did.
 
-    Lines are parsed once. Weeks in which nothing landed leave the store alone.
+    Lines are parsed and encoded once. Weeks in which nothing landed leave the store alone.
     """
     store = store or new_output_path(spark, "converted_store")
     obs = parse_observations(distinct_lines(read_table(spark, base_dir, "obs_lines")))
-    parsed = materialize(spark, obs.select("batch", "line_no", "landed_at", "status", class_of().alias("label"), "tokens"), "store_lines")
+    line = F.when(F.col("status") == OK, encode_libsvm(class_of())).alias("line")
+    parsed = materialize(spark, obs.select("batch", "line_no", "landed_at", "status", line), "store_lines")
     week = F.greatest(F.floor((F.unix_micros("landed_at") - int(FIRST_RUN.timestamp()) * 1_000_000) / (WEEK // dt.timedelta(microseconds=1))) + 1, F.lit(0))
     reports, since = [], None
     for row in parsed.select(week.cast("int").alias("week")).distinct().orderBy("week").collect():
