@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ordinal_forest.plans import observations, refresh
+from ordinal_forest.plans import files, observations, refresh
 from ordinal_forest.sources.files import write_text_per_key
 
 NAMES = ["a/x.csv", "b/x.csv", "50% = {half}.csv", "it's [one]^:*?#\"\\.csv", "weiß & grün.csv", "", None]
@@ -48,9 +48,13 @@ def test_small_outputs_do_not_go_through_the_slow_local_file_system(spark, tmp_p
     landed = dt.datetime(2026, 4, 2, tzinfo=dt.timezone.utc)
     rows = [(i, f"f{i}.csv", "fire", 0, "1;2;15", landed) for i in range(5)]
     spark.createDataFrame(rows, "line_id long, batch string, kind string, line_no int, value string, landed_at timestamp").write.parquet(str(tmp_path / "obs_lines.parquet"))
+    (tmp_path / "in").mkdir()
+    for i in range(5):
+        (tmp_path / "in" / f"f{i}.csv").write_text("1;2;15\n")
     refresh.refresh_converted_files(spark, str(tmp_path), str(tmp_path / "store")).collect()
     refresh.repair_observation_files(spark, str(tmp_path), str(tmp_path / "repaired"))
-    for out in ("store/data", "repaired"):
+    files.convert_banded(spark, str(tmp_path / "in"), str(tmp_path / "converted"))
+    for out in ("store/data", "repaired", "converted"):
         written = [p for p in (tmp_path / out).glob("run=*/*/*") if p.is_file()]
         assert sorted(p.read_text() for p in written) == ["1 1:1 2:2\n"] * 5, out
         assert not list((tmp_path / out).glob("run=*/*/.*")), out
