@@ -105,16 +105,18 @@ def repair_lines(lines: DataFrame) -> DataFrame:
         n, f = F.size(fields), F.col(fields)
         return (n > 0) & strict_int(F.try_element_at(f, F.lit(-1))).isNotNull() & F.forall(F.slice(f, 1, F.greatest(n - 1, F.lit(0))), is_decimal)
 
+    def mended(fields: str) -> F.Column:
+        pointed = F.transform(fields, lambda f: F.regexp_replace(F.regexp_replace(f, r"\A[ \t\r\n]+|[ \t\r\n]+\z", ""), r"(?<=[0-9]),(?=[0-9])", "."))
+        return F.transform(pointed, lambda f, i: F.when(i == F.size(fields) - 1, F.regexp_replace(f, r"\A([+-]?[0-9]+)\.0+\z", "$1")).otherwise(f))
+
+    # each step is computed once per line, and only lines that are not sound are mended
     raw = with_fields(lines, _raw=split_drop_trailing("value", ";"))
-    pointed = F.transform("_raw", lambda f: F.regexp_replace(F.regexp_replace(f, r"\A[ \t\r\n]+|[ \t\r\n]+\z", ""), r"(?<=[0-9]),(?=[0-9])", "."))
-    last = F.size("_raw") - 1
-    mended = with_fields(raw, _mended=F.transform(pointed, lambda f, i: F.when(i == last, F.regexp_replace(f, r"\A([+-]?[0-9]+)\.0+\z", "$1")).otherwise(f)))
-    as_is, after = F.coalesce(sound("_raw"), F.lit(False)), F.coalesce(sound("_mended"), F.lit(False))
-    judged = with_fields(mended, status=F.when(as_is, "sound").when(after, "repaired").otherwise("lost"),
-                         fields=F.when(as_is, F.col("_raw")).when(after, F.col("_mended")))
+    checked = with_fields(raw, _sound=F.coalesce(sound("_raw"), F.lit(False)))
+    picked = with_fields(checked, fields=F.when(F.col("_sound"), F.col("_raw")).otherwise(mended("_raw")))
+    judged = with_fields(picked, status=F.when(F.col("_sound"), "sound").when(sound("fields"), "repaired").otherwise("lost"))
     split = with_fields(judged, target=strict_int(F.try_element_at("fields", F.lit(-1))), tokens=F.slice("fields", 1, F.greatest(F.size("fields") - 1, F.lit(0))))
     label = F.when(F.col("kind") == "fire", class_of()).otherwise(F.col("target"))
-    return split.withColumn("line", F.when(F.col("status") != "lost", encode_libsvm(label))).drop("_raw", "_mended", "fields", "target", "tokens")
+    return split.withColumn("line", F.when(F.col("status") != "lost", encode_libsvm(label))).drop("_raw", "_sound", "fields", "target", "tokens")
 
 
 def repair_observation_files(spark: SparkSession, base_dir: str, out_path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
